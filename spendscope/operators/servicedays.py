@@ -44,12 +44,24 @@ def labelled_service_days(lines: DataFrame) -> DataFrame:
     included), ``region`` the region with the greatest summed cost (ties to the
     smallest name, ``unknown`` when no line has a cost), ``lines`` the number
     of current lines, and the labels say whether any line belongs to a planted
-    incident and the highest severity among them.
+    incident and the highest severity among them. ``anomaly_type`` is the type
+    of the most severe labelled line (ties to the smallest type name).
     """
+    _type_order = F.struct((-F.coalesce(label_severity_rank("anomaly_severity"), F.lit(0))).alias("s"), F.col("anomaly_type").alias("t"))
     cur = with_usage_date(
         current_lines(
             lines,
-            ["usage_start", "account_id", "provider", "service", "region", "cost", "is_anomaly", "anomaly_severity"],
+            [
+                "usage_start",
+                "account_id",
+                "provider",
+                "service",
+                "region",
+                "cost",
+                "is_anomaly",
+                "anomaly_type",
+                "anomaly_severity",
+            ],
         )
     ).withColumn("region", dimension("region"))
     per_region = cur.groupBy(*SERVICE_DAY, "region").agg(
@@ -57,6 +69,7 @@ def labelled_service_days(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.bool_or("is_anomaly").alias("is_anomaly"),
         F.max(F.when(F.col("is_anomaly"), label_severity_rank("anomaly_severity"))).alias("sev"),
+        F.min(F.when(F.col("is_anomaly") & F.col("anomaly_type").isNotNull(), _type_order)).alias("_type"),
     )
     ranked_region = F.when(
         F.col("region_cost").isNotNull(), F.struct((-F.col("region_cost")).alias("c"), F.col("region").alias("r"))
@@ -67,6 +80,7 @@ def labelled_service_days(lines: DataFrame) -> DataFrame:
         F.sum("lines").cast("bigint").alias("lines"),
         F.bool_or("is_anomaly").alias("is_anomaly"),
         label_severity_name(F.max("sev")).alias("anomaly_severity"),
+        F.min("_type").getField("t").alias("anomaly_type"),
     )
 
 
