@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendscope.sources.shipping import ship_package
 from spendscope.functions.columns import (
     EPS,
     SEVERITY_ORDER,
@@ -110,6 +111,7 @@ def cooldown(
     gap = F.col("_t") - F.lag("_t").over(w)
     t = t.withColumn("_new", F.when(gap.isNull() | (gap >= cooldown_us), 1).otherwise(0))
     t = t.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ship_package(alerts.sparkSession)
     flags = t.groupBy(*keys, "_run").applyInPandas(_cooldown_pass(cooldown_us), _COOLDOWN_OUT)
     return alerts.join(flags, "prediction_id", "left")
 
