@@ -45,6 +45,17 @@ def _commit(spark: SparkSession, table_dir: str, entry: dict) -> None:
     )
 
 
+def new_folder(table_dir: str, tag: str) -> str:
+    """A fresh, never reused folder name for an uncommitted batch."""
+    return f"{table_dir}/data/{tag}-{uuid.uuid4().hex[:12]}"
+
+
+def commit(spark: SparkSession, table_dir: str, path: str, kind: str, low: str | None = None, high: str | None = None) -> None:
+    """Make a written folder part of the table by appending its commit record."""
+    seq = len(read_commits(spark, table_dir))
+    _commit(spark, table_dir, {"seq": seq, "path": path, "kind": kind, "low": low, "high": high, "committed_at": time.time()})
+
+
 def append_batch(
     df: DataFrame,
     table_dir: str,
