@@ -75,20 +75,27 @@ def alert_fields(cands: DataFrame) -> DataFrame:
 _COOLDOWN_OUT = T.StructType([T.StructField("prediction_id", T.LongType()), T.StructField("suppressed", T.BooleanType())])
 
 
-def _cooldown_pass(cooldown_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "prediction_id"], kind="mergesort")
-        times = pdf["_t"].to_numpy(dtype=np.int64)
-        suppressed = np.zeros(len(times), dtype=bool)
-        last = None
-        for i, t in enumerate(times):
-            if last is not None and t - last < cooldown_us:
-                suppressed[i] = True
-            else:
-                last = t
-        return pd.DataFrame({"prediction_id": pdf["prediction_id"].to_numpy(), "suppressed": suppressed})
-
-    return run
+def _cooldown_walk(cooldown_us: int, keys: Sequence[str]):
+    """Walk a partition's rows, sorted by key, run and time, across its Arrow batches."""
+
+    def walk(batches):
+        current, last = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            group = list(zip(*[pdf[k].to_numpy() for k in [*keys, "_run"]]))
+            times = pdf["_t"].to_numpy(dtype=np.int64)
+            suppressed = np.zeros(len(times), dtype=bool)
+            for i, t in enumerate(times):
+                if group[i] != current:
+                    current, last = group[i], None
+                if last is not None and t - last < cooldown_us:
+                    suppressed[i] = True
+                else:
+                    last = t
+            yield pd.DataFrame({"prediction_id": pdf["prediction_id"].to_numpy(), "suppressed": suppressed})
+
+    return walk
 
 
 def cooldown(
@@ -102,17 +109,23 @@ def cooldown(
     Order is event time, then prediction_id. The decision is sequential
     (a suppressed alert never restarts the clock), but a gap of at least the
     cooldown between consecutive alerts of a key always fires, so each key is
-    first cut at such gaps into independent runs; only a run is walked in
-    order, in one Arrow batch, and runs spread over all tasks.
+    first cut at such gaps into independent runs. Runs are hash-partitioned
+    (a busy key's runs spread over tasks), sorted within each partition, and
+    walked as a stream of Arrow batches, so memory stays at one batch however
+    long a run is.
     """
+    ship_package(alerts.sparkSession)
+    keys = list(keys)
     cooldown_us = int(round(hours * 3600 * 1_000_000))
     w = Window.partitionBy(*keys).orderBy("_t", "prediction_id")
     t = alerts.select(*keys, "prediction_id", micros_since_epoch(ts).alias("_t"))
     gap = F.col("_t") - F.lag("_t").over(w)
     t = t.withColumn("_new", F.when(gap.isNull() | (gap >= cooldown_us), 1).otherwise(0))
     t = t.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    ship_package(alerts.sparkSession)
-    flags = t.groupBy(*keys, "_run").applyInPandas(_cooldown_pass(cooldown_us), _COOLDOWN_OUT)
+    ordered = t.repartition(*keys, "_run").sortWithinPartitions(*keys, "_run", "_t", "prediction_id")
+    flags = ordered.select(*keys, "_run", "_t", "prediction_id").mapInPandas(
+        _cooldown_walk(cooldown_us, keys), _COOLDOWN_OUT
+    )
     return alerts.join(flags, "prediction_id", "left")
 
 

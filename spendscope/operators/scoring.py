@@ -29,7 +29,8 @@ def rule_score(readings: DataFrame) -> DataFrame:
     bound. Severity tiers are upper case and NONE unless anomalous.
     """
     c, m, s, z = F.col("total_cost"), F.col("rolling_mean_7d"), F.col("rolling_std_7d"), F.col("z_score")
-    if_score = F.coalesce(F.least(F.lit(1.0), F.abs(z) / 20.0), F.lit(0.0))
+    # least() skips NULLs, so a missing z-score is handled before it.
+    if_score = F.when(z.isNull(), F.lit(0.0)).otherwise(F.least(F.lit(1.0), F.abs(z) / 20.0))
     upper = m + SIGMA_THRESHOLD * s
     above = c > upper
     arima = F.when(above, F.least(F.lit(1.0), (c - upper) / (upper + EPS))).otherwise(F.lit(0.0))

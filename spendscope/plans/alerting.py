@@ -389,6 +389,9 @@ def append_alert_log(spark: SparkSession, base_dir: str, batch_days: int = 90) -
     """
     preds = predictions_of(spark, base_dir).select("prediction_id", "arrival_ts")
     alerts = alerts_of(spark, base_dir).join(preds, "prediction_id").withColumnRenamed("arrival_ts", "logged_at")
+    # Every arrival batch filters the same alerts; compute them once (a lost
+    # block is recomputed from lineage).
+    alerts = alerts.persist()
     log_dir = job_folder(spark, "alert_log", base_dir)
     bounds = alerts.agg(F.min("logged_at").alias("lo"), F.max("logged_at").alias("hi")).first()
     if bounds["lo"] is not None:
@@ -398,5 +401,6 @@ def append_alert_log(spark: SparkSession, base_dir: str, batch_days: int = 90) -
             batch = alerts.where((F.col("logged_at") >= _ntz(start)) & (F.col("logged_at") < _ntz(end)))
             append_to_log(batch, log_dir)
             start = end
+    alerts.unpersist()
     log = storage.read_batches(spark, log_dir, LOG_SCHEMA)
     return log if log is not None else storage.empty_like(spark, LOG_SCHEMA)

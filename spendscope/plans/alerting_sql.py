@@ -9,7 +9,7 @@ RULE_SCORE_SQL = f"""WITH readings AS (
     SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY arrival_ts) AS rn FROM spend_readings)
   WHERE rn = 1),
 s AS (
-  SELECT *, coalesce(least(1.0, abs(z_score) / 20.0), 0.0) AS i,
+  SELECT *, CASE WHEN z_score IS NULL THEN 0.0 ELSE least(1.0, abs(z_score) / 20.0) END AS i,
     rolling_mean_7d + 2.5 * rolling_std_7d AS u
   FROM readings),
 t AS (
