@@ -359,7 +359,7 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def append_to_log(alerts: DataFrame, log_dir: str) -> int:
+def append_to_log(alerts: DataFrame, log_dir: str, high: str | None = None) -> int:
     """Append the first alert of each id not yet in the log (arrival order). Returns rows added."""
     spark = alerts.sparkSession
     first = alerts.groupBy("id").agg(
@@ -371,8 +371,8 @@ def append_to_log(alerts: DataFrame, log_dir: str) -> int:
     fresh = first if existing is None else first.join(existing.select("id"), "id", "left_anti")
     fresh = fresh.select(*LOG_SCHEMA.fieldNames()).cache()
     n = fresh.count()
-    if n:
-        storage.append_batch(fresh, log_dir)
+    if n or high:
+        storage.append_batch(fresh, log_dir, high=high)
     fresh.unpersist()
     return n
 
@@ -381,25 +381,35 @@ def _ntz(value: datetime.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def append_alert_log(spark: SparkSession, base_dir: str, batch_days: int = 90) -> DataFrame:
-    """Keep an audit log of alerts, appending ids not yet logged, batch by arrival time.
+def append_alert_log(spark: SparkSession, base_dir: str, batch_days: int | None = None) -> DataFrame:
+    """Keep an audit log of alerts, appending ids not yet logged, in arrival order.
 
-    Alerts arrive in arrival order in batches of ``batch_days``; each batch
-    appends only ids the log lacks, so reruns and restarts change nothing.
+    Each run appends, as one batch, the alerts that arrived after the log's
+    last committed arrival time; ``batch_days`` splits a backfill into
+    windows of that many days. Ids already logged are skipped, so reruns and
+    restarts change nothing.
     """
     preds = predictions_of(spark, base_dir).select("prediction_id", "arrival_ts")
     alerts = alerts_of(spark, base_dir).join(preds, "prediction_id").withColumnRenamed("arrival_ts", "logged_at")
-    # Every arrival batch filters the same alerts; compute them once (a lost
-    # block is recomputed from lineage).
-    alerts = alerts.persist()
     log_dir = job_folder(spark, "alert_log", base_dir)
+    mark = storage.high_watermark(spark, log_dir)
+    if mark is not None:
+        alerts = alerts.where(F.col("logged_at") > _ntz(datetime.datetime.fromisoformat(mark)))
+    # The arrival bounds and every window filter the same alerts; compute them
+    # once (a lost block is recomputed from lineage).
+    alerts = alerts.persist()
     bounds = alerts.agg(F.min("logged_at").alias("lo"), F.max("logged_at").alias("hi")).first()
     if bounds["lo"] is not None:
+        step = datetime.timedelta(days=batch_days) if batch_days else bounds["hi"] - bounds["lo"]
         start = bounds["lo"]
         while start <= bounds["hi"]:
-            end = start + datetime.timedelta(days=batch_days)
-            batch = alerts.where((F.col("logged_at") >= _ntz(start)) & (F.col("logged_at") < _ntz(end)))
-            append_to_log(batch, log_dir)
+            end = min(start + step, bounds["hi"])
+            last = end >= bounds["hi"]
+            upper = (F.col("logged_at") <= _ntz(end)) if last else (F.col("logged_at") < _ntz(end))
+            batch = alerts.where((F.col("logged_at") >= _ntz(start)) & upper)
+            append_to_log(batch, log_dir, high=end.isoformat(sep=" ") if last else None)
+            if last:
+                break
             start = end
     alerts.unpersist()
     log = storage.read_batches(spark, log_dir, LOG_SCHEMA)

@@ -216,3 +216,9 @@ SELECT account_id, provider, date,
   CASE WHEN parts IS NULL THEN 'Root cause: no single service stands out above baseline.'
        ELSE 'Top drivers: ' || parts END AS summary
 FROM joined"""
+
+APPEND_ALERT_LOG_SQL = f"""WITH RECURSIVE {COOLDOWN},
+arrived AS (SELECT a.*, p.arrival_ts FROM alerts a JOIN prediction_feed p USING (prediction_id)),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ts, prediction_id) AS k FROM arrived)
+SELECT id, prediction_id, account_id, provider, date, severity, suppressed, arrival_ts AS logged_at
+FROM firsts WHERE k = 1"""

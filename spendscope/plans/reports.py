@@ -93,25 +93,26 @@ def read_provider(spark: SparkSession, base_dir: str, provider: str) -> DataFram
     return spark.read.parquet(f"{path}/provider={provider}")
 
 
-def upsert_line_items(spark: SparkSession, base_dir: str, batch_days: int = 90) -> DataFrame:
+def upsert_line_items(spark: SparkSession, base_dir: str, batch_days: int | None = None) -> DataFrame:
     """Merge billing deliveries, in ingested_at order, into a current line-item table.
 
-    Deliveries are taken in windows of ``batch_days`` of ingestion time after
-    the last committed one, so a rerun finds nothing new and a stopped run
-    resumes where its last commit ended. The current table is the latest
-    version of each line_id over all committed batches.
+    Each run takes the deliveries after the last committed ingestion time as
+    one batch (``batch_days`` splits a backfill into windows), so a rerun
+    finds nothing new and a stopped run resumes where its last commit ended.
+    The current table is the latest version of each line_id over all
+    committed batches.
     """
     lines = billing.billing_lines(spark, base_dir)
     folder = job_folder(spark, "current_lines", base_dir)
-    hi = lines.agg(F.max("ingested_at")).first()[0]
     mark = storage.high_watermark(spark, folder)
-    if hi is not None:
-        start = datetime.datetime.fromisoformat(mark) if mark else None
-        if start is None:
-            start = lines.agg(F.min("ingested_at")).first()[0] - datetime.timedelta(microseconds=1)
-        while start < hi:
-            end = min(start + datetime.timedelta(days=batch_days), hi)
-            batch = lines.where((F.col("ingested_at") > _ntz(start)) & (F.col("ingested_at") <= _ntz(end)))
+    pending = lines if mark is None else lines.where(F.col("ingested_at") > _ntz(datetime.datetime.fromisoformat(mark)))
+    bounds = pending.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
+    if bounds["hi"] is not None:
+        start = bounds["lo"] - datetime.timedelta(microseconds=1)
+        step = datetime.timedelta(days=batch_days) if batch_days else bounds["hi"] - start
+        while start < bounds["hi"]:
+            end = min(start + step, bounds["hi"])
+            batch = pending.where((F.col("ingested_at") > _ntz(start)) & (F.col("ingested_at") <= _ntz(end)))
             storage.append_batch(batch, folder, low=start.isoformat(sep=" "), high=end.isoformat(sep=" "))
             start = end
     merged = storage.read_batches(spark, folder, lines.schema)

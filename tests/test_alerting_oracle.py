@@ -21,6 +21,7 @@ CASES = [
     ("actual_vs_forecast", alerting.actual_vs_forecast, alerting_sql.ACTUAL_VS_FORECAST_SQL),
     ("incident_review", alerting.incident_review, alerting_sql.INCIDENT_REVIEW_SQL),
     ("driver_summary", alerting.driver_summary, alerting_sql.DRIVER_SUMMARY_SQL),
+    ("append_alert_log", alerting.append_alert_log, alerting_sql.APPEND_ALERT_LOG_SQL),
 ]
 
 

@@ -49,3 +49,19 @@ def test_rerun_of_stored_jobs_is_stable(spark, small_dir):
     assert reports.write_by_provider(spark, small_dir).count() == a
     aws = reports.read_provider(spark, small_dir, "AWS")
     assert aws.count() == reports.write_by_provider(spark, small_dir).where("provider = 'AWS'").count()
+
+
+def test_upsert_in_many_batches_equals_one(spark, small_dir, tmp_path):
+    from spendscope.plans import reports as r
+
+    one = {(x.line_id, x.ingested_at) for x in r.upsert_line_items(spark, small_dir).collect()}
+    # A second job folder fed in 30-day windows must give the same current table.
+    import spendscope.plans.reports as mod
+
+    original = mod.job_folder
+    mod.job_folder = lambda s, job, src: str(tmp_path / job)
+    try:
+        many = {(x.line_id, x.ingested_at) for x in r.upsert_line_items(spark, small_dir, batch_days=30).collect()}
+    finally:
+        mod.job_folder = original
+    assert one == many
