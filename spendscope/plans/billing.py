@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators import attribution, daily, features, servicedays, splits
-from spendscope.sources.tables import read_table
+from spendscope.sources import storage
+from spendscope.sources.tables import job_folder, read_table
 
 SERVICE_DAY = ["account_id", "provider", "service", "date"]
 ACCOUNT_DAY = ["account_id", "provider", "date"]
@@ -25,6 +26,19 @@ def service_days_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return servicedays.labelled_service_days(billing_lines(spark, base_dir))
 
 
+def shared_service_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled service-days written once as a Parquet table, for jobs that branch.
+
+    Jobs that need the service-days twice (for example bands and drivers, or
+    features and split dates) would otherwise scan and shuffle every line item
+    once per branch. Writing the much smaller service-day table to the shared
+    storage folder and reading it back cuts the lineage after the one pass that
+    matters, and a lost executor recomputes from the table, not from the lines.
+    """
+    path = storage.write_snapshot(service_days_of(spark, base_dir), job_folder(spark, "service_days", base_dir))
+    return spark.read.parquet(path)
+
+
 def clean_days_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return servicedays.impute_and_floor_cost(service_days_of(spark, base_dir))
 
@@ -174,7 +188,7 @@ def band_breach_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     Both inputs come from the same clean service-days; Spark computes that
     shared subplan once per branch, each branch shuffling only its own keys.
     """
-    clean = clean_days_of(spark, base_dir)
+    clean = servicedays.impute_and_floor_cost(shared_service_days(spark, base_dir))
     bands = daily.sigma_bands(daily.daily_aggregates(clean))
     drivers = attribution.spike_drivers(attribution.trailing_baseline(clean))
     return attribution.band_breach_drivers(bands, drivers)
@@ -215,7 +229,7 @@ def daily_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily feature vectors standardised with statistics of the training days only."""
-    days = service_days_of(spark, base_dir)
+    days = shared_service_days(spark, base_dir)
     vectors = features.daily_feature_vectors(daily.sigma_bands(daily.daily_aggregates(servicedays.impute_and_floor_cost(days))))
     train_dates = splits.temporal_split(days, 0.70, 0.85).where(F.col("split") == "train").select("date")
     means, stds = features.fit_scaler(vectors.join(train_dates, "date", "left_semi"))
@@ -224,7 +238,7 @@ def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlations of eight service-day features over the training days."""
-    days = service_days_of(spark, base_dir)
+    days = shared_service_days(spark, base_dir)
     clean = servicedays.impute_and_floor_cost(days)
     rows = features.cost_percentile(features.lag_growth(features.service_rolling_stats(clean)))
     train_dates = splits.temporal_split(days, 0.70, 0.80).where(F.col("split") == "train").select("date")

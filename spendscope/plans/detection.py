@@ -23,7 +23,7 @@ ACCOUNT_DAY = ["account_id", "provider", "date"]
 
 
 def _prepared(spark: SparkSession, base_dir: str, train_cut: float = 0.70, val_cut: float = 0.85):
-    days = billing.service_days_of(spark, base_dir)
+    days = billing.shared_service_days(spark, base_dir)
     clean = servicedays.impute_and_floor_cost(days)
     bands = daily.sigma_bands(daily.daily_aggregates(clean))
     split = splits.temporal_split(days, train_cut, val_cut)
@@ -184,7 +184,7 @@ def backtest_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def analyze_billing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label-free analysis: train on older days, score the recent window, explain flagged days."""
-    days = billing.service_days_of(spark, base_dir)
+    days = billing.shared_service_days(spark, base_dir)
     clean = servicedays.impute_and_floor_cost(days)
     bands = daily.sigma_bands(daily.daily_aggregates(clean)).join(splits.recent_window_split(days), "date", "left")
     preds = _detect(bands, "train", None, "detect")
@@ -232,7 +232,7 @@ def spend_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from spendscope.plans import alerting
 
-    days = billing.service_days_of(spark, base_dir)
+    days = billing.shared_service_days(spark, base_dir)
     pivot = reports.monthly_spend_pivot(reports.monthly_spend(daily.daily_aggregates(servicedays.impute_and_floor_cost(days))))
 
     def long(df: DataFrame, section: str, item: str, metrics: list[str], text: str | None = None) -> DataFrame:

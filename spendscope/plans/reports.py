@@ -53,7 +53,7 @@ def approx_cost_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row profile of the labelled billing data and its split sizes."""
-    days = billing.service_days_of(spark, base_dir)
+    days = billing.shared_service_days(spark, base_dir)
     return reports.dataset_profile(days, splits.temporal_split(days, 0.70, 0.85))
 
 
