@@ -257,3 +257,66 @@ def spend_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def findings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row summary of the label-free analysis of the recent window.
+
+    Days analysed and trained on, the window length, the providers, the
+    flagged account-days, their total positive excess over forecast and the
+    spend of the window.
+    """
+    days = billing.shared_service_days(spark, base_dir)
+    split = splits.recent_window_split(days)
+    bands = daily.sigma_bands(daily.daily_aggregates(servicedays.impute_and_floor_cost(days))).join(split, "date", "left")
+    preds = _detect(bands, "train", None, "detect")
+    flagged = preds.where(F.col("ensemble_prediction") == 1).agg(
+        F.count(F.lit(1)).alias("flagged_account_days"),
+        F.coalesce(
+            F.sum(F.greatest(F.lit(0.0), round_half_up(F.col("total_cost") - F.col("arima_forecast"), 2))), F.lit(0.0)
+        ).alias("total_excess_usd"),
+    )
+    window = bands.where(F.col("split") == "detect").agg(
+        F.count_distinct("date").alias("days_analyzed"),
+        F.sort_array(F.collect_set("provider")).alias("providers"),
+        F.sum("total_cost").alias("window_cost"),
+    )
+    trained = split.agg(F.count_if(F.col("split") == "train").alias("training_days"))
+    sizes = trained.first()
+    f = flagged.first()
+    return window.select(
+        "days_analyzed",
+        F.lit(sizes["training_days"]).cast("bigint").alias("training_days"),
+        F.col("days_analyzed").alias("window_days"),
+        "providers",
+        F.lit(f["flagged_account_days"]).cast("bigint").alias("flagged_account_days"),
+        F.lit(f["total_excess_usd"]).cast("double").alias("total_excess_usd"),
+        round_half_up("window_cost", 2).alias("window_cost"),
+    )
+
+
+def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row summary of the labelled back-test: cost monitored, scored days, detections, quality."""
+    preds = backtest_predictions(spark, base_dir)
+    alerts = al.alert_candidates(preds.withColumn("emitted_at", F.col("date").cast("timestamp_ntz")))
+    pairs = preds.select(
+        F.lit("ensemble").alias("model"),
+        F.col("has_anomaly").alias("label"),
+        F.col("ensemble_prediction").alias("flag"),
+        F.col("ensemble_score").alias("score"),
+    )
+    quality = evaluation.confusion_metrics(pairs, ["model"]).join(evaluation.roc_auc(pairs, ["model"]), "model").first()
+    counts = preds.agg(
+        round_half_up(F.sum("total_cost"), 2).alias("total_cost_monitored"),
+        F.count(F.lit(1)).alias("total_days_analyzed"),
+        F.count_if(F.col("ensemble_prediction") == 1).alias("anomalies_detected"),
+    )
+    return counts.select(
+        "total_cost_monitored",
+        "total_days_analyzed",
+        "anomalies_detected",
+        F.lit(alerts.count()).cast("bigint").alias("alerts_generated"),
+        F.lit(quality["fp"]).cast("bigint").alias("false_positives"),
+        F.lit(quality["f1"]).cast("double").alias("f1"),
+        round_half_up(F.lit(quality["auc"]), 4).alias("auc"),
+    )

@@ -138,3 +138,31 @@ def ingest_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     storage.write_snapshot(_profile(canonical, counts, export_column_mapping(spark, base_dir)), f"{folder}/profile")
     normalised.unpersist()
     return spark.read.parquet(storage.latest_snapshot(spark, f"{folder}/canonical"))
+
+
+def export_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Billing written out in vendor export layouts as CSV, then ingested back.
+
+    Canonical billed rows of billing_lines (summed over accounts) are written
+    once in the generic layout and, for Azure rows, in the Azure layout; the
+    CSV files are read back as text, recognised by header, normalised and
+    summed. The result must equal the rows written, value for value.
+    """
+    from spendscope.operators import servicedays
+    from spendscope.sources import files
+
+    canonical = (
+        servicedays.collapse_line_items(read_table(spark, base_dir, "billing_lines"))
+        .groupBy("date", "provider", "service", "region")
+        .agg(F.sum("cost").cast("decimal(38,10)").alias("cost"))
+    )
+    folder = storage.new_folder(job_folder(spark, "export_layout", base_dir), "csv")
+    files.write_csv(files.to_export_layout(canonical, "generic"), f"{folder}/generic")
+    files.write_csv(files.to_export_layout(canonical.where(F.col("provider") == "Azure"), "azure"), f"{folder}/azure")
+    parts = []
+    for mapping, raw in files.read_export_csv(spark, [f"{folder}/generic/*.csv", f"{folder}/azure/*.csv"]):
+        parts.append(exports.canonical_rows(exports.normalize_export(raw, f"{mapping.format}_layout", mapping)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

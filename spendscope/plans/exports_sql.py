@@ -74,3 +74,18 @@ SELECT l.source, l.format, p.providers, CAST(p.rows AS BIGINT) AS rows,
   CAST(coalesce(r.rejected_rows, 0) AS BIGINT) AS rejected_rows, CAST(p.services AS BIGINT) AS services,
   p.first_date, p.last_date, CAST(p.days AS BIGINT) AS days, p.total_cost, l.date_column, l.cost_column
 FROM layout l JOIN prof p USING (source) LEFT JOIN rej r USING (source)"""
+
+EXPORT_LAYOUT_SQL = """WITH current_lines AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY ingested_at DESC) AS rn FROM billing_lines)
+  WHERE rn = 1),
+canon AS (
+  SELECT CAST(usage_start AS DATE) AS date, provider, service,
+    CASE WHEN regexp_replace(region, '^\\s+|\\s+$', '', 'g') IS NULL
+              OR regexp_replace(region, '^\\s+|\\s+$', '', 'g') = '' THEN 'unknown'
+         ELSE regexp_replace(region, '^\\s+|\\s+$', '', 'g') END AS region,
+    CAST(sum(cost) AS DECIMAL(38,10)) AS cost
+  FROM current_lines WHERE cost IS NOT NULL AND cost >= 0 GROUP BY ALL)
+SELECT 'generic_layout' AS source, date, provider, service, region, cost FROM canon
+UNION ALL
+SELECT 'azure_cost_layout', date, provider, service, region, cost FROM canon WHERE provider = 'Azure'"""

@@ -12,6 +12,7 @@ CASES = [
     ("reject_invalid_rows", jobs.reject_invalid_rows, exports_sql.REJECT_INVALID_ROWS_SQL),
     ("ingest_exports", jobs.ingest_exports, exports_sql.INGEST_EXPORTS_SQL),
     ("export_profile", jobs.export_profile, exports_sql.EXPORT_PROFILE_SQL),
+    ("export_layout", jobs.export_layout, exports_sql.EXPORT_LAYOUT_SQL),
 ]
 
 
@@ -77,3 +78,22 @@ def test_dirty_azure_export(spark):
     assert rows == [("2024-01-01", "Azure", "Storage", "East US", 15.0), ("2024-01-02", "Azure", "Compute", "unknown", 0.0)]
     reasons = sorted(r.reason for r in norm.withColumn("reason", exports.reject_reason(norm)).where("reason is not null").collect())
     assert reasons == ["negative_cost", "no_date"]
+
+
+def test_billing_csv_and_json_round_trips(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from spendscope.plans import billing
+    from spendscope.sources import files
+
+    canon = billing.collapse_line_items(spark, small_dir).select(
+        "date", "provider", "service", "region", F.col("cost").cast("decimal(28,10)").alias("cost")
+    )
+    files.write_csv(canon, str(tmp_path / "billing"))
+    back = files.read_billing_csv(spark, str(tmp_path / "billing"))
+    assert back.schema == files.CANONICAL_SCHEMA
+    assert back.exceptAll(canon).count() == 0 and canon.exceptAll(back).count() == 0
+    files.write_json(canon, str(tmp_path / "saved"))
+    files.write_json(canon.limit(3), str(tmp_path / "saved"), append=True)
+    again = files.read_results(spark, str(tmp_path / "saved"), files.CANONICAL_SCHEMA)
+    assert again.count() == canon.count() + 3
