@@ -36,6 +36,11 @@ def storage_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+# Version of the stored-table layout and semantics; a change that alters what
+# a stored table holds moves to a new version, so old state is never mixed in.
+STORAGE_VERSION = 1
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input folder.
 
@@ -43,4 +48,4 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     find their earlier progress; other inputs never share it.
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/{job}/{tag}"
+    return f"{storage_root(spark)}/{job}/v{STORAGE_VERSION}/{tag}"
