@@ -270,6 +270,9 @@ def findings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     split = splits.recent_window_split(days)
     bands = daily.sigma_bands(daily.daily_aggregates(servicedays.impute_and_floor_cost(days))).join(split, "date", "left")
     preds = _detect(bands, "train", None, "detect")
+    # Several one-row aggregates read the predictions; write them once.
+    path = storage.write_snapshot(preds, job_folder(spark, "recent_window_predictions", base_dir))
+    preds = spark.read.parquet(path)
     flagged = preds.where(F.col("ensemble_prediction") == 1).agg(
         F.count(F.lit(1)).alias("flagged_account_days"),
         F.coalesce(
@@ -297,7 +300,9 @@ def findings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row summary of the labelled back-test: cost monitored, scored days, detections, quality."""
-    preds = backtest_predictions(spark, base_dir)
+    # Several one-row aggregates read the predictions; write them once.
+    path = storage.write_snapshot(backtest_predictions(spark, base_dir), job_folder(spark, "backtest_predictions", base_dir))
+    preds = spark.read.parquet(path)
     alerts = al.alert_candidates(preds.withColumn("emitted_at", F.col("date").cast("timestamp_ntz")))
     pairs = preds.select(
         F.lit("ensemble").alias("model"),
