@@ -222,3 +222,33 @@ arrived AS (SELECT a.*, p.arrival_ts FROM alerts a JOIN prediction_feed p USING
 firsts AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ts, prediction_id) AS k FROM arrived)
 SELECT id, prediction_id, account_id, provider, date, severity, suppressed, arrival_ts AS logged_at
 FROM firsts WHERE k = 1"""
+
+_ROOT_CAUSE_STRUCT = """{'rank': rank, 'service': service, 'region': region, 'actual_cost': actual_cost,
+  'baseline_cost': baseline_cost, 'excess_usd': excess_usd, 'pct_above_baseline': pct_above_baseline,
+  'z_score': z_score, 'share_of_excess_pct': share_of_excess_pct}"""
+
+GENERATE_ALERTS_SQL = f"""WITH {DRIVERS},
+ranks AS (SELECT * FROM (VALUES ('none', 0), ('low', 1), ('medium', 2), ('high', 3), ('critical', 4)) t(sev, r)),
+cands AS (
+  SELECT p.* FROM prediction_feed p LEFT JOIN ranks k ON k.sev = p.alert_severity
+  WHERE p.ensemble_prediction = 1 AND coalesce(k.r, 0) >= 1),
+nested AS (
+  SELECT account_id, provider, date, list({_ROOT_CAUSE_STRUCT} ORDER BY rank) AS root_causes
+  FROM drivers GROUP BY account_id, provider, date)
+SELECT c.prediction_id,
+  concat_ws('_', CAST(c.account_id AS VARCHAR), c.provider, strftime(c.date, '%Y-%m-%d'), c.alert_severity) AS id,
+  c.account_id, c.provider, c.date, c.alert_severity AS severity, {_r('c.ensemble_score', 4)} AS ensemble_score,
+  {_r('c.total_cost', 2)} AS actual_cost, {_r('coalesce(c.arima_forecast, 0.6 * c.total_cost)', 2)} AS forecast_cost,
+  {_r('100 * (c.total_cost - coalesce(c.arima_forecast, 0.6 * c.total_cost)) / (coalesce(c.arima_forecast, 0.6 * c.total_cost) + 1e-9)', 1)} AS pct_above_forecast,
+  coalesce(n.root_causes, []) AS root_causes
+FROM cands c LEFT JOIN nested n USING (account_id, provider, date)"""
+
+RANKED_FINDINGS_SQL = f"""WITH {DRIVERS}, {LATEST}, {RANKED},
+nested AS (
+  SELECT account_id, provider, date,
+    list({{'rank': rank, 'service': service, 'region': region, 'excess_usd': excess_usd,
+           'share_of_excess_pct': share_of_excess_pct}} ORDER BY rank) AS drivers
+  FROM drivers GROUP BY account_id, provider, date)
+SELECT f.account_id, f.provider, f.date, f.ensemble_score, f.actual_cost, f.forecast_cost, f.excess_usd,
+  f.pct_above_forecast, coalesce(n.drivers, []) AS drivers
+FROM flagged f LEFT JOIN nested n USING (account_id, provider, date)"""

@@ -270,3 +270,34 @@ SELECT account_id, provider, date,
    coalesce(z_score, 0.0)] AS features,
   CASE WHEN has_anomaly THEN 1 ELSE 0 END AS label
 FROM bands"""
+
+_FEATURES = ["cost", "deviation_7d", "deviation_30d", "growth_1d", "growth_7d", "cost_percentile",
+             "rolling_mean_7d", "rolling_std_7d"]
+
+FEATURE_CORRELATION_SQL = f"""WITH {CLEAN_DAYS},
+r AS (
+  SELECT *, {_rolling('cost', 'account_id, provider, service', 7)},
+    {_rolling('cost', 'account_id, provider, service', 30)},
+    lag(cost, 1) OVER (PARTITION BY account_id, provider, service ORDER BY date) AS lag1,
+    lag(cost, 7) OVER (PARTITION BY account_id, provider, service ORDER BY date) AS lag7,
+    CASE WHEN cost IS NULL THEN NULL ELSE
+      (rank() OVER (PARTITION BY account_id, provider, service ORDER BY cost NULLS LAST) - 1
+       + (count(cost) OVER (PARTITION BY account_id, provider, service, cost) + 1) / 2.0)
+      / count(cost) OVER (PARTITION BY account_id, provider, service) END AS cost_percentile
+  FROM clean_days),
+f AS (
+  SELECT date, cost, (cost - rolling_mean_7d) / (rolling_std_7d + 1e-9) AS deviation_7d,
+    (cost - rolling_mean_30d) / (rolling_std_30d + 1e-9) AS deviation_30d,
+    (cost - lag1) / (lag1 + 1e-9) AS growth_1d, (cost - lag7) / (lag7 + 1e-9) AS growth_7d,
+    cost_percentile, rolling_mean_7d, rolling_std_7d
+  FROM r),
+{_split(0.70, 0.80)},
+t AS (SELECT f.* FROM f JOIN split s USING (date) WHERE s.split = 'train')
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+    + (f"CASE WHEN var_pop({a}) FILTER (WHERE {a} IS NOT NULL) > 0 THEN 1.0 END AS corr FROM t"
+       if a == b else
+       f"CASE WHEN regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
+       f"THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END AS corr FROM t")
+    for a in _FEATURES for b in _FEATURES
+)

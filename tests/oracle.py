@@ -38,10 +38,13 @@ def _norm(v):
         return v
     if isinstance(v, np.ndarray):
         return [_norm(x) for x in v.tolist()]
+    if hasattr(v, "asDict"):
+        return [_norm(x) for x in v]
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     if isinstance(v, dict):
-        return {k: _norm(x) for k, x in v.items()}
+        # Structs compare by their field values in order (Spark rows and DuckDB dicts alike).
+        return [_norm(x) for x in v.values()]
     if isinstance(v, (pd.Timestamp, datetime.datetime)):
         v = pd.Timestamp(v).tz_localize(None) if pd.Timestamp(v).tzinfo else pd.Timestamp(v)
         return v.strftime("%Y-%m-%d") if v == v.normalize() else v.isoformat()

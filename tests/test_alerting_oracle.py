@@ -22,6 +22,8 @@ CASES = [
     ("incident_review", alerting.incident_review, alerting_sql.INCIDENT_REVIEW_SQL),
     ("driver_summary", alerting.driver_summary, alerting_sql.DRIVER_SUMMARY_SQL),
     ("append_alert_log", alerting.append_alert_log, alerting_sql.APPEND_ALERT_LOG_SQL),
+    ("generate_alerts", alerting.generate_alerts, alerting_sql.GENERATE_ALERTS_SQL),
+    ("ranked_findings", alerting.ranked_findings, alerting_sql.RANKED_FINDINGS_SQL),
 ]
 
 

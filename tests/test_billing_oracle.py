@@ -29,6 +29,7 @@ CASES = [
     ("history_check", billing.history_check, billing_sql.HISTORY_CHECK_SQL),
     ("labelled_anomaly_spend", billing.labelled_anomaly_spend, billing_sql.LABELLED_ANOMALY_SPEND_SQL),
     ("daily_feature_vectors", billing.daily_feature_vectors, billing_sql.DAILY_FEATURE_VECTORS_SQL),
+    ("feature_correlation", billing.feature_correlation, billing_sql.FEATURE_CORRELATION_SQL),
 ]
 
 
@@ -38,3 +39,16 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
     base = request.getfixturevalue(which)
     n = assert_same_rows(job(spark, base), duckdb_result(base, sql), rel=1e-7, abs_=1e-6)
     assert n > 0
+
+
+def test_scaled_training_rows_have_zero_mean_and_unit_deviation(spark, small_dir):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    scaled = billing.scale_features(spark, small_dir)
+    train = billing.temporal_split(spark, small_dir).where("split = 'train'").select("date")
+    rows = np.array([r.scaled for r in scaled.join(train, "date", "left_semi").collect()])
+    assert np.allclose(rows.mean(axis=0), 0.0, atol=1e-6)
+    stds = rows.std(axis=0)
+    assert all(abs(s - 1.0) < 1e-6 or s < 1e-9 for s in stds)
+    assert scaled.count() == billing.daily_feature_vectors(spark, small_dir).count()
