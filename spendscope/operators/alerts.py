@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendscope.operators.cooldown_pieces import blocked_cooldown
 from spendscope.sources.shipping import ship_package
 from spendscope.functions.columns import (
     EPS,
@@ -25,6 +26,8 @@ from spendscope.functions.columns import (
 ALERT_TIERS = ["low", "medium", "high", "critical"]
 COOLDOWN_KEY = ["account_id", "provider", "severity"]
 DEFAULT_COOLDOWN_HOURS = 4.0
+# Above this many alerts in one key, the cooldown walk is split into pieces.
+BUSY_KEY_ROWS = 1_000_000
 
 # Marks that open an alert message, by severity.
 SEVERITY_MARKS = {"critical": "🚨", "high": "⚠️", "medium": "⚡", "low": "ℹ️"}
@@ -103,6 +106,8 @@ def cooldown(
     keys: Sequence[str] = COOLDOWN_KEY,
     hours: float = DEFAULT_COOLDOWN_HOURS,
     ts: str = "emitted_at",
+    busy_key_rows: int = BUSY_KEY_ROWS,
+    pieces: int | None = None,
 ) -> DataFrame:
     """Mark alerts suppressed within ``hours`` of the last unsuppressed alert of their key.
 
@@ -112,13 +117,20 @@ def cooldown(
     first cut at such gaps into independent runs. Runs are hash-partitioned
     (a busy key's runs spread over tasks), sorted within each partition, and
     walked as a stream of Arrow batches, so memory stays at one batch however
-    long a run is.
+    long a run is. When some key holds more than ``busy_key_rows`` alerts,
+    every key is instead split into time-ordered pieces that are summarised,
+    stitched and labelled separately (``cooldown_pieces``), so no task walks
+    a whole busy key.
     """
     ship_package(alerts.sparkSession)
     keys = list(keys)
     cooldown_us = int(round(hours * 3600 * 1_000_000))
-    w = Window.partitionBy(*keys).orderBy("_t", "prediction_id")
     t = alerts.select(*keys, "prediction_id", micros_since_epoch(ts).alias("_t"))
+    busiest = t.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if busiest > busy_key_rows:
+        flags = blocked_cooldown(t, keys, cooldown_us, pieces)
+        return alerts.join(flags, "prediction_id", "left")
+    w = Window.partitionBy(*keys).orderBy("_t", "prediction_id")
     gap = F.col("_t") - F.lag("_t").over(w)
     t = t.withColumn("_new", F.when(gap.isNull() | (gap >= cooldown_us), 1).otherwise(0))
     t = t.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))

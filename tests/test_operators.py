@@ -288,3 +288,46 @@ def test_arma_coefficients_are_recovered_and_intervals_cover():
         inside += p - h <= v <= p + h
         state.update(v)
     assert 0.9 <= inside / 300 <= 0.99
+
+
+def _walk(df: pd.DataFrame, hours: float = 4.0) -> dict:
+    out, last = {}, {}
+    for r in df.sort_values(["emitted_at", "prediction_id"], kind="mergesort").itertuples(index=False):
+        key = (r.account_id, r.provider, r.severity)
+        t = r.emitted_at
+        if key in last and t - last[key] < pd.Timedelta(hours=hours):
+            out[r.prediction_id] = True
+        else:
+            out[r.prediction_id] = False
+            last[key] = t
+    return out
+
+
+@pytest.mark.parametrize("busy_key_rows", [10**9, 0])
+def test_cooldown_paths_equal_a_sequential_walk_with_a_busy_key(spark, busy_key_rows):
+    rng = np.random.default_rng(11)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    pid = 0
+    # One key holds most alerts, densely (gaps of minutes to hours, ties included); others are sparse.
+    for minutes in np.cumsum(rng.integers(0, 200, 3000)):
+        rows.append((pid, 1, "AWS", "high", base + dt.timedelta(minutes=int(minutes))))
+        pid += 1
+    for k in range(2, 30):
+        for minutes in np.cumsum(rng.integers(30, 3000, 20)):
+            rows.append((pid, k, "GCP", "low", base + dt.timedelta(minutes=int(minutes))))
+            pid += 1
+    schema = "prediction_id bigint, account_id bigint, provider string, severity string, emitted_at timestamp_ntz"
+    df = spark.createDataFrame(rows, schema)
+    got = {r.prediction_id: r.suppressed for r in al.cooldown(df, busy_key_rows=busy_key_rows, pieces=13).collect()}
+    assert got == _walk(pd.DataFrame(rows, columns=["prediction_id", "account_id", "provider", "severity", "emitted_at"]))
+
+
+def test_busy_key_pieces_shorter_than_the_cooldown(spark):
+    rng = np.random.default_rng(5)
+    base = dt.datetime(2024, 1, 1)
+    minutes = np.cumsum(rng.integers(0, 4, 2000))
+    rows = [(i, 1, "AWS", "critical", base + dt.timedelta(minutes=int(m))) for i, m in enumerate(minutes)]
+    schema = "prediction_id bigint, account_id bigint, provider string, severity string, emitted_at timestamp_ntz"
+    got = {r.prediction_id: r.suppressed for r in al.cooldown(spark.createDataFrame(rows, schema), busy_key_rows=0, pieces=150).collect()}
+    assert got == _walk(pd.DataFrame(rows, columns=["prediction_id", "account_id", "provider", "severity", "emitted_at"]))
