@@ -1,6 +1,7 @@
 """Export ingestion: layout recognition and reference SQL over the raw exports."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendscope.plans import exports as jobs
 from spendscope.plans import exports_sql
@@ -97,3 +98,17 @@ def test_billing_csv_and_json_round_trips(spark, small_dir, tmp_path):
     files.write_json(canon.limit(3), str(tmp_path / "saved"), append=True)
     again = files.read_results(spark, str(tmp_path / "saved"), files.CANONICAL_SCHEMA)
     assert again.count() == canon.count() + 3
+
+
+def test_ingest_fails_when_an_export_keeps_no_row(spark, small_dir, tmp_path):
+    import shutil
+
+    from spendscope.plans import exports as jobs
+
+    # Made-up copy of the small tables where every Azure row has an unusable cost.
+    for name in ["cur_export", "gcp_export", "generic_export"]:
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    azure = spark.read.parquet(f"{small_dir}/azure_export.parquet").withColumn("PreTaxCost", F.lit("n/a"))
+    azure.toPandas().to_parquet(tmp_path / "azure_export.parquet")
+    with pytest.raises(jobs.EmptyExport):
+        jobs.ingest_exports(spark, str(tmp_path))
