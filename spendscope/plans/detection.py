@@ -15,7 +15,7 @@ from spendscope.functions.columns import EPS, round_half_up
 from spendscope.operators import alerts as al
 from spendscope.operators import attribution, daily, evaluation, features, forest, reports, scoring, servicedays, splits, timeseries
 from spendscope.plans import billing
-from spendscope.sources import storage
+from spendscope.sources import files, storage
 from spendscope.sources.tables import job_folder, read_table
 
 SERIES = ["account_id", "provider"]
@@ -179,7 +179,10 @@ def backtest_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("label", "m.model", F.coalesce("m.flag", F.lit(0)).alias("flag"), F.coalesce("m.score", F.lit(0.0)).alias("score"))
     conf = evaluation.confusion_metrics(stacked, ["model"])
     auc = evaluation.roc_auc(stacked, ["model"]).select("model", round_half_up("auc", 4).alias("auc"))
-    return conf.join(auc, "model", "left")
+    metrics = conf.join(auc, "model", "left")
+    # The quality figures of each run are also kept as JSON lines for reports and dashboards.
+    files.write_json(metrics, storage.new_folder(f"{folder}/metrics", "json"))
+    return metrics
 
 
 def analyze_billing(spark: SparkSession, base_dir: str) -> DataFrame:
