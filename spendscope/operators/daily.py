@@ -13,20 +13,25 @@ ACCOUNT = ["account_id", "provider"]
 ACCOUNT_DAY = ["account_id", "provider", "date"]
 
 
-def daily_aggregates(clean_days: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
-    """Roll clean service-days up to one row per account and day.
+def daily_aggregate_columns() -> list[Column]:
+    """Aggregates of one account-day over its clean service-days.
 
     Service-days are unique per service, so the row count of a day is its
     number of distinct services; counting rows avoids a distinct aggregate.
     """
-    return clean_days.groupBy(*keys, "date").agg(
+    return [
         F.sum("cost").alias("total_cost"),
         F.count(F.lit(1)).alias("service_count"),
         F.max("cost").alias("max_service_cost"),
         F.stddev_samp("cost").alias("cost_std"),
         F.bool_or("is_anomaly").alias("has_anomaly"),
         F.count_if(F.col("is_anomaly")).alias("anomaly_count"),
-    )
+    ]
+
+
+def daily_aggregates(clean_days: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Roll clean service-days up to one row per account and day."""
+    return clean_days.groupBy(*keys, "date").agg(*daily_aggregate_columns())
 
 
 def rolling_mean_std(value: str, keys: Sequence[str], k: int, include_current: bool = True) -> tuple[Column, Column, Column]:

@@ -185,13 +185,11 @@ def spike_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
 def band_breach_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account-days above their two-sigma band with the three services that drove each.
 
-    Both inputs come from the same clean service-days; Spark computes that
-    shared subplan once per branch, each branch shuffling only its own keys.
+    One lineage: service-days, series baselines, account-day excess ranking,
+    a day aggregate that nests the drivers, then the rolling bands.
     """
-    clean = servicedays.impute_and_floor_cost(shared_service_days(spark, base_dir))
-    bands = daily.sigma_bands(daily.daily_aggregates(clean))
-    drivers = attribution.spike_drivers(attribution.trailing_baseline(clean))
-    return attribution.band_breach_drivers(bands, drivers)
+    days = attribution.days_with_drivers(clean_days_of(spark, base_dir))
+    return attribution.breaches_with_drivers(daily.sigma_bands(days))
 
 
 def service_band_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
