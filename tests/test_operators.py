@@ -331,3 +331,21 @@ def test_busy_key_pieces_shorter_than_the_cooldown(spark):
     schema = "prediction_id bigint, account_id bigint, provider string, severity string, emitted_at timestamp_ntz"
     got = {r.prediction_id: r.suppressed for r in al.cooldown(spark.createDataFrame(rows, schema), busy_key_rows=0, pieces=150).collect()}
     assert got == _walk(pd.DataFrame(rows, columns=["prediction_id", "account_id", "provider", "severity", "emitted_at"]))
+
+
+def test_approx_auc_stays_within_a_thousandth_of_exact(spark):
+    rng = np.random.default_rng(21)
+    n = 20000
+    labels = rng.random(n) < 0.1
+    scores = np.clip(rng.normal(0.4 + 0.2 * labels, 0.15), 0, 1)
+    scores[:500] = 0.5  # a block of tied scores
+    pdf = pd.DataFrame({"g": ["m"] * n, "label": labels, "score": scores})
+    pairs = spark.createDataFrame(pdf)
+    exact = evaluation.roc_auc(pairs, ["g"]).first()
+    approx = evaluation.approx_roc_auc(pairs, ["g"]).first()
+    assert (approx.positives, approx.negatives) == (exact.positives, exact.negatives)
+    assert abs(approx.auc - exact.auc) <= 0.001
+    # Brute force over all positive-negative pairs, ties counting half.
+    pos, neg = scores[labels], scores[~labels]
+    wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+    assert abs(exact.auc - wins / (len(pos) * len(neg))) < 1e-12
