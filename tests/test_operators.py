@@ -349,3 +349,27 @@ def test_approx_auc_stays_within_a_thousandth_of_exact(spark):
     pos, neg = scores[labels], scores[~labels]
     wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
     assert abs(exact.auc - wins / (len(pos) * len(neg))) < 1e-12
+
+
+def test_split_cut_is_computed_in_double_precision(spark):
+    # floor(90 * 0.7) is 62 in double precision (62.99999...), so 63 dates are train.
+    dates = spark.createDataFrame([(day(i),) for i in range(90)], "date date")
+    assert splits.temporal_split(dates, 0.70, 0.85).where("split = 'train'").count() == 63
+
+
+def test_forecast_keeps_series_without_a_model_and_steps_through_gaps(spark):
+    rng = np.random.default_rng(4)
+    long_series = [(1, "AWS", day(i), float(100 + 10 * np.sin(i / 3) + rng.normal())) for i in range(200)]
+    short_series = [(2, "GCP", day(i), 50.0 + i) for i in range(10)]
+    schema = "account_id bigint, provider string, date date, total_cost double"
+    train = spark.createDataFrame(long_series[:150] + short_series[:8], schema)
+    models = timeseries.fit_models(train)
+    status = {r.account_id: r.status for r in models.collect()}
+    assert status[2] == "none" and status[1] in ("sarima", "arima")
+    # Scored rows skip two calendar days of the long series; the state steps through them.
+    scored = [r for r in long_series[150:] if r[2] not in (day(160), day(161))] + short_series[8:]
+    rows = spark.createDataFrame(scored, schema).withColumn("scored", F.lit(True))
+    out = {(r.account_id, r.date): r for r in timeseries.rolling_forecast(rows, models).collect()}
+    assert len(out) == len(scored)
+    assert all(r.arima_forecast is None and r.arima_score == 0.0 and r.status == "none" for k, r in out.items() if k[0] == 2)
+    assert out[(1, day(162))].arima_forecast is not None
