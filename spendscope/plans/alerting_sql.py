@@ -252,3 +252,14 @@ nested AS (
 SELECT f.account_id, f.provider, f.date, f.ensemble_score, f.actual_cost, f.forecast_cost, f.excess_usd,
   f.pct_above_forecast, coalesce(n.drivers, []) AS drivers
 FROM flagged f LEFT JOIN nested n USING (account_id, provider, date)"""
+
+ALERT_SUMMARY_SQL = f"""WITH RECURSIVE {COOLDOWN},
+sev AS (SELECT severity, CAST(count(*) AS BIGINT) AS n FROM alerts GROUP BY severity),
+prov AS (SELECT provider, CAST(count(*) AS BIGINT) AS n FROM alerts GROUP BY provider)
+SELECT CAST(count(*) AS BIGINT) AS total, CAST(count(*) FILTER (WHERE suppressed) AS BIGINT) AS suppressed,
+  CAST(count(*) FILTER (WHERE NOT suppressed) AS BIGINT) AS active,
+  (SELECT map_from_entries(list((severity, n) ORDER BY severity)) FROM sev) AS by_severity,
+  (SELECT map_from_entries(list((provider, n) ORDER BY provider)) FROM prov) AS by_provider,
+  {_r('avg(pct_above_forecast)', 1)} AS mean_pct_above, {_r('max(pct_above_forecast)', 1)} AS max_pct_above,
+  {_r('avg(ensemble_score)', 4)} AS mean_score
+FROM alerts"""

@@ -38,12 +38,10 @@ def _norm(v):
         return v
     if isinstance(v, np.ndarray):
         return [_norm(x) for x in v.tolist()]
-    if hasattr(v, "asDict"):
-        return [_norm(x) for x in v]
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     if isinstance(v, dict):
-        # Structs compare by their field values in order (Spark rows and DuckDB dicts alike).
+        # Nested structs compare by their field values in order (Spark returns them as plain tuples).
         return [_norm(x) for x in v.values()]
     if isinstance(v, (pd.Timestamp, datetime.datetime)):
         v = pd.Timestamp(v).tz_localize(None) if pd.Timestamp(v).tzinfo else pd.Timestamp(v)
@@ -69,10 +67,17 @@ def _close(a, b, rel: float, abs_: float) -> bool:
     return str(a) == str(b)
 
 
+def _top(v):
+    # A map column compares as (key, value) pairs sorted by key, whatever order an engine keeps.
+    if isinstance(v, dict):
+        return sorted(([str(k), _norm(x)] for k, x in v.items()), key=lambda kv: kv[0])
+    return _norm(v)
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
+        out.append(tuple(_top(v) for v in rec))
     return out
 
 

@@ -24,6 +24,7 @@ CASES = [
     ("append_alert_log", alerting.append_alert_log, alerting_sql.APPEND_ALERT_LOG_SQL),
     ("generate_alerts", alerting.generate_alerts, alerting_sql.GENERATE_ALERTS_SQL),
     ("ranked_findings", alerting.ranked_findings, alerting_sql.RANKED_FINDINGS_SQL),
+    ("alert_summary", alerting.alert_summary, alerting_sql.ALERT_SUMMARY_SQL),
 ]
 
 
