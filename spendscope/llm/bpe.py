@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _VISIBLE = r"[!-~\u00A1-\u167F\u1681-\u1FFF\u2010-\u2027\u2030-\u205E\u2060-\u2FFF\u3001-\uD7FF]"
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
-REMEMBERED_UNITS = 400_000
+REMEMBERED_UNITS = 100_000
 _UNIT_START = re.compile(r"(?<=\S)(?= \S)")
 _LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{5000,}")
 

@@ -14,6 +14,10 @@ from spendscope.sources.shipping import ship_package
 from spendscope.sources.tables import storage_root
 
 
+#: Rows of an Arrow batch that are worked on at a time, so that a worker holds few results.
+ROWS_AT_ONCE = 1000
+
+
 def name_of(column: str) -> str:
     """A column name quoted for use in an expression."""
     return "`" + column.replace("`", "``") + "`"
@@ -41,9 +45,9 @@ def with_arrow_columns(
     names, n = schema.names, len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                columns = batch.columns
+        for whole in batches:
+            for low in range(0, whole.num_rows, ROWS_AT_ONCE):
+                columns = whole.slice(low, ROWS_AT_ONCE).columns
                 yield pa.RecordBatch.from_arrays([*columns[:n], *fn(*columns[n:])], names=names)
 
     ship_package(df.sparkSession)
