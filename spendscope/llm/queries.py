@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe
+from spendscope.llm import bpe, perplexity, quality_model, toxicity
+from spendscope.llm.frames import held_out, stored
 from spendscope.sources.tables import read_table
 
 
@@ -29,3 +30,32 @@ def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, by a classifier fitted on labels outside the held-out fifth."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels").where(~held_out("doc_id", 5, 0))
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels, "doc_id", "text", "toxic"))
+    return toxicity.score(docs, model, keep=["doc_id"]).select(
+        "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, perplexity and verdict of the quality rules for every document."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    model = perplexity.fit(perplexity.count_trigrams(docs))
+    measured = stored(perplexity.measure(docs, model, keep=["doc_id", "lang"]), "quality-rules")
+    return perplexity.judge(measured, stored(perplexity.language_bands(measured), "perplexity-bands")).drop("lang", "entropy")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, by a discriminant fitted on labels outside the held-out fifth."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels").where(~held_out("doc_id", 5, 0))
+    measured = stored(quality_model.statistics(docs, keep=["doc_id"]), "document-statistics")
+    model = quality_model.fit(measured.join(labels.groupBy("doc_id").agg(F.max("quality").alias("y")), "doc_id"))
+    return quality_model.score(measured, model, keep=["doc_id"]).select(
+        "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
