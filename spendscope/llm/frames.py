@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,10 +54,16 @@ def with_arrow_columns(
     return source.mapInArrow(run, schema)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of the cluster's shared storage that no other run uses."""
+    root = storage_root(spark)
+    return f"{root if ':/' in root else f'file://{root}'}/llm/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back, which cuts its lineage."""
     spark = df.sparkSession
-    path = f"{storage_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
+    path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, perplexity, quality_model, toxicity
-from spendscope.llm.frames import held_out, stored
+from spendscope.llm import bpe, perplexity, quality_model, toxicity, warc
+from spendscope.llm import license_scan as license_scans
+from spendscope.llm.frames import held_out, new_folder, stored
 from spendscope.sources.tables import read_table
 
 
@@ -59,3 +60,33 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_model.score(measured, model, keep=["doc_id"]).select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = license_scans.find_spans(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("spans", lambda s: s["exact"])
+    starts = F.transform(phrases, lambda s: s["start"].cast("long"))
+
+    def labels(spans: F.Column) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["coverage"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page and read the archives back."""
+    folder = new_folder(spark, "warc")
+    warc.write_archives(read_table(spark, base_dir, "pages").select("page_id", "url", "html"), folder)
+    return warc.read_archives(spark, folder, with_payload=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
