@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, perplexity, quality_model, toxicity, warc
+from spendscope.llm import bpe, jaccard_join, perplexity, quality_model, toxicity, warc
 from spendscope.llm import license_scan as license_scans
 from spendscope.llm.frames import held_out, new_folder, stored
 from spendscope.sources.tables import read_table
@@ -90,3 +90,8 @@ def warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder, with_payload=False).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.similar_groups(read_table(spark, base_dir, "documents").select("doc_id", "text"))
