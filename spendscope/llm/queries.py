@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, jaccard_join, perplexity, quality_model, toxicity, warc
+from spendscope.llm import bpe, jaccard_join, language_model, packing, perplexity, quality_model, toxicity, vector_groups, warc
 from spendscope.llm import license_scan as license_scans
 from spendscope.llm.frames import held_out, new_folder, stored
 from spendscope.sources.tables import read_table
@@ -95,3 +95,27 @@ def warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.similar_groups(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack_documents(read_table(spark, base_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    pieces = packing.token_pieces(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document, by a model of the documents outside the held-out seventh."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    model, rare = language_model.fit(docs.where(~held_out("doc_id", 7, 2)).select("text"))
+    return language_model.score(docs, model, rare, keep=["doc_id"]).select(
+        "doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that each embedding belongs to, and whether it represents the group."""
+    return vector_groups.similar_groups(read_table(spark, base_dir, "embeddings"))
