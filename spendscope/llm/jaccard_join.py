@@ -7,14 +7,14 @@ search uses several orders: the first finds the candidates, the others and the
 sizes discard most of them, and only the rest are verified.
 
 * Documents with equal sets form a class, and only classes are compared.
-* The first order puts the most frequent n-grams last, so passages that many
+* The first order goes from rare to frequent n-grams, so passages that many
   documents share don't bring those documents together.
 * A prefix n-gram's classes are first compared with two of them only. Where all
   are then connected, that is enough; only classes that are not yet connected
   are compared with one another. So a large group of near copies takes about
   as many comparisons as it has members, and no link between groups is missed.
 
-N-grams are 64-bit hashes. A text with fewer words is one n-gram as a whole; a
+N-grams are 64-bit hashes; two sets are compared by the upper halves. A text with fewer words is one n-gram as a whole; a
 null text, or one without words, has no n-grams and links with nothing.
 """
 
@@ -37,8 +37,8 @@ WORDS = 5
 #: Hundredths of the union that the intersection must reach.
 SIMILARITY = 75
 #: Frequent n-grams that the first order puts last; any choice gives the same links.
-FREQUENT = 100_000
-FREQUENT_IN_TASK = 8
+FREQUENT = 1_000_000
+FREQUENT_IN_TASK = 3
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x2545F4914F6CDD1D)
 #: Size of the bit maps that tell which hashes are worth sending; a wrong bit only costs a row.
 MAP_BITS = 27
@@ -75,12 +75,12 @@ def prefix_length(size: int | np.ndarray) -> int | np.ndarray:
     return size - (SIMILARITY * size + 99) // 100 + (size > 0)
 
 
-def _ranks(grams: np.ndarray, order: int, frequent: np.ndarray | None = None) -> np.ndarray:
-    """Places of n-grams in a global order, with the frequent ones last."""
-    rank = mix(grams ^ np.uint64(ORDERS[order])) >> np.uint64(1)
-    if frequent is not None and len(frequent):
-        slot = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
-        rank |= (frequent[slot] == grams).astype(np.uint64) << np.uint64(63)
+def _ranks(grams: np.ndarray, order: int, frequent: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Places of n-grams in a global order, with the ``frequent`` ones (hashes, and logarithms of their counts) last."""
+    rank = mix(grams ^ np.uint64(ORDERS[order])) >> np.uint64(6)
+    if frequent is not None and len(frequent[0]):
+        slot = np.minimum(np.searchsorted(frequent[0], grams), len(frequent[0]) - 1)
+        rank |= np.where(frequent[0][slot] == grams, frequent[1][slot], np.uint64(0)) << np.uint64(58)
     return rank
 
 
@@ -154,17 +154,8 @@ def _prefixes(docs: DataFrame, frequent, shared=None) -> DataFrame:
     return docs.mapInArrow(run, "gram long, class long, n long")
 
 
-def _first_ranks(grams: np.ndarray, order: int) -> np.ndarray:
-    """The prefix of a set under an order, as the upper halves of the ranks: equal n-grams always agree."""
-    n = prefix_length(len(grams))
-    return (np.partition(_ranks(grams, order), n - 1)[:n] >> np.uint64(31)).astype(np.uint32)
-
-
-def _by_class(docs: DataFrame, wanted, prefixes_only: bool) -> DataFrame:
-    """``grams`` of the classes whose bit is set in ``wanted``: the whole set, or its prefixes under the further orders."""
-
-    def packed(grams: np.ndarray) -> list[bytes]:
-        return [_first_ranks(grams, order).tobytes() for order in range(1, len(ORDERS))] if prefixes_only else [grams.tobytes()]
+def _sets(docs: DataFrame, wanted) -> DataFrame:
+    """The sets of the classes whose bit is set in ``wanted``, as the upper halves of their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,38 +163,40 @@ def _by_class(docs: DataFrame, wanted, prefixes_only: bool) -> DataFrame:
                 grams, first = ngram_sets(batch.column(1).slice(low, ROWS_AT_ONCE))
                 classes, once = np.unique(_classes(grams, first), return_index=True)
                 kept = _has(wanted.value, classes) & (first[once + 1] > first[once])
-                found = [packed(grams[first[i] : first[i + 1]]) for i in once[kept]]
-                yield pa.RecordBatch.from_arrays([pa.array(classes[kept]), pa.array(found, pa.list_(pa.binary()))], names=["class", "grams"])
-
-    return docs.mapInArrow(run, "class long, grams array<binary>").dropDuplicates(["class"])
-
-
-def _share_every_prefix(a: list[bytes], b: list[bytes]) -> bool:
-    return all(len(np.intersect1d(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32))) for x, y in zip(a, b))
-
-
-def _similar(a: list[bytes], b: list[bytes]) -> bool:
-    a, b = np.frombuffer(a[0], np.uint64), np.frombuffer(b[0], np.uint64)
-    both = len(np.intersect1d(a, b, assume_unique=True))
+                halves = (grams >> np.uint64(32)).astype(np.uint32)
+                found = [halves[first[i] : first[i + 1]].tobytes() for i in once[kept]]
+                yield pa.RecordBatch.from_arrays([pa.array(classes[kept]), pa.array(found, pa.binary())], names=["class", "grams"])
+
+    return docs.mapInArrow(run, "class long, grams binary").dropDuplicates(["class"])
+
+
+def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets share a prefix n-gram under every further order, and then whether they are similar enough."""
+    for order in range(1, len(ORDERS)):
+        first = []
+        for grams in (a, b):
+            n = prefix_length(len(grams))
+            first.append(np.partition(_ranks(grams.astype(np.uint64), order), n - 1)[:n])
+        if not len(np.intersect1d(*first)):
+            return False
+    # Sorted sets: a hash of ``a`` is in ``b`` if it stands where it would be put.
+    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
     return 100 * both >= SIMILARITY * (len(a) + len(b) - both)
 
 
-def _passing(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
-    """The pairs (``a``, ``b``) of classes whose ``grams`` pass ``test``."""
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of classes that link."""
+    wanted = docs.sparkSession.sparkContext.broadcast(_bit_map(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class"))
+    sets = stored(_sets(docs, wanted), "ngram-sets")
     of_a, of_b = (sets.select(F.col("class").alias(c), F.col("grams").alias(f"grams_{c}")) for c in ("a", "b"))
 
     def run(a: pa.Array, b: pa.Array) -> list[pa.Array]:
-        return [pa.array([test(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())]
-
-    fields = [T.StructField("passes", T.BooleanType())]
-    return with_arrow_columns(pairs.join(of_a, "a").join(of_b, "b"), ["grams_a", "grams_b"], fields, run, ["a", "b"]).where("passes").select("a", "b")
-
+        both = zip(a.to_pylist(), b.to_pylist())
+        return [pa.array([_linked(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in both], pa.bool_())]
 
-def _verified(docs: DataFrame, pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The pairs that link: whole sets are only fetched for those that share a prefix n-gram under every order."""
-    likely = stored(_passing(pairs, prefixes, _share_every_prefix), "candidates")
-    wanted = docs.sparkSession.sparkContext.broadcast(_bit_map(likely.select(F.explode(F.array("a", "b")).alias("class")), "class"))
-    return stored(_passing(likely, _by_class(docs, wanted, False), _similar), "links")
+    fields = [T.StructField("linked", T.BooleanType())]
+    tested = with_arrow_columns(pairs.join(of_a, "a").join(of_b, "b"), ["grams_a", "grams_b"], fields, run, ["a", "b"])
+    return stored(tested.where("linked").select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,7 +206,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(name_of(id_col)).cast("long").alias("id"), F.col(name_of(text_col)).alias("text"))
     scanned = stored(_scan(docs), "ngram-classes")
     often = scanned.where("gram").groupBy("class").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "class").limit(FREQUENT).toArrow()
-    frequent = spark.sparkContext.broadcast(np.sort(np.asarray(often["class"].combine_chunks()).view(np.uint64)) if often.num_rows else np.zeros(0, np.uint64))
+    hashes, n = (np.asarray(often[c].combine_chunks()) if often.num_rows else np.zeros(0, np.int64) for c in ("class", "n"))
+    order = np.argsort(hashes.view(np.uint64))
+    frequent = spark.sparkContext.broadcast((hashes[order].view(np.uint64), np.log2(n[order] + 1.0).astype(np.uint64)))
 
     several = _prefixes(docs, frequent).groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     shared = spark.sparkContext.broadcast(_bit_map(several, "gram"))
@@ -225,9 +220,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pair = [F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")]
     sizes = 100 * F.least("n", "m") >= SIMILARITY * F.greatest("n", "m")
     first = stored(near.where((F.col("class") != F.col("other")) & sizes).select(*pair).distinct(), "candidates")
-    wanted = spark.sparkContext.broadcast(_bit_map(rows.join(ends, "gram", "left_semi").select("class").distinct(), "class"))
-    prefixes = stored(_by_class(docs, wanted, True), "further-prefixes")
-    links = _verified(docs, first, prefixes)
+    links = _verified(docs, first)
 
     # What is not connected yet, though it shares a prefix n-gram, is compared directly.
     group = components(links).select(F.col("node").alias("class"), "component")
@@ -237,7 +230,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     other = open_rows.select("gram", F.col("class").alias("other"), F.col("n").alias("m"), F.col("component").alias("their"))
     fits = (F.col("component") < F.col("their")) & sizes
     rest = stored(open_rows.join(other, "gram").where(fits).select(*pair).distinct().join(first, ["a", "b"], "left_anti"), "candidates")
-    linked = components(links.unionByName(_verified(docs, rest, prefixes)))
+    linked = components(links.unionByName(_verified(docs, rest)))
 
     classes = scanned.where("gram is null")
     members = classes.where("n > 0").join(linked.select(F.col("node").alias("class"), "component"), "class", "left")
