@@ -14,6 +14,7 @@ at least one piece. Rows that repeat are packed once each.
 from __future__ import annotations
 
 import functools
+from array import array
 from collections import defaultdict
 
 import numpy as np
@@ -28,7 +29,7 @@ from spendscope.llm.frames import name_of, stored, with_arrow_columns
 
 CAPACITY = 4096
 END_TOKEN = 1
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 600_000
 FIT_STEPS = 300
 
 
@@ -39,14 +40,12 @@ class _WordIds(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         if word.isascii() and word.isalpha():  # one piece for the model, whatever the normaliser does
             ids = [t.id for t in self.tokenizer.model.tokenize(word.lower())]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
-        if len(word) < 64:
+        found = array("I", ids).tobytes()
+        if len(word) < 64 and len(self) < REMEMBERED_WORDS:
             self[word] = found
         return found
 
