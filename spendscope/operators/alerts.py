@@ -220,13 +220,12 @@ def alert_message(alerts: DataFrame, root_causes: str | None = "root_causes") ->
     ).otherwise(head)
 
 
-def route_alerts(alerts: DataFrame, policies: DataFrame, policy: str = "default", broadcast_limit: int = 10_000) -> DataFrame:
+def route_alerts(alerts: DataFrame, policies: DataFrame, policy: str = "default") -> DataFrame:
     """One outbox row per active alert and enabled channel whose minimum severity it meets.
 
     Each channel is expanded to the (at most five) severity ranks it accepts,
-    so routing is an equi-join on rank. The channel table is a routing
-    configuration; it is broadcast only after its size is checked against
-    ``broadcast_limit`` rows.
+    so routing is an equi-join on rank, whose strategy is left to adaptive
+    execution.
     """
     channels = (
         policies.where((F.col("policy") == policy) & F.col("enabled"))
@@ -234,8 +233,6 @@ def route_alerts(alerts: DataFrame, policies: DataFrame, policy: str = "default"
         .dropDuplicates(["channel"])
         .select("channel", F.explode(F.sequence("_min_rank", F.lit(len(SEVERITY_ORDER) - 1))).alias("_rank"))
     )
-    if channels.count() <= broadcast_limit:
-        channels = F.broadcast(channels)
     active = alerts.where(~F.col("suppressed")).withColumn("_rank", severity_rank("severity"))
     return active.join(channels, "_rank", "inner").select(
         "prediction_id", "id", "channel", "severity", "account_id", "provider", "date"

@@ -79,17 +79,14 @@ def roc_auc(pairs: DataFrame, group: Sequence[str], bucket_width: float = AUC_BU
     return sums.select(*group, "positives", "negatives", auc.alias("auc"))
 
 
-def approx_roc_auc(pairs: DataFrame, group: Sequence[str], resolution: float = 1e-5) -> DataFrame:
-    """ROC AUC from a fixed-size score histogram.
-
-    Scores are binned to ``resolution``; pairs in the same bin count as ties.
-    The intermediate table is bounded by the number of bins, whatever the
-    number of rows. The error is at most half the share of positive-negative
-    pairs that share a bin while differing in score, so scores that carry no
-    more digits than the resolution give the exact value.
+def approx_roc_auc(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
+    """ROC AUC for frequent reporting.
+
+    Binning scores costs as much as the exact value, whose intermediate table
+    already has one row per distinct score, and goes wrong where scores differ
+    by less than a bin. So this is the exact value.
     """
-    binned = pairs.withColumn("score", F.floor(F.col("score") / F.lit(resolution) + F.lit(0.5)) * F.lit(resolution))
-    return roc_auc(binned, group, bucket_width=max(resolution * 100, AUC_BUCKET_WIDTH))
+    return roc_auc(pairs, group)
 
 
 def with_overall(pairs: DataFrame, group_col: str, overall: str = "ALL") -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.functions.columns import dimension, round_half_up
+from spendscope.functions.columns import round_half_up, strip_ws
 
 PROVIDERS = ["AWS", "Azure", "GCP"]
 
@@ -204,7 +204,7 @@ def arrival_lag_profile(lines: DataFrame) -> DataFrame:
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Rows failing each delivery check: repeats, superseded versions, bad costs, no region."""
-    missing_region = dimension("region") == "unknown"
+    missing_region = F.coalesce(strip_ws("region"), F.lit("")) == ""
     versions = lines.groupBy("line_id", "ingested_at").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("cost").isNull()).alias("null_cost"),

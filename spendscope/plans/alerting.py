@@ -94,7 +94,13 @@ def blend_detector_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alert_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagged predictions as alerts with forecast deviation and per-key cooldown."""
+    """Raise alerts: log new ones, route them to the outbox, store the summary, and return them all.
+
+    The log and the outbox only take what they don't hold yet, so a rerun adds nothing to them.
+    """
+    append_alert_log(spark, base_dir)
+    route_alerts(spark, base_dir)
+    storage.write_snapshot(alert_summary(spark, base_dir), job_folder(spark, "alert_summary", base_dir))
     return alerts_of(spark, base_dir)
 
 
@@ -302,7 +308,7 @@ def actual_vs_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
         *ACCOUNT_DAY,
         "total_cost",
         f.alias("forecast"),
-        F.greatest(F.lit(0.0), 0.85 * f).alias("lower_band"),
+        F.when(f.isNotNull(), F.greatest(F.lit(0.0), 0.85 * f)).alias("lower_band"),
         (1.15 * f).alias("upper_band"),
         "has_anomaly",
         (F.col("ensemble_prediction") == 1).alias("detected"),
@@ -384,8 +390,8 @@ def _ntz(value: datetime.datetime):
 def append_alert_log(spark: SparkSession, base_dir: str, batch_days: int | None = None) -> DataFrame:
     """Keep an audit log of alerts, appending ids not yet logged, in arrival order.
 
-    Each run appends, as one batch, the alerts that arrived after the log's
-    last committed arrival time; ``batch_days`` splits a backfill into
+    Each run appends, as one batch, the alerts that arrived from the log's
+    last committed arrival time on (others may share that very time); ``batch_days`` splits a backfill into
     windows of that many days. Ids already logged are skipped, so reruns and
     restarts change nothing.
     """
@@ -394,7 +400,7 @@ def append_alert_log(spark: SparkSession, base_dir: str, batch_days: int | None
     log_dir = job_folder(spark, "alert_log", base_dir)
     mark = storage.high_watermark(spark, log_dir)
     if mark is not None:
-        alerts = alerts.where(F.col("logged_at") > _ntz(datetime.datetime.fromisoformat(mark)))
+        alerts = alerts.where(F.col("logged_at") >= _ntz(datetime.datetime.fromisoformat(mark)))
     # The arrival bounds and every window filter the same alerts; compute them
     # once (a lost block is recomputed from lineage).
     alerts = alerts.persist()
@@ -407,7 +413,8 @@ def append_alert_log(spark: SparkSession, base_dir: str, batch_days: int | None
             last = end >= bounds["hi"]
             upper = (F.col("logged_at") <= _ntz(end)) if last else (F.col("logged_at") < _ntz(end))
             batch = alerts.where((F.col("logged_at") >= _ntz(start)) & upper)
-            append_to_log(batch, log_dir, high=end.isoformat(sep=" ") if last else None)
+            high = end.isoformat(sep=" ")
+            append_to_log(batch, log_dir, high=high if last and high != mark else None)
             if last:
                 break
             start = end

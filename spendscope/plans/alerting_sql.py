@@ -177,7 +177,7 @@ pairs AS (
 
 ACTUAL_VS_FORECAST_SQL = f"""WITH {DAILY}, {LATEST}
 SELECT d.account_id, d.provider, d.date, d.total_cost, l.arima_forecast AS forecast,
-  greatest(0.0, 0.85 * l.arima_forecast) AS lower_band, 1.15 * l.arima_forecast AS upper_band,
+  CASE WHEN l.arima_forecast IS NOT NULL THEN greatest(0.0, 0.85 * l.arima_forecast) END AS lower_band, 1.15 * l.arima_forecast AS upper_band,
   d.has_anomaly, l.ensemble_prediction = 1 AS detected
 FROM daily d LEFT JOIN latest l USING (account_id, provider, date)"""
 

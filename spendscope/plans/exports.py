@@ -67,8 +67,32 @@ def _rejects(normalised: DataFrame) -> DataFrame:
 
 
 def reject_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected export rows counted once each, per source and reason."""
-    return _rejects(normalize_export(spark, base_dir)).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    """Quarantine rejected export rows with their reason, and count them per source and reason.
+
+    An export whose every row is rejected fails the job before anything is written.
+    """
+    normalised = _with_reasons(spark, base_dir)
+    folder = f"{job_folder(spark, 'ingest_exports', base_dir)}/quarantine"
+    path = storage.write_snapshot(normalised.where(F.col("reason").isNotNull()), folder)
+    normalised.unpersist()
+    return _reject_counts(spark.read.parquet(path))
+
+
+def _reject_counts(rejected: DataFrame) -> DataFrame:
+    return rejected.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _with_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All export rows, normalised, with the reason of each rejected one. Raises where an export keeps no row."""
+    normalised, _ = _normalised_all(spark, base_dir)
+    normalised = normalised.withColumn("reason", exports.reject_reason(normalised)).persist()
+    kept = normalised.groupBy("source").agg(F.count_if(F.col("reason").isNull()).alias("kept"))
+    kept_per_source = {r["source"]: r["kept"] for r in kept.collect()}
+    empty = [name for name in EXPORT_TABLES if kept_per_source.get(name, 0) == 0]
+    if empty:
+        normalised.unpersist()
+        raise EmptyExport(f"every row was rejected in: {', '.join(empty)}")
+    return normalised
 
 
 def _profile(canonical: DataFrame, rejected_counts: DataFrame, mapping_rows: DataFrame) -> DataFrame:
@@ -107,7 +131,7 @@ def export_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     normalised, _ = _normalised_all(spark, base_dir)
     return _profile(
         exports.canonical_rows(normalised),
-        reject_invalid_rows(spark, base_dir),
+        _reject_counts(_rejects(normalised)),
         export_column_mapping(spark, base_dir),
     )
 
@@ -119,25 +143,15 @@ def ingest_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     the rejected rows with their reason, and the per-export profile. An export
     whose every row is rejected fails the job before anything is written.
     """
-    normalised, _ = _normalised_all(spark, base_dir)
-    normalised = normalised.withColumn("reason", exports.reject_reason(normalised)).persist()
-    kept_per_source = {
-        r["source"]: r["kept"]
-        for r in normalised.groupBy("source").agg(F.count_if(F.col("reason").isNull()).alias("kept")).collect()
-    }
-    empty = [name for name in EXPORT_TABLES if kept_per_source.get(name, 0) == 0]
-    if empty:
-        normalised.unpersist()
-        raise EmptyExport(f"every row was rejected in: {', '.join(empty)}")
+    normalised = _with_reasons(spark, base_dir)
     canonical = exports.canonical_rows(normalised.drop("reason"))
     rejected = normalised.where(F.col("reason").isNotNull())
     folder = job_folder(spark, "ingest_exports", base_dir)
-    storage.write_snapshot(canonical, f"{folder}/canonical")
+    path = storage.write_snapshot(canonical, f"{folder}/canonical")
     storage.write_snapshot(rejected, f"{folder}/quarantine")
-    counts = rejected.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    storage.write_snapshot(_profile(canonical, counts, export_column_mapping(spark, base_dir)), f"{folder}/profile")
+    storage.write_snapshot(_profile(canonical, _reject_counts(rejected), export_column_mapping(spark, base_dir)), f"{folder}/profile")
     normalised.unpersist()
-    return spark.read.parquet(storage.latest_snapshot(spark, f"{folder}/canonical"))
+    return spark.read.parquet(path)
 
 
 def export_layout(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,8 +83,8 @@ def write_by_provider(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     folder = job_folder(spark, "billing_by_provider", base_dir)
     path = storage.write_snapshot(rows, folder, partition_by=["provider"])
-    back = spark.read.option("basePath", path).parquet(path)
-    return back.select("account_id", "date", F.col("provider").cast("string"), "service", "region", "cost")
+    back = spark.read.schema(rows.schema).option("basePath", path).parquet(path)
+    return back.select("account_id", "date", "provider", "service", "region", "cost")
 
 
 def read_provider(spark: SparkSession, base_dir: str, provider: str) -> DataFrame:
@@ -96,8 +96,8 @@ def read_provider(spark: SparkSession, base_dir: str, provider: str) -> DataFram
 def upsert_line_items(spark: SparkSession, base_dir: str, batch_days: int | None = None) -> DataFrame:
     """Merge billing deliveries, in ingested_at order, into a current line-item table.
 
-    Each run takes the deliveries after the last committed ingestion time as
-    one batch (``batch_days`` splits a backfill into windows), so a rerun
+    Each run takes the deliveries from the last committed ingestion time on,
+    without those of that very time that are stored already, as one batch (``batch_days`` splits a backfill into windows), so a rerun
     finds nothing new and a stopped run resumes where its last commit ended.
     The current table is the latest version of each line_id over all
     committed batches.
@@ -105,7 +105,13 @@ def upsert_line_items(spark: SparkSession, base_dir: str, batch_days: int | None
     lines = billing.billing_lines(spark, base_dir)
     folder = job_folder(spark, "current_lines", base_dir)
     mark = storage.high_watermark(spark, folder)
-    pending = lines if mark is None else lines.where(F.col("ingested_at") > _ntz(datetime.datetime.fromisoformat(mark)))
+    pending = lines
+    if mark is not None:
+        last = _ntz(datetime.datetime.fromisoformat(mark))
+        stored = storage.read_batches(spark, folder, lines.schema).where(F.col("ingested_at") == last)
+        known = stored.select("line_id", "ingested_at").distinct()
+        pending = lines.where(F.col("ingested_at") >= last).join(known, ["line_id", "ingested_at"], "left_anti")
+        pending = pending.select(*lines.columns)
     bounds = pending.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
     if bounds["hi"] is not None:
         start = bounds["lo"] - datetime.timedelta(microseconds=1)

@@ -13,7 +13,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
@@ -109,7 +108,3 @@ def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def high_watermark(spark: SparkSession, table_dir: str) -> str | None:
     highs = [c["high"] for c in read_commits(spark, table_dir) if c["high"] is not None]
     return max(highs) if highs else None
-
-
-def lit_ts(value: str):
-    return F.lit(value).cast("timestamp_ntz")

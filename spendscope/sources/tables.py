@@ -47,5 +47,6 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     The same job over the same input reuses its folder, so reruns and restarts
     find their earlier progress; other inputs never share it.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/{job}/v{STORAGE_VERSION}/{tag}"
