@@ -139,17 +139,9 @@ def _best_fit(counts: np.ndarray, capacity: int) -> dict[tuple[int, ...], int]:
 def plan(counts: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places for all pieces. A run of ranks of one length starts at ``keys`` (length * 2^48 + rank) and gets
     consecutive sequences from ``sequences`` on, each at the offset in ``offsets``."""
-    lengths = np.flatnonzero(counts[:capacity])
-    patterns = _patterns(lengths, capacity)
-    chosen: dict[tuple[int, ...], int] = defaultdict(int)
-    left = counts.astype(np.int64)
-    if patterns:
-        for pattern, n in zip(patterns, _repeats(patterns, left.astype(float))):
-            if n:
-                chosen[pattern] += int(n)
-                np.subtract.at(left, list(pattern), int(n))
-    for pattern, n in _best_fit(left, capacity).items():
-        chosen[pattern] += n
+    fitted, greedy = _fitted(counts, capacity), _best_fit(counts, capacity)
+    # With few pieces of each length, hardly any pattern can be repeated, and best fit alone may need less.
+    chosen = fitted if sum(fitted.values()) <= sum(greedy.values()) else greedy
     runs, rank, sequence = [], np.zeros(capacity + 1, np.int64), 0
     for pattern, n in chosen.items():
         offset = 0
@@ -162,6 +154,21 @@ def plan(counts: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.n
     return table[:, 0], table[:, 1], table[:, 2]
 
 
+def _fitted(counts: np.ndarray, capacity: int) -> dict[tuple[int, ...], int]:
+    """Repeated patterns by non-negative least squares, and best fit for what they leave."""
+    patterns = _patterns(np.flatnonzero(counts[:capacity]), capacity)
+    chosen: dict[tuple[int, ...], int] = defaultdict(int)
+    left = counts.astype(np.int64)
+    if patterns:
+        for pattern, n in zip(patterns, _repeats(patterns, left.astype(float))):
+            if n:
+                chosen[pattern] += int(n)
+                np.subtract.at(left, list(pattern), int(n))
+    for pattern, n in _best_fit(left, capacity).items():
+        chosen[pattern] += n
+    return chosen
+
+
 def pack(pieces: DataFrame, length_col: str = "length", capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows whose length is from 1 to ``capacity``."""
 
