@@ -84,12 +84,14 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 
 def _positions(grams: np.ndarray, level: int, bits: int) -> list[np.ndarray]:
     h = mix(grams + np.uint64(level * int(STEP) & 0xFFFFFFFFFFFFFFFF))
-    return [(h + np.uint64(k) * (mix(h) | np.uint64(1))) & np.uint64(bits - 1) for k in range(PROBES)]
+    probes = (h + np.uint64(k) * (mix(h) | np.uint64(1)) for k in range(PROBES))
+    # The upper half of a hash, scaled to the size of the filter.
+    return [((x >> np.uint64(32)) * np.uint64(bits)) >> np.uint64(32) for x in probes]
 
 
 def build_filter(counts: DataFrame, ngrams: int) -> np.ndarray:
     """The bits of all counted n-grams, set by the workers in separate ranges and put together here."""
-    size = min(MOST_BITS, max(LEAST_BITS, 1 << int(np.ceil(np.log2(BITS_PER_NGRAM * max(ngrams, 1))))))
+    size = min(MOST_BITS, -(-max(BITS_PER_NGRAM * ngrams, 1) // LEAST_BITS) * LEAST_BITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(size // 8, np.uint8)
