@@ -47,20 +47,23 @@ MAP_BITS = 27
 def ngram_sets(column: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of each text: set i is ``hashes[first[i]:first[i + 1]]``."""
     words = words_of(texts_of(column))
-    grams, at = windows_of(words, size)
-    text = np.searchsorted(words.first, at, "right") - 1
+    grams, _ = windows_of(words, size)
     n = np.diff(words.first)
     short = np.flatnonzero((n > 0) & (n < size))
-    whole = [
-        int(mix(np.array([np.bitwise_xor.reduce(mix(words.hashes[a : a + k] + np.arange(1, k + 1, dtype=np.uint64)))], np.uint64))[0])
-        for a, k in zip(words.first[short], n[short])
-    ]
-    grams, text = np.concatenate([grams, np.array(whole, np.uint64)]), np.concatenate([text, short])
-    order = np.lexsort((grams, text))
-    grams, text = grams[order], text[order]
-    new = np.ones(len(grams), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])
-    return grams[new], np.searchsorted(text[new], np.arange(len(n) + 1))
+    first = np.concatenate([[0], np.cumsum(np.maximum(n - size + 1, n > 0))])
+    found = np.empty(first[-1], np.uint64)
+    long = np.ones(len(found), bool)
+    long[first[short]] = False
+    found[long] = grams
+    for i in short:
+        placed = words.hashes[words.first[i] : words.first[i + 1]] + np.arange(1, n[i] + 1, dtype=np.uint64)
+        found[first[i]] = mix(np.bitwise_xor.reduce(mix(placed), keepdims=True))[0]
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        found[a:b].sort()
+    new = np.ones(len(found), bool)
+    new[1:] = found[1:] != found[:-1]
+    new[first[:-1][n > 0]] = True
+    return found[new], np.concatenate([[0], np.cumsum(new)])[first]
 
 
 def _classes(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -138,12 +141,13 @@ def _prefixes(docs: DataFrame, frequent, shared=None) -> DataFrame:
                 grams, first = ngram_sets(batch.column(1).slice(low, ROWS_AT_ONCE))
                 classes, once = np.unique(_classes(grams, first), return_index=True)
                 size = np.diff(first)
-                text = np.repeat(np.arange(len(size)), size)
-                order = np.lexsort((_ranks(grams, 0, frequent.value), text))
-                place = np.arange(len(grams)) - first[text]
-                kept = place < prefix_length(size)[text]
-                kept &= np.isin(text, once)
-                grams, text = grams[order][kept].view(np.int64), text[kept]
+                ranks = _ranks(grams, 0, frequent.value)
+                places = [np.zeros(0, np.int64)]
+                for a, b, k in zip(first[once].tolist(), first[once + 1].tolist(), prefix_length(size[once]).tolist()):
+                    if k:
+                        places.append(np.argpartition(ranks[a:b], k - 1)[:k] + a)
+                grams = grams[np.concatenate(places)].view(np.int64)
+                text = np.repeat(once, prefix_length(size[once]))
                 if shared is not None:
                     known = _has(shared.value, grams)
                     grams, text = grams[known], text[known]
