@@ -9,13 +9,17 @@ sizes discard most of them, and only the rest are verified.
 * Documents with equal sets form a class, and only classes are compared.
 * The first order goes from rare to frequent n-grams, so passages that many
   documents share don't bring those documents together.
-* A prefix n-gram's classes are first compared with two of them only. Where all
-  are then connected, that is enough; only classes that are not yet connected
-  are compared with one another. So a large group of near copies takes about
-  as many comparisons as it has members, and no link between groups is missed.
-
-N-grams are 64-bit hashes; two sets are compared by the upper halves. A text with fewer words is one n-gram as a whole; a
-null text, or one without words, has no n-grams and links with nothing.
+* Each class is first compared with one other only: the one that it meets most
+  often at the ends of its prefix n-grams' lists. The groups that form are then
+  compared in the same way, with a few partners for each class. So a large group of near copies takes a few
+  comparisons per member.
+* Classes that share a prefix n-gram and are still apart are then all counted:
+  linked sets of ``n`` and ``m`` n-grams share more of their prefixes than one,
+  and pairs with fewer need no comparison. So no link between groups is missed.
+
+N-grams are 64-bit hashes; two sets are compared by the upper halves. A text
+with fewer words is one n-gram as a whole; a null text, or one without words,
+has no n-grams and links with nothing.
 """
 
 from __future__ import annotations
@@ -39,6 +43,9 @@ SIMILARITY = 75
 #: Frequent n-grams that the first order puts last; any choice gives the same links.
 FREQUENT = 1_000_000
 FREQUENT_IN_TASK = 3
+#: How many likely partners each class is compared with, round by round, before all pairs still apart are counted; any choice gives the same groups.
+PARTNERS = (1, 8, 8)
+PAIR = ["a", "b"]
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x2545F4914F6CDD1D)
 #: Size of the bit maps that tell which hashes are worth sending; a wrong bit only costs a row.
 MAP_BITS = 27
@@ -203,6 +210,46 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(tested.where("linked").select("a", "b"), "links")
 
 
+def _sizes_fit(n: F.Column, m: F.Column) -> F.Column:
+    return 100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)
+
+
+def _pair(one: str, other: str) -> list[F.Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def _likely_pairs(rows: DataFrame, tried: DataFrame | None, partners: int) -> DataFrame:
+    """New pairs of each class with at most ``partners`` classes of other components, those it meets most often.
+
+    On offer are the first and the last class of each n-gram's list, so that the
+    members of a large group choose the same few.
+    """
+    one = F.struct("component", "class", "n")
+    ends = rows.groupBy("gram").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.component < high.component")
+    near = rows.join(ends, "gram").select("class", "n", "component", F.explode(F.array("low", "high")).alias("end"))
+    near = near.where((F.col("component") != F.col("end.component")) & _sizes_fit(F.col("n"), F.col("end.n")))
+    met = near.groupBy("class", F.col("end.class").alias("other")).count().select("class", "other", "count", *_pair("class", "other"))
+    if tried is not None:
+        met = met.join(tried, PAIR, "left_anti")
+    # A class has at most two partners for each n-gram of its prefix.
+    ranked = met.groupBy("class").agg(F.sort_array(F.collect_list(F.struct("count", "other")), asc=False).alias("best"))
+    return ranked.select("class", F.explode(F.slice("best", 1, partners)["other"]).alias("other")).select(*_pair("class", "other")).distinct()
+
+
+def _possible_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs of classes of different components that share enough prefix n-grams to be linked.
+
+    Of two sets, let A be the one whose prefix ends first. What A's prefix shares
+    with the other set is in both prefixes, so the intersection is at most that
+    plus the rest of A.
+    """
+    other = rows.select("gram", F.col("class").alias("other"), F.col("n").alias("m"), F.col("component").alias("their"))
+    met = rows.join(other, "gram").where((F.col("component") < F.col("their")) & _sizes_fit(F.col("n"), F.col("m")))
+    shared = met.groupBy(*_pair("class", "other"), (F.col("n") + F.col("m")).alias("total"), F.greatest("n", "m").alias("larger")).count()
+    rest = F.ceil(F.col("larger") * SIMILARITY / 100) - 1
+    return shared.where((F.col("count") + rest) * (100 + SIMILARITY) >= SIMILARITY * F.col("total")).select(*PAIR)
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles`` (the size of its set) and ``component_id``, the smallest id it is linked with."""
     spark = docs.sparkSession
@@ -217,23 +264,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     several = _prefixes(docs, frequent).groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     shared = spark.sparkContext.broadcast(_bit_map(several, "gram"))
     rows = stored(_prefixes(docs, frequent, shared), "shared-prefixes")
-    one = F.struct("class", "n")
-    ends = rows.groupBy("gram").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low < high")
-    near = rows.join(ends, "gram").select("class", "n", F.explode(F.array("low", "high")).alias("end"))
-    near = near.select("class", "n", F.col("end.class").alias("other"), F.col("end.n").alias("m"))
-    pair = [F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")]
-    sizes = 100 * F.least("n", "m") >= SIMILARITY * F.greatest("n", "m")
-    first = stored(near.where((F.col("class") != F.col("other")) & sizes).select(*pair).distinct(), "candidates")
-    links = _verified(docs, first)
-
-    # What is not connected yet, though it shares a prefix n-gram, is compared directly.
-    group = components(links).select(F.col("node").alias("class"), "component")
-    placed = rows.join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = stored(placed.join(apart.select("gram"), "gram", "left_semi").distinct(), "open-prefixes")
-    other = open_rows.select("gram", F.col("class").alias("other"), F.col("n").alias("m"), F.col("component").alias("their"))
-    fits = (F.col("component") < F.col("their")) & sizes
-    rest = stored(open_rows.join(other, "gram").where(fits).select(*pair).distinct().join(first, ["a", "b"], "left_anti"), "candidates")
+    apart, tried, links = rows.distinct().withColumn("component", F.col("class")), None, None
+    for partners in PARTNERS:
+        pairs = stored(_likely_pairs(apart, tried, partners), "candidates")
+        found = _verified(docs, pairs)
+        tried, links = (pairs, found) if tried is None else (tried.unionByName(pairs), links.unionByName(found))
+        if found.isEmpty():
+            break
+        group = components(links).select(F.col("node").alias("class"), "component")
+        placed = apart.drop("component").join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
+        several = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        apart = stored(placed.join(several.select("gram"), "gram", "left_semi"), "open-prefixes")
+    rest = stored(_possible_pairs(apart).join(tried, PAIR, "left_anti"), "candidates")
     linked = components(links.unionByName(_verified(docs, rest)))
 
     classes = scanned.where("gram is null")
