@@ -9,10 +9,9 @@ sizes discard most of them, and only the rest are verified.
 * Documents with equal sets form a class, and only classes are compared.
 * The first order goes from rare to frequent n-grams, so passages that many
   documents share don't bring those documents together.
-* Each class is first compared with one other only: the one that it meets most
-  often at the ends of its prefix n-grams' lists. The groups that form are then
-  compared in the same way, with a few partners for each class. So a large group of near copies takes a few
-  comparisons per member.
+* Each class is first compared with a few others only: those that it meets most
+  often at the ends of its prefix n-grams' lists. So a large group of near
+  copies comes together after a few comparisons per member.
 * Classes that share a prefix n-gram and are still apart are then all counted:
   linked sets of ``n`` and ``m`` n-grams share more of their prefixes than one,
   and pairs with fewer need no comparison. So no link between groups is missed.
@@ -43,8 +42,8 @@ SIMILARITY = 75
 #: Frequent n-grams that the first order puts last; any choice gives the same links.
 FREQUENT = 1_000_000
 FREQUENT_IN_TASK = 3
-#: How many likely partners each class is compared with, round by round, before all pairs still apart are counted; any choice gives the same groups.
-PARTNERS = (1, 8, 8)
+#: How many likely partners each class is compared with before all pairs still apart are counted; any choice gives the same groups.
+PARTNERS = 8
 PAIR = ["a", "b"]
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x2545F4914F6CDD1D)
 #: Size of the bit maps that tell which hashes are worth sending; a wrong bit only costs a row.
@@ -218,22 +217,20 @@ def _pair(one: str, other: str) -> list[F.Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def _likely_pairs(rows: DataFrame, tried: DataFrame | None, partners: int) -> DataFrame:
-    """New pairs of each class with at most ``partners`` classes of other components, those it meets most often.
+def _likely_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of each class with at most ``PARTNERS`` others, those it meets most often.
 
     On offer are the first and the last class of each n-gram's list, so that the
     members of a large group choose the same few.
     """
-    one = F.struct("component", "class", "n")
-    ends = rows.groupBy("gram").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.component < high.component")
-    near = rows.join(ends, "gram").select("class", "n", "component", F.explode(F.array("low", "high")).alias("end"))
-    near = near.where((F.col("component") != F.col("end.component")) & _sizes_fit(F.col("n"), F.col("end.n")))
-    met = near.groupBy("class", F.col("end.class").alias("other")).count().select("class", "other", "count", *_pair("class", "other"))
-    if tried is not None:
-        met = met.join(tried, PAIR, "left_anti")
+    one = F.struct("class", "n")
+    ends = rows.groupBy("gram").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.class < high.class")
+    near = rows.join(ends, "gram").select("class", "n", F.explode(F.array("low", "high")).alias("end"))
+    near = near.where((F.col("class") != F.col("end.class")) & _sizes_fit(F.col("n"), F.col("end.n")))
+    met = near.groupBy("class", F.col("end.class").alias("other")).count()
     # A class has at most two partners for each n-gram of its prefix.
     ranked = met.groupBy("class").agg(F.sort_array(F.collect_list(F.struct("count", "other")), asc=False).alias("best"))
-    return ranked.select("class", F.explode(F.slice("best", 1, partners)["other"]).alias("other")).select(*_pair("class", "other")).distinct()
+    return ranked.select("class", F.explode(F.slice("best", 1, PARTNERS)["other"]).alias("other")).select(*_pair("class", "other")).distinct()
 
 
 def _possible_pairs(rows: DataFrame) -> DataFrame:
@@ -263,18 +260,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     several = _prefixes(docs, frequent).groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     shared = spark.sparkContext.broadcast(_bit_map(several, "gram"))
-    rows = stored(_prefixes(docs, frequent, shared), "shared-prefixes")
-    apart, tried, links = rows.distinct().withColumn("component", F.col("class")), None, None
-    for partners in PARTNERS:
-        pairs = stored(_likely_pairs(apart, tried, partners), "candidates")
-        found = _verified(docs, pairs)
-        tried, links = (pairs, found) if tried is None else (tried.unionByName(pairs), links.unionByName(found))
-        if found.isEmpty():
-            break
-        group = components(links).select(F.col("node").alias("class"), "component")
-        placed = apart.drop("component").join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
-        several = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        apart = stored(placed.join(several.select("gram"), "gram", "left_semi"), "open-prefixes")
+    rows = stored(_prefixes(docs, frequent, shared).distinct(), "shared-prefixes")
+    tried = stored(_likely_pairs(rows), "candidates")
+    links = _verified(docs, tried)
+    group = components(links).select(F.col("node").alias("class"), "component")
+    placed = rows.join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    several = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = stored(placed.join(several.select("gram"), "gram", "left_semi"), "open-prefixes")
     rest = stored(_possible_pairs(apart).join(tried, PAIR, "left_anti"), "candidates")
     linked = components(links.unionByName(_verified(docs, rest)))
 
