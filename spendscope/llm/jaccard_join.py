@@ -10,11 +10,12 @@ sizes discard most of them, and only the rest are verified.
 * The first order goes from rare to frequent n-grams, so passages that many
   documents share don't bring those documents together.
 * Each class is first compared with a few others only: those that it meets most
-  often at the ends of its prefix n-grams' lists. So a large group of near
-  copies comes together after a few comparisons per member.
-* Classes that share a prefix n-gram and are still apart are then all counted:
-  linked sets of ``n`` and ``m`` n-grams share more of their prefixes than one,
-  and pairs with fewer need no comparison. So no link between groups is missed.
+  often among a few on offer. So a large group of near copies comes together
+  after a few comparisons per member.
+* Then all classes that share a prefix n-gram and are still apart are looked at.
+  What two sets have in common begins with their first shared n-gram, so pairs
+  for which too little of either set is left from there on need no comparison.
+  So no link between groups is missed.
 
 N-grams are 64-bit hashes; two sets are compared by the upper halves. A text
 with fewer words is one n-gram as a whole; a null text, or one without words,
@@ -139,7 +140,10 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, frequent, shared=None) -> DataFrame:
-    """The prefix n-grams of each class under the first order, or only those whose bit is set in ``shared``."""
+    """The prefix n-grams of each class under the first order, or only those whose bit is set in ``shared``.
+
+    ``left`` is how many n-grams of the set stand from this one on.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,19 +153,22 @@ def _prefixes(docs: DataFrame, frequent, shared=None) -> DataFrame:
                 size = np.diff(first)
                 ranks = _ranks(grams, 0, frequent.value)
                 places = [np.zeros(0, np.int64)]
-                for a, b, k in zip(first[once].tolist(), first[once + 1].tolist(), prefix_length(size[once]).tolist()):
+                lengths = prefix_length(size[once])
+                for a, b, k in zip(first[once].tolist(), first[once + 1].tolist(), lengths.tolist()):
                     if k:
-                        places.append(np.argpartition(ranks[a:b], k - 1)[:k] + a)
+                        found = np.argpartition(ranks[a:b], k - 1)[:k] + a
+                        places.append(found[np.argsort(ranks[found])])
                 grams = grams[np.concatenate(places)].view(np.int64)
-                text = np.repeat(once, prefix_length(size[once]))
+                text = np.repeat(once, lengths)
+                left = size[text] - np.arange(len(text)) + np.repeat(np.cumsum(lengths) - lengths, lengths)
                 if shared is not None:
                     known = _has(shared.value, grams)
-                    grams, text = grams[known], text[known]
+                    grams, text, left = grams[known], text[known], left[known]
                 of = np.empty(len(size), np.int64)
                 of[once] = classes
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(of[text]), pa.array(size[text])], names=["gram", "class", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(of[text]), pa.array(size[text]), pa.array(left)], names=["gram", "class", "n", "left"])
 
-    return docs.mapInArrow(run, "gram long, class long, n long")
+    return docs.mapInArrow(run, "gram long, class long, n long, left long")
 
 
 def _sets(docs: DataFrame, wanted) -> DataFrame:
@@ -209,8 +216,9 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(tested.where("linked").select("a", "b"), "links")
 
 
-def _sizes_fit(n: F.Column, m: F.Column) -> F.Column:
-    return 100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)
+def _enough(common: F.Column, total: F.Column) -> F.Column:
+    """Whether sets with ``total`` n-grams together link if they have ``common`` ones in common."""
+    return (100 + SIMILARITY) * common >= SIMILARITY * total
 
 
 def _pair(one: str, other: str) -> list[F.Column]:
@@ -220,31 +228,33 @@ def _pair(one: str, other: str) -> list[F.Column]:
 def _likely_pairs(rows: DataFrame) -> DataFrame:
     """Pairs of each class with at most ``PARTNERS`` others, those it meets most often.
 
-    On offer are the first and the last class of each n-gram's list, so that the
-    members of a large group choose the same few.
+    On offer are two classes of each n-gram's list, so that the members of a large
+    group choose the same few: the first, and the one with the fewest rarer
+    n-grams, which has the fewest changes among copies of one text.
     """
-    one = F.struct("class", "n")
-    ends = rows.groupBy("gram").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.class < high.class")
-    near = rows.join(ends, "gram").select("class", "n", F.explode(F.array("low", "high")).alias("end"))
-    near = near.where((F.col("class") != F.col("end.class")) & _sizes_fit(F.col("n"), F.col("end.n")))
-    met = near.groupBy("class", F.col("end.class").alias("other")).count()
+    one = F.struct("class", "n", "left")
+    ends = rows.groupBy("gram").agg(F.min(one).alias("low"), F.max_by(one, F.struct(F.col("left") - F.col("n"), "class")).alias("high"))
+    near = rows.join(ends, "gram").select("class", "n", "left", F.explode(F.array("low", "high")).alias("end"))
+    possible = _enough(F.least("left", "end.left"), F.col("n") + F.col("end.n"))
+    met = near.where(F.col("class") != F.col("end.class")).groupBy("class", F.col("end.class").alias("other"))
+    met = met.agg(F.count("*").alias("count"), F.bool_or(possible).alias("possible")).where("possible")
     # A class has at most two partners for each n-gram of its prefix.
     ranked = met.groupBy("class").agg(F.sort_array(F.collect_list(F.struct("count", "other")), asc=False).alias("best"))
     return ranked.select("class", F.explode(F.slice("best", 1, PARTNERS)["other"]).alias("other")).select(*_pair("class", "other")).distinct()
 
 
 def _possible_pairs(rows: DataFrame) -> DataFrame:
-    """All pairs of classes of different components that share enough prefix n-grams to be linked.
+    """All pairs of classes of different components that may be linked, judging by their prefixes.
 
-    Of two sets, let A be the one whose prefix ends first. What A's prefix shares
-    with the other set is in both prefixes, so the intersection is at most that
-    plus the rest of A.
+    Both sets hold their shared n-grams in the same order. So the intersection
+    is at most what is left of either set from the first shared one on, and at
+    most those met so far plus what is left after the last of them.
     """
-    other = rows.select("gram", F.col("class").alias("other"), F.col("n").alias("m"), F.col("component").alias("their"))
-    met = rows.join(other, "gram").where((F.col("component") < F.col("their")) & _sizes_fit(F.col("n"), F.col("m")))
-    shared = met.groupBy(*_pair("class", "other"), (F.col("n") + F.col("m")).alias("total"), F.greatest("n", "m").alias("larger")).count()
-    rest = F.ceil(F.col("larger") * SIMILARITY / 100) - 1
-    return shared.where((F.col("count") + rest) * (100 + SIMILARITY) >= SIMILARITY * F.col("total")).select(*PAIR)
+    other = rows.select("gram", F.col("class").alias("other"), F.col("n").alias("m"), F.col("left").alias("rest"), F.col("component").alias("their"))
+    total, left = F.col("n") + F.col("m"), F.least("left", "rest")
+    met = rows.join(other, "gram").where((F.col("component") < F.col("their")) & _enough(left, total))
+    shared = met.groupBy(*_pair("class", "other"), total.alias("total")).agg((F.count("*") - 1 + F.min(left)).alias("most"))
+    return shared.where(_enough(F.col("most"), F.col("total"))).select(*PAIR)
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
