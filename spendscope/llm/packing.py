@@ -14,6 +14,7 @@ at least one piece. Rows that repeat are packed once each.
 from __future__ import annotations
 
 import functools
+import re
 from array import array
 from collections import defaultdict
 
@@ -31,6 +32,7 @@ CAPACITY = 4096
 END_TOKEN = 1
 REMEMBERED_WORDS = 600_000
 FIT_STEPS = 300
+_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 class _WordIds(dict):
@@ -50,6 +52,11 @@ class _WordIds(dict):
         return found
 
 
+def _split(text: str) -> list[str]:
+    """Cut at what the tokenizer takes for white space: as ``str.split`` does, but U+001C to U+001F belong to words."""
+    return _SPACE.split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+
+
 @functools.lru_cache(maxsize=2)
 def _words(tokenizer: bytes) -> _WordIds:
     return _WordIds(Tokenizer.from_buffer(tokenizer))
@@ -63,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text_col: str = "text", c
 
     def run(texts: pa.Array) -> list[pa.Array]:
         look_up = _words(sent.value).__getitem__
-        return [pa.array([b"".join([*map(look_up, (t or "").split()), end]) for t in texts.to_pylist()], pa.binary())]
+        return [pa.array([b"".join([*map(look_up, _split(t or "")), end]) for t in texts.to_pylist()], pa.binary())]
 
     others = [c for c in docs.columns if c not in (text_col, "piece", "start", "length", "ids")]
     whole = with_arrow_columns(docs, [text_col], [T.StructField("ids", T.BinaryType())], run, others)
