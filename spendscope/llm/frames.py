@@ -29,6 +29,7 @@ def with_arrow_columns(
     fields: Sequence[T.StructField],
     fn: Callable[..., list[pa.Array]],
     keep: Sequence[str] | None = None,
+    rows_at_once: int = ROWS_AT_ONCE,
 ) -> DataFrame:
     """Add columns that ``fn`` computes from the Arrow arrays of the ``inputs`` columns.
 
@@ -46,8 +47,8 @@ def with_arrow_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for low in range(0, whole.num_rows, ROWS_AT_ONCE):
-                columns = whole.slice(low, ROWS_AT_ONCE).columns
+            for low in range(0, whole.num_rows, rows_at_once):
+                columns = whole.slice(low, rows_at_once).columns
                 yield pa.RecordBatch.from_arrays([*columns[:n], *fn(*columns[n:])], names=names)
 
     ship_package(df.sparkSession)

@@ -6,9 +6,9 @@ levels 1 to q, and a reader probes level after level until a bit is missing.
 From these counts a smoothed probability follows: the pair's own frequency,
 weighed against the frequency of its second word.
 
-The filter is sent to every worker. It grows with the number of n-grams up to
-``MOST_BITS``; beyond that no n-gram is left out, only wrong hits get more
-frequent. Exact word counts, which the plain unigram score needs, are sent for
+The filter grows with the number of n-grams. Beyond ``MOST_BITS`` it is split by
+n-gram hash into parts that are built and sent one by one. Workers probe them in
+turn and hold one at a time, so every n-gram keeps its bits. Exact word counts, which the plain unigram score needs, are sent for
 the most frequent words only and joined for all others.
 
 A null text counts as empty. Each text ends with an end token.
@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,16 +37,19 @@ BASE = 2.0
 LEVELS = 40
 PROBES = 3
 BITS_PER_NGRAM = 8
-LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
+#: The size of a part of the filter is a multiple of the first, and about the second at most.
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 28
+#: With several parts, up to so many times the usual rows are scored at once, as each time all parts are loaded.
+MOST_ROWS = 4 * ROWS_AT_ONCE
 SENT_WORDS = 1 << 19
 #: How many sightings the second word's own frequency counts for.
 PRIOR = 20.0
 
 
 class Model(NamedTuple):
-    """The filter as 32-bit words, exact counts of frequent words, and the numbers of tokens and distinct tokens."""
+    """The parts of the filter as sent bytes, exact counts of frequent words, and the numbers of tokens and distinct tokens."""
 
-    bits: np.ndarray
+    parts: list[Broadcast]
     words: np.ndarray
     counts: np.ndarray
     tokens: int
@@ -91,7 +95,7 @@ def _positions(grams: np.ndarray, level: int, bits: int) -> list[np.ndarray]:
 
 def build_filter(counts: DataFrame, ngrams: int) -> np.ndarray:
     """The bits of all counted n-grams, set by the workers in separate ranges and put together here."""
-    size = min(MOST_BITS, -(-max(BITS_PER_NGRAM * ngrams, 1) // LEAST_BITS) * LEAST_BITS)
+    size = -(-max(BITS_PER_NGRAM * ngrams, 1) // LEAST_BITS) * LEAST_BITS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(size // 8, np.uint8)
@@ -115,6 +119,16 @@ def build_filter(counts: DataFrame, ngrams: int) -> np.ndarray:
     return found
 
 
+def send_filter(counts: DataFrame, ngrams: int) -> list[Broadcast]:
+    """The filter in as many parts as its size asks for; part k has the n-grams whose hash leaves k."""
+    send, parts = counts.sparkSession.sparkContext.broadcast, max(1, -(-BITS_PER_NGRAM * ngrams // MOST_BITS))
+    if parts == 1:
+        return [send(build_filter(counts, ngrams))]
+    part = F.pmod("gram", F.lit(parts))
+    sizes = {r.part: r.n for r in counts.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
+    return [send(build_filter(counts.where(part == k), sizes.get(k, 0))) for k in range(parts)]
+
+
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     """The model of a column of training texts, and the exact counts of all their words (``gram``, ``n``)."""
     counts = stored(count_ngrams(texts), "ngram-counts")
@@ -131,7 +145,7 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     grams = np.asarray(often["gram"].combine_chunks()).view(np.uint64) if often.num_rows else np.zeros(0, np.uint64)
     n = np.asarray(often["n"].combine_chunks()) if often.num_rows else np.zeros(0, np.int64)
     order = np.argsort(grams)
-    model = Model(build_filter(counts, total["all"]), grams[order], n[order], total.tokens or 0, total.words)
+    model = Model(send_filter(counts, total["all"]), grams[order], n[order], total.tokens or 0, total.words)
     return model, words.where(F.col("n") < least)
 
 
@@ -149,9 +163,21 @@ def _estimated(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return np.where(level > 0, BASE ** (level - 1) * (BASE + 1) / 2 - (BASE - 1) / 2, 0.0)
 
 
+def _counts_of(parts: list[Broadcast], grams: np.ndarray) -> np.ndarray:
+    """Estimated counts from the part that each n-gram belongs to."""
+    if len(parts) == 1:
+        return _estimated(parts[0].value, grams)
+    out, part = np.zeros(len(grams)), grams.view(np.int64) % len(parts)
+    for k, sent in enumerate(parts):
+        at = np.flatnonzero(part == k)
+        out[at] = _estimated(sent.value, grams[at])
+        del sent._value  # a worker would keep each part that it has read
+    return out
+
+
 def score(docs: DataFrame, model: Model, rare: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` (unigrams with exact counts) and ``score``, both log10 probabilities."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    parts, sent = model.parts, docs.sparkSession.sparkContext.broadcast(model._replace(parts=[]))
 
     def run(column: pa.Array) -> list[pa.Array]:
         m = sent.value
@@ -161,10 +187,10 @@ def score(docs: DataFrame, model: Model, rare: DataFrame, text_col: str = "text"
         known = m.words[slot] == tokens if len(m.words) else np.zeros(len(tokens), bool)
         base = np.where(known, np.log10(m.counts[slot] + 1.0), 0.0) if len(m.words) else np.zeros(len(tokens))
         kinds, place = np.unique(tokens, return_inverse=True)
-        single = _estimated(m.bits, kinds)[place]
+        found = _counts_of(parts, np.concatenate([kinds, _pairs(tokens, first)]))
+        single, pairs = found[: len(kinds)][place], found[len(kinds) :]
         before = np.concatenate([single[-1:], single[:-1]])  # the last token is an end, as is what precedes the first
         own = (single + 1) / (m.tokens + m.distinct + 1)
-        pairs = _estimated(m.bits, _pairs(tokens, first))
         chance = np.log10((np.minimum(pairs, before) + PRIOR * own) / (before + PRIOR))
 
         def add(values: np.ndarray) -> np.ndarray:
@@ -177,7 +203,7 @@ def score(docs: DataFrame, model: Model, rare: DataFrame, text_col: str = "text"
 
     kinds = {"n_tokens": T.LongType(), "n_known": T.LongType(), "base_score": T.DoubleType(), "score": T.DoubleType(), "__rare": T.ArrayType(T.LongType())}
     fields = [T.StructField(k, v) for k, v in kinds.items()]
-    scored = stored(with_arrow_columns(docs, [text_col], fields, run, keep).withColumn("__row", F.monotonically_increasing_id()), "text-scores")
+    scored = stored(with_arrow_columns(docs, [text_col], fields, run, keep, min(len(parts) * ROWS_AT_ONCE, MOST_ROWS)).withColumn("__row", F.monotonically_increasing_id()), "text-scores")
     found = scored.select("__row", F.explode("__rare").alias("gram")).join(rare, "gram")
     found = found.groupBy("__row").agg(F.count("*").alias("__n"), F.sum(F.log10(F.col("n") + 1.0)).alias("__log"))
     each = float(np.log10(model.tokens + model.distinct + 1))
