@@ -29,6 +29,8 @@ from spendscope.llm.frames import name_of, with_arrow_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that no Unicode version counts as white space, as ranges that Java and Python read alike.
 _VISIBLE = r"[!-~\u00A1-\u167F\u1681-\u1FFF\u2010-\u2027\u2030-\u205E\u2060-\u2FFF\u3001-\uD7FF]"
+#: All of an overlap up to its first stitch place. Its length counts code points; a match position would count UTF-16 units.
+_TO_STITCH = f"(?s)^(.*?{_VISIBLE}) {_VISIBLE}"
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
 REMEMBERED_UNITS = 100_000
@@ -107,7 +109,7 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", chunk_chars:
     chunks = F.transform(
         F.sequence(F.lit(1), F.floor((F.length("__text") - 1) / chunk_chars).cast("int")),
         lambda i: i * chunk_chars
-        + F.regexp_instr(F.substring("__text", i * chunk_chars + 1, F.lit(OVERLAP_CHARS)), F.lit(f"{_VISIBLE} {_VISIBLE}")),
+        + F.length(F.regexp_extract(F.substring("__text", i * chunk_chars + 1, F.lit(OVERLAP_CHARS)), _TO_STITCH, 1)),
     )
     # A stitch lies after the visible character; where the overlap has none, the chunks stay joined.
     stitches = F.filter(chunks, lambda at: at % chunk_chars != 0)

@@ -39,6 +39,13 @@ def test_ids_equal_the_library_at_any_chunk_size(spark, rank_file, library):
         assert sorted((r.doc_id, bytes(r.ids), bytes(r.decoded)) for r in out.collect()) == expected
 
 
+def test_emoji_before_a_stitch(spark, rank_file, library):
+    texts = [("🙂" * n + " some words, and more. ").ljust(2000, "z") * 4 for n in range(1, 9)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {bytes(r.ids) for r in bpe.encode(docs, rank_file, chunk_chars=2000).collect()}
+    assert got == {np.array(library.encode_ordinary(t), "<u4").tobytes() for t in texts}
+
+
 def test_very_long_white_space(rank_file, library):
     with open(rank_file, "rb") as file:
         codec = bpe.Codec(file.read())
