@@ -53,12 +53,20 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MERGED_DIAGONALS = 3
 #: Share of a notice's word pairs that a span must hold.
 LEAST_COVERAGE = 0.5
+#: Integers of 64 bits that hold which pairs of a template a span has; templates have at most 64 pairs for each.
+PAIR_SETS = 2
 
 
 def _pair(words: Column, at: Column) -> Column:
     return F.xxhash64(F.get(words, at), F.get(words, at + 1))
 
 
+def _bits(nth: str) -> list[Column]:
+    """A pair's number as one bit of ``PAIR_SETS`` integers; a pair that repeats in a text sets the same bit."""
+    one = F.lit(1).cast("long")
+    return [F.when(F.floor(F.col(nth) / 64) == i, F.call_function("shiftleft", one, F.col(nth) % 64)).otherwise(F.when(F.col(nth).isNotNull(), F.lit(0).cast("long"))) for i in range(PAIR_SETS)]
+
+
 def template_pairs(spark: SparkSession) -> DataFrame:
     """Every telling word pair of the templates: its hash, template, label, place, and the template's number of pairs."""
     rows = []
@@ -66,9 +74,9 @@ def template_pairs(spark: SparkSession) -> DataFrame:
         for label, text in texts:
             words = [w for w in re.split(SEPARATORS, text.lower()) if w]
             pairs = [(i, a, b) for i, (a, b) in enumerate(zip(words, words[1:])) if not {a, b} <= set(FUNCTION_WORDS)]
-            rows += [(f"{label}:{'phrase' if exact else 'notice'}", label, exact, i, len(pairs), a, b) for i, a, b in pairs]
-    table = spark.createDataFrame(rows, "template string, label string, exact boolean, place int, pairs int, a string, b string")
-    return table.select(F.xxhash64("a", "b").alias("pair"), "template", "label", "exact", "place", "pairs")
+            rows += [(f"{label}:{'phrase' if exact else 'notice'}", label, exact, i, n, len(pairs), a, b) for n, (i, a, b) in enumerate(pairs)]
+    table = spark.createDataFrame(rows, "template string, label string, exact boolean, place int, nth_pair int, pairs int, a string, b string")
+    return table.select(F.xxhash64("a", "b").alias("pair"), "template", "label", "exact", "place", "nth_pair", "pairs")
 
 
 def find_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -94,6 +102,7 @@ def find_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.first("others", ignorenulls=True).alias("others"),
         *[F.first(c).alias(c) for c in ("n_words", "label", "exact", "pairs")],
         F.count("place").alias("votes"),
+        *[F.bit_or(bit).alias(f"held{i}") for i, bit in enumerate(_bits("nth_pair"))],
     )
     # A phrase keeps to its diagonal; a notice's diagonals are joined while the next one is near.
     order = Window.partitionBy("row", "template").orderBy("diagonal")
@@ -106,7 +115,7 @@ def find_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.first("others", ignorenulls=True).alias("others"),
             *[F.first(c).alias(c) for c in ("n_words", "label", "exact")],
             F.max_by("diagonal", "votes").alias("start"),
-            F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("coverage"),
+            (sum(F.bit_count(F.bit_or(f"held{i}")) for i in range(PAIR_SETS)) / F.first("pairs")).alias("coverage"),
         )
     )
     holds = F.col("label").isNotNull() & (F.col("coverage") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_COVERAGE))
