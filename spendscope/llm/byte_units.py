@@ -1,0 +1,132 @@
+"""Token ids of whole texts by a byte-level BPE tokenizer file, many texts at a time.
+
+Texts are cut into units at places where the tokenizer's own splitting has a
+boundary whatever surrounds them: between ASCII letters, digits and other
+visible characters, and around white space next to one of them. A batch holds
+few distinct units, so each is encoded once and its ids are copied to all
+places where it stands.
+"""
+
+from __future__ import annotations
+
+import functools
+import os
+
+import numpy as np
+from tokenizers import Tokenizer
+
+from spendscope.llm.textscan import SPACES, Texts, byte_set, run_hashes
+
+REMEMBERED_UNITS = 2_000_000
+#: Kinds of bytes: white space, letters, digits and other visible characters of ASCII; 0 for all others.
+_SPACE, _LETTER, _DIGIT, _OTHER = 1, 2, 3, 4
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[0x21:0x7F] = _OTHER
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
+_KINDS[0x30:0x3A] = _DIGIT
+_KINDS[list(SPACES)] = _SPACE
+#: Bytes that are white space or may begin a white-space character.
+_UNSURE = byte_set(SPACES + b"\xc2\xe1\xe2\xe3")
+
+
+def unit_starts(texts: Texts) -> np.ndarray:
+    """Where units begin.
+
+    A run of white space is one token but for its last character, which joins
+    what follows if it is a blank. So there are boundaries before a run, before
+    its last character, and after that unless it is a blank. An apostrophe may
+    belong to the letters after it.
+    """
+    data, offsets = texts.data, texts.offsets
+    if not len(data):
+        return np.zeros(0, np.int64)
+    kind = _KINDS[data]
+    space, visible = kind == _SPACE, kind > _SPACE
+    start = np.append(space[:-1] & visible[1:], False)
+    start[offsets[1:][offsets[1:] > 0] - 1] = False
+    after = (visible[:-1] & (data[:-1] != 0x27)) | (space[:-1] & (data[:-1] != 0x20))
+    start[1:] |= (visible[1:] & after & (kind[1:] != kind[:-1])) | (space[1:] & visible[:-1]) | (kind[1:] == _OTHER) & (kind[:-1] > _SPACE) & (kind[:-1] < _OTHER)
+    start[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    return np.flatnonzero(start)
+
+
+def runs_at(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several runs, one run after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
+@functools.lru_cache(maxsize=2)
+def _tokenizer(file: bytes) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
+    tokenizer = Tokenizer.from_buffer(file)
+    tokenizer.encode_special_tokens = True  # in a text, their names are plain text
+    return tokenizer
+
+
+class UnitIds:
+    """Encodes batches of texts; what it remembers ends with the task that made it."""
+
+    def __init__(self, file: bytes) -> None:
+        self.tokenizer = _tokenizer(file)
+        self.line_end = self._encoded(["\n"])[0][0]
+        self._forget()
+
+    def _forget(self) -> None:
+        # Hashes of known units in order; the ids of each are ``pool[place:place + size]``.
+        self.known, self.place, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool = np.zeros(0, np.uint32)
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids_of(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of units one after the other, and how many each has.
+
+        Units without inner white space are encoded together as lines: a line
+        end is a token of its own beside them.
+        """
+        at = runs_at(starts, sizes)
+        first = np.cumsum(sizes) - sizes
+        inner = _UNSURE[data[at]]
+        inner[first] &= data[starts] != 0x20
+        plain = (np.add.reduceat(inner, first, dtype=np.int64) == 0) & ((sizes > 1) | (data[starts] != 0x20))
+        count, parts = np.zeros(len(starts), np.int64), []
+        lines = np.full(int((sizes[plain] + 1).sum()), 0x0A, np.uint8)
+        lines[runs_at(np.cumsum(sizes[plain] + 1) - sizes[plain] - 1, sizes[plain])] = data[runs_at(starts[plain], sizes[plain])]
+        found = np.array(self._encoded([lines.tobytes().decode()])[0], np.uint32)
+        ends = np.flatnonzero(found == self.line_end)
+        count[plain] = np.diff(ends, prepend=-1) - 1
+        parts.append(np.delete(found, ends))
+        others = [data[a : a + n].tobytes().decode("utf-8", "replace") for a, n in zip(starts[~plain], sizes[~plain])]
+        rest = self._encoded(others)
+        count[~plain] = [len(ids) for ids in rest]
+        parts += [np.array(ids, np.uint32) for ids in rest]
+        # Plain units stand first in the pool, so their places follow from the order of both groups.
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        place = np.empty(len(starts), np.int64)
+        place[order] = np.cumsum(count[order]) - count[order]
+        return np.concatenate(parts)[runs_at(place, count)], count
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each text has."""
+        data, starts = texts.data, unit_starts(texts)
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        kinds, first, which = np.unique(run_hashes(data, starts), return_index=True, return_inverse=True)
+        if len(self.known) > REMEMBERED_UNITS:
+            self._forget()
+        slot = np.searchsorted(self.known, kinds)
+        new = np.append(self.known, np.uint64(0))[slot] != kinds
+        if new.any():
+            sizes = np.diff(starts, append=len(data))
+            ids, count = self._ids_of(data, starts[first[new]], sizes[first[new]])
+            self.place = np.insert(self.place, slot[new], len(self.pool) + np.cumsum(count) - count)
+            self.size = np.insert(self.size, slot[new], count)
+            self.known = np.insert(self.known, slot[new], kinds[new])
+            self.pool = np.concatenate([self.pool, ids])
+            slot = np.searchsorted(self.known, kinds)
+        n = self.size[slot][which]
+        before = np.concatenate([[0], np.cumsum(n)])
+        out = self.pool[runs_at(self.place[slot][which], n)]
+        return out, np.diff(before[np.searchsorted(starts, texts.offsets)])

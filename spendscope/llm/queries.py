@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, jaccard_join, language_model, packing, perplexity, quality_model, toxicity, vector_groups, warc
+from spendscope.llm import (
+    bpe,
+    infill,
+    jaccard_join,
+    language_model,
+    merkle,
+    packing,
+    perplexity,
+    quality_model,
+    token_files,
+    toxicity,
+    vector_groups,
+    warc,
+)
 from spendscope.llm import license_scan as license_scans
 from spendscope.llm.frames import held_out, new_folder, stored
 from spendscope.sources.tables import read_table
@@ -119,3 +132,40 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that each embedding belongs to, and whether it represents the group."""
     return vector_groups.similar_groups(read_table(spark, base_dir, "embeddings"))
+
+
+def token_file_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of all documents to searchable files, and read them back."""
+    folder = new_folder(spark, "token-files")
+    token_files.write_files(read_table(spark, base_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
+    return token_files.read_documents(spark, folder).select(
+        F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prove every document against the root of all, and try copies of which a seventh has a wrong length."""
+    docs = read_table(spark, base_dir, "documents")
+    fields = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    wrong = fields | {"n_chars": F.col("n_chars") + 1}
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        merkle.row_digest(fields.values()).alias("leaf"),
+        F.when(held_out("doc_id", 7, 0), merkle.row_digest(wrong.values())).alias("wrong"),
+    )
+    leaves = leaves.withColumn("claim", F.coalesce("wrong", "leaf"))
+    siblings = F.translate("proof", merkle.LEFT + merkle.RIGHT + merkle.ALONE, "")
+    return merkle.prove(leaves, "lang", "doc_id", claim_col="claim").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def infill_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cut all documents for fill-in-middle training, and put them together again."""
+    cut = infill.transform(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return infill.restore(cut).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"),
+    )

@@ -121,6 +121,36 @@ def words_of(texts: Texts, word_bytes: np.ndarray = WORD_BYTES, fold_case: bool
     return Words(np.concatenate(hashes), np.searchsorted(start, texts.offsets))
 
 
+def row_ranges(texts: Texts, most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut the rows of a batch into ranges of at most ``most_bytes``; a longer text is a range of its own."""
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(texts.offsets, texts.offsets[low] + most_bytes, "right")) - 1)
+        yield low, min(high, len(texts))
+        low = high
+
+
+def rows_of(texts: Texts, low: int, high: int) -> Texts:
+    offsets = texts.offsets[low : high + 1]
+    return Texts(texts.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash the bytes from each start up to the next one; the last run ends with the data."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    values, hashes, low = _byte_values(False), [], 0
+    bounds = np.append(starts, len(data))
+    while low < len(starts):
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + BLOCK_BYTES, "right")) - 1)
+        a, b = bounds[low], bounds[high]
+        up, down = _powers(1 << max(21, int(b - a - 1).bit_length()))
+        at = bounds[low:high] - a
+        hashes.append(mix(np.add.reduceat(values[data[a:b]] * up[: b - a], at) * down[at]))
+        low = high
+    return np.concatenate(hashes)
+
+
 def windows_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words inside one text, and the index of each run's first word."""
     h, n = words.hashes, len(words.hashes) - size + 1
