@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from spendscope.llm.textscan import SPACES, Texts, byte_set, run_hashes
 
-REMEMBERED_UNITS = 2_000_000
+REMEMBERED_UNITS = 1_500_000
 #: Kinds of bytes: white space, letters, digits and other visible characters of ASCII; 0 for all others.
 _SPACE, _LETTER, _DIGIT, _OTHER = 1, 2, 3, 4
 _KINDS = np.zeros(256, np.uint8)
@@ -56,19 +56,13 @@ def runs_at(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(file: bytes) -> Tokenizer:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
-    tokenizer = Tokenizer.from_buffer(file)
-    tokenizer.encode_special_tokens = True  # in a text, their names are plain text
-    return tokenizer
-
-
 class UnitIds:
-    """Encodes batches of texts; what it remembers ends with the task that made it."""
+    """Encodes batches of texts and remembers the units it has met, at about 45 bytes each."""
 
     def __init__(self, file: bytes) -> None:
-        self.tokenizer = _tokenizer(file)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
+        self.tokenizer = Tokenizer.from_buffer(file)
+        self.tokenizer.encode_special_tokens = True  # in a text, their names are plain text
         self.line_end = self._encoded(["\n"])[0][0]
         self._forget()
 
@@ -130,3 +124,9 @@ class UnitIds:
         before = np.concatenate([[0], np.cumsum(n)])
         out = self.pool[runs_at(self.place[slot][which], n)]
         return out, np.diff(before[np.searchsorted(starts, texts.offsets)])
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(file: bytes) -> UnitIds:
+    """The encoder of a tokenizer file, which a worker keeps for its later tasks."""
+    return UnitIds(file)
