@@ -38,10 +38,10 @@ def with_arrow_columns(
     """
     new = {f.name for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
-    source = df.select(
-        *[F.col(name_of(c)) for c in kept],
-        *[F.col(name_of(c)).alias(f"__input{i}") for i, c in enumerate(inputs)],
-    )
+    # A carried input is sent once only.
+    more = [c for c in dict.fromkeys(inputs) if c not in kept]
+    place = [(kept + more).index(c) for c in inputs]
+    source = df.select(*[F.col(name_of(c)) for c in kept], *[F.col(name_of(c)).alias(f"__input{i}") for i, c in enumerate(more)])
     schema = T.StructType([*source.schema.fields[: len(kept)], *fields])
     names, n = schema.names, len(kept)
 
@@ -49,7 +49,7 @@ def with_arrow_columns(
         for whole in batches:
             for low in range(0, whole.num_rows, rows_at_once):
                 columns = whole.slice(low, rows_at_once).columns
-                yield pa.RecordBatch.from_arrays([*columns[:n], *fn(*columns[n:])], names=names)
+                yield pa.RecordBatch.from_arrays([*columns[:n], *fn(*[columns[i] for i in place])], names=names)
 
     ship_package(df.sparkSession)
     return source.mapInArrow(run, schema)

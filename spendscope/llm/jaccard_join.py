@@ -43,6 +43,8 @@ SIMILARITY = 75
 #: Frequent n-grams that the first order puts last; any choice gives the same links.
 FREQUENT = 1_000_000
 FREQUENT_IN_TASK = 3
+#: How many n-grams a task keeps count of.
+COUNTED_IN_TASK = 1 << 19
 #: How many likely partners each class is compared with before all pairs still apart are counted; any choice gives the same groups.
 PARTNERS = 8
 PAIR = ["a", "b"]
@@ -115,22 +117,33 @@ def _bit_map(df: DataFrame, column: str) -> np.ndarray:
     return out.view(np.uint8)
 
 
+def _frequent(counts: tuple[np.ndarray, np.ndarray], more: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Add counts to a summary of at most ``COUNTED_IN_TASK`` n-grams.
+
+    What is over the limit takes the same amount from every count, so an n-gram
+    is lost only if its share of all those seen is below one in the limit.
+    """
+    grams, n = counted(*map(np.concatenate, zip(counts, more)))
+    if len(n) > COUNTED_IN_TASK:
+        n = n - np.partition(n, len(n) - COUNTED_IN_TASK - 1)[len(n) - COUNTED_IN_TASK - 1]
+        grams, n = grams[n > 0], n[n > 0]
+    return grams, n
+
+
 def _scan(docs: DataFrame) -> DataFrame:
     """One row for each document (id, class, set size), and rows of n-grams that are frequent within a task (null id)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, often = ["id", "class", "n", "gram"], [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        names, often = ["id", "class", "n", "gram"], (np.zeros(0, np.uint64), np.zeros(0, np.int64))
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(low, ROWS_AT_ONCE)
                 grams, first = ngram_sets(part.column(1))
-                often.append(counted(grams))
+                often = _frequent(often, counted(grams))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(_classes(grams, first)), pa.array(np.diff(first)), pa.nulls(part.num_rows, pa.bool_())], names=names
                 )
-            merged = counted(*map(np.concatenate, zip(*often)))
-            often = [merged]
-        grams, n = often[0]
+        grams, n = often
         kept = n >= FREQUENT_IN_TASK
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(kept.sum(), pa.int64()), pa.array(grams[kept].view(np.int64)), pa.array(n[kept]), pa.array(np.ones(kept.sum(), bool))], names=names

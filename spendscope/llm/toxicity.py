@@ -14,6 +14,7 @@ and null texts get the score of a text without telling words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscope.llm.frames import name_of, with_arrow_columns
+from spendscope.llm.frames import ROWS_AT_ONCE, name_of, with_arrow_columns
 from spendscope.llm.textscan import LETTER_BYTES, texts_of, words_of
+from spendscope.sources.shipping import ship_package
 
 #: Groups whose names may be swapped for one another, and a neutral word for each kind.
 IDENTITY_TERMS = {
@@ -139,26 +141,34 @@ def fit(sample: DataFrame) -> Model:
     return Model(features[used], w[:-1][used], float(w[-1]))
 
 
+def _scores(column: pa.Array, model: Model) -> np.ndarray:
+    known, weights, intercept = model
+    words = words_of(texts_of(column), LETTER_BYTES)
+    total = np.full(len(column), intercept)
+    if len(known):
+        slot = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+        at = np.flatnonzero(known[slot] == words.hashes)
+        text = np.searchsorted(words.first, at, "right") - 1
+        once = np.unique(text * len(known) + slot[at])
+        total += np.bincount(once // len(known), weights[once % len(known)], len(column))
+    return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+
+
 def score(docs: DataFrame, model: Model, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``score``, the probability that a text is toxic."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(column: pa.Array) -> list[pa.Array]:
-        known, weights, intercept = sent.value
-        words = words_of(texts_of(column), LETTER_BYTES)
-        total = np.full(len(column), intercept)
-        if len(known):
-            slot = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
-            at = np.flatnonzero(known[slot] == words.hashes)
-            text = np.searchsorted(words.first, at, "right") - 1
-            once = np.unique(text * len(known) + slot[at])
-            total += np.bincount(once // len(known), weights[once % len(known)], len(column))
-        return [pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))]
-
-    return with_arrow_columns(docs, [text_col], [T.StructField("score", T.DoubleType())], run, keep)
+    return with_arrow_columns(docs, [text_col], [T.StructField("score", T.DoubleType())], lambda texts: [pa.array(_scores(texts, sent.value))], keep)
 
 
 def filter_documents(docs: DataFrame, model: Model, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, unchanged."""
-    rows = docs.select(F.struct(*[F.col(name_of(c)) for c in docs.columns]).alias("row"), F.col(name_of(text_col)).alias("text"))
-    return score(rows, model, keep=["row"]).where(F.col("score") < threshold).select("row.*")
+    sent, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+    ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(low, ROWS_AT_ONCE)
+                yield part.filter(pa.array(_scores(part.column(at), sent.value) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
