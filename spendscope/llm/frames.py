@@ -15,7 +15,7 @@ from spendscope.sources.tables import storage_root
 
 
 #: Rows of an Arrow batch that are worked on at a time, so that a worker holds few results.
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 300
 
 
 def name_of(column: str) -> str:

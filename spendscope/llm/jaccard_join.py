@@ -3,8 +3,8 @@
 Two documents link when their sets of distinct n-grams have a Jaccard
 similarity of at least ``SIMILARITY``. Such sets must share an n-gram among the
 first of each (its prefix), under whatever order all n-grams are put in. The
-search uses several orders: the first finds the candidates, the others and the
-sizes discard most of them, and only the rest are verified.
+search uses several orders: the first finds the candidates, the prefixes under
+the others discard most of them, and only the rest fetch their whole sets.
 
 * Documents with equal sets form a class, and only classes are compared.
 * The first order goes from rare to frequent n-grams, so passages that many
@@ -17,14 +17,14 @@ sizes discard most of them, and only the rest are verified.
   for which too little of either set is left from there on need no comparison.
   So no link between groups is missed.
 
-N-grams are 64-bit hashes; two sets are compared by the upper halves. A text
+N-grams are 64-bit hashes. A text
 with fewer words is one n-gram as a whole; a null text, or one without words,
 has no n-grams and links with nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,17 +34,17 @@ from pyspark.sql import types as T
 
 from spendscope.llm.components import components
 from spendscope.llm.frames import ROWS_AT_ONCE, name_of, stored, with_arrow_columns
-from spendscope.llm.textscan import counted, mix, texts_of, windows_of, words_of
+from spendscope.llm.textscan import mix, texts_of, windows_of, words_of
 from spendscope.sources.shipping import ship_package
 
 WORDS = 5
 #: Hundredths of the union that the intersection must reach.
 SIMILARITY = 75
-#: Frequent n-grams that the first order puts last; any choice gives the same links.
+#: N-grams are counted in a table of fixed size, where some share a place. The fullest places hold the
+#: frequent n-grams, which the first order puts last; any choice gives the same links.
+COUNT_BITS = 23
 FREQUENT = 1_000_000
 FREQUENT_IN_TASK = 3
-#: How many n-grams a task keeps count of.
-COUNTED_IN_TASK = 1 << 19
 #: How many likely partners each class is compared with before all pairs still apart are counted; any choice gives the same groups.
 PARTNERS = 8
 PAIR = ["a", "b"]
@@ -88,11 +88,12 @@ def prefix_length(size: int | np.ndarray) -> int | np.ndarray:
 
 
 def _ranks(grams: np.ndarray, order: int, frequent: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
-    """Places of n-grams in a global order, with the ``frequent`` ones (hashes, and logarithms of their counts) last."""
+    """Ranks of n-grams in a global order, with those at ``frequent`` places (sorted, with logarithms of their counts) last."""
     rank = mix(grams ^ np.uint64(ORDERS[order])) >> np.uint64(6)
     if frequent is not None and len(frequent[0]):
-        slot = np.minimum(np.searchsorted(frequent[0], grams), len(frequent[0]) - 1)
-        rank |= np.where(frequent[0][slot] == grams, frequent[1][slot], np.uint64(0)) << np.uint64(58)
+        place = _place(grams)
+        slot = np.minimum(np.searchsorted(frequent[0], place), len(frequent[0]) - 1)
+        rank |= np.where(frequent[0][slot] == place, frequent[1][slot], np.uint64(0)) << np.uint64(58)
     return rank
 
 
@@ -117,36 +118,27 @@ def _bit_map(df: DataFrame, column: str) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def _frequent(counts: tuple[np.ndarray, np.ndarray], more: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Add counts to a summary of at most ``COUNTED_IN_TASK`` n-grams.
-
-    What is over the limit takes the same amount from every count, so an n-gram
-    is lost only if its share of all those seen is below one in the limit.
-    """
-    grams, n = counted(*map(np.concatenate, zip(counts, more)))
-    if len(n) > COUNTED_IN_TASK:
-        n = n - np.partition(n, len(n) - COUNTED_IN_TASK - 1)[len(n) - COUNTED_IN_TASK - 1]
-        grams, n = grams[n > 0], n[n > 0]
-    return grams, n
+def _place(grams: np.ndarray) -> np.ndarray:
+    """Where an n-gram is counted."""
+    return (grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """One row for each document (id, class, set size), and rows of n-grams that are frequent within a task (null id)."""
+    """One row for each document (id, class, set size), and rows of places with many n-grams within a task (null id)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, often = ["id", "class", "n", "gram"], (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        names, counts = ["id", "class", "n", "gram"], np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(low, ROWS_AT_ONCE)
                 grams, first = ngram_sets(part.column(1))
-                often = _frequent(often, counted(grams))
+                np.add.at(counts, _place(grams), np.uint32(1))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(_classes(grams, first)), pa.array(np.diff(first)), pa.nulls(part.num_rows, pa.bool_())], names=names
                 )
-        grams, n = often
-        kept = n >= FREQUENT_IN_TASK
+        often = np.flatnonzero(counts >= FREQUENT_IN_TASK + 2 * counts.mean())
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(kept.sum(), pa.int64()), pa.array(grams[kept].view(np.int64)), pa.array(n[kept]), pa.array(np.ones(kept.sum(), bool))], names=names
+            [pa.nulls(len(often), pa.int64()), pa.array(often), pa.array(counts[often].astype(np.int64)), pa.array(np.ones(len(often), bool))], names=names
         )
 
     return docs.mapInArrow(run, "id long, class long, n long, gram boolean")
@@ -184,8 +176,8 @@ def _prefixes(docs: DataFrame, frequent, shared=None) -> DataFrame:
     return docs.mapInArrow(run, "gram long, class long, n long, left long")
 
 
-def _sets(docs: DataFrame, wanted) -> DataFrame:
-    """The sets of the classes whose bit is set in ``wanted``, as the upper halves of their hashes."""
+def _of_classes(docs: DataFrame, wanted, column: str, pick: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """What ``pick`` takes from the sets of the classes whose bit is set in ``wanted``, and the sets' sizes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,40 +185,66 @@ def _sets(docs: DataFrame, wanted) -> DataFrame:
                 grams, first = ngram_sets(batch.column(1).slice(low, ROWS_AT_ONCE))
                 classes, once = np.unique(_classes(grams, first), return_index=True)
                 kept = _has(wanted.value, classes) & (first[once + 1] > first[once])
-                halves = (grams >> np.uint64(32)).astype(np.uint32)
-                found = [halves[first[i] : first[i + 1]].tobytes() for i in once[kept]]
-                yield pa.RecordBatch.from_arrays([pa.array(classes[kept]), pa.array(found, pa.binary())], names=["class", "grams"])
+                found = [pick(grams[first[i] : first[i + 1]]).tobytes() for i in once[kept]]
+                size = np.diff(first)[once[kept]]
+                yield pa.RecordBatch.from_arrays([pa.array(classes[kept]), pa.array(size), pa.array(found, pa.binary())], names=["class", "n", column])
 
-    return docs.mapInArrow(run, "class long, grams binary").dropDuplicates(["class"])
+    return docs.mapInArrow(run, f"class long, n long, {column} binary").dropDuplicates(["class"])
 
 
-def _linked(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sets share a prefix n-gram under every further order, and then whether they are similar enough."""
-    for order in range(1, len(ORDERS)):
-        first = []
-        for grams in (a, b):
-            n = prefix_length(len(grams))
-            first.append(np.partition(_ranks(grams.astype(np.uint64), order), n - 1)[:n])
-        if not len(np.intersect1d(*first)):
+def _beginnings(grams: np.ndarray) -> np.ndarray:
+    """The upper halves of a set's prefix n-grams under each further order."""
+    halves, k = (grams >> np.uint64(32)).astype(np.uint32), prefix_length(len(grams))
+    ranks = (_ranks(halves.astype(np.uint64), order) for order in range(1, len(ORDERS)))
+    return np.concatenate([halves[np.argpartition(r, k - 1)[:k]] for r in ranks])
+
+
+def _may_link(n: int, a: np.ndarray, m: int, b: np.ndarray) -> bool:
+    """Whether two sets of the given sizes may be similar enough, judging by their prefixes under the further orders.
+
+    They must share an n-gram under each order. And what one prefix holds, but
+    not the other although it reaches further, is missing from the other set;
+    too many such n-grams, taken over all orders, rule the pair out.
+    """
+    missing = [], []
+    for order, x, y in zip(range(1, len(ORDERS)), np.split(a, len(ORDERS) - 1), np.split(b, len(ORDERS) - 1)):
+        both = np.isin(x, y), np.isin(y, x)
+        if not both[0].any():
             return False
+        ranks = [_ranks(v.astype(np.uint64), order) for v in (x, y)]
+        end = min(ranks[0].max(), ranks[1].max())
+        for out, v, shared, rank in zip(missing, (x, y), both, ranks):
+            out.append(v[~shared & (rank < end)])
+    most = min(size - len(np.unique(np.concatenate(out))) for size, out in zip((n, m), missing))
+    return (100 + SIMILARITY) * most >= SIMILARITY * (n + m)
+
+
+def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets are similar enough."""
     # Sorted sets: a hash of ``a`` is in ``b`` if it stands where it would be put.
     both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
     return 100 * both >= SIMILARITY * (len(a) + len(b) - both)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of classes that link."""
+def _tested(docs: DataFrame, pairs: DataFrame, column: str, pick: Callable, kind: type, test: Callable[..., bool]) -> DataFrame:
+    """The pairs (``a``, ``b``) of classes that pass a test of their sizes and of what ``pick`` takes from their sets."""
     wanted = docs.sparkSession.sparkContext.broadcast(_bit_map(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class"))
-    sets = stored(_sets(docs, wanted), "ngram-sets")
-    of_a, of_b = (sets.select(F.col("class").alias(c), F.col("grams").alias(f"grams_{c}")) for c in ("a", "b"))
+    sets = stored(_of_classes(docs, wanted, column, pick), column)
+    of_a, of_b = (sets.select(F.col("class").alias(c), F.struct("n", F.col(column).alias("grams")).alias(f"of_{c}")) for c in PAIR)
 
     def run(a: pa.Array, b: pa.Array) -> list[pa.Array]:
-        both = zip(a.to_pylist(), b.to_pylist())
-        return [pa.array([_linked(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in both], pa.bool_())]
+        sides = [zip(x.field("n").to_pylist(), x.field("grams").to_pylist()) for x in (a, b)]
+        return [pa.array([test(n, np.frombuffer(x, kind), m, np.frombuffer(y, kind)) for (n, x), (m, y) in zip(*sides)], pa.bool_())]
 
-    fields = [T.StructField("linked", T.BooleanType())]
-    tested = with_arrow_columns(pairs.join(of_a, "a").join(of_b, "b"), ["grams_a", "grams_b"], fields, run, ["a", "b"])
-    return stored(tested.where("linked").select("a", "b"), "links")
+    fields = [T.StructField("passed", T.BooleanType())]
+    tested = with_arrow_columns(pairs.join(of_a, "a").join(of_b, "b"), ["of_a", "of_b"], fields, run, PAIR)
+    return stored(tested.where("passed").select(*PAIR), "pairs")
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of classes that link. Whole sets are fetched only for those that pass the further orders."""
+    near = _tested(docs, pairs, "beginnings", _beginnings, np.uint32, _may_link)
+    return _tested(docs, near, "sets", lambda grams: grams, np.uint64, lambda _, a, __, b: _linked(a, b))
 
 
 def _enough(common: F.Column, total: F.Column) -> F.Column:
@@ -278,8 +296,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     scanned = stored(_scan(docs), "ngram-classes")
     often = scanned.where("gram").groupBy("class").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "class").limit(FREQUENT).toArrow()
     hashes, n = (np.asarray(often[c].combine_chunks()) if often.num_rows else np.zeros(0, np.int64) for c in ("class", "n"))
-    order = np.argsort(hashes.view(np.uint64))
-    frequent = spark.sparkContext.broadcast((hashes[order].view(np.uint64), np.log2(n[order] + 1.0).astype(np.uint64)))
+    order = np.argsort(hashes)
+    frequent = spark.sparkContext.broadcast((hashes[order], np.log2(n[order] + 1.0).astype(np.uint64)))
 
     several = _prefixes(docs, frequent).groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     shared = spark.sparkContext.broadcast(_bit_map(several, "gram"))

@@ -13,9 +13,6 @@ at least one piece. Rows that repeat are packed once each.
 
 from __future__ import annotations
 
-import functools
-import re
-from array import array
 from collections import defaultdict
 
 import numpy as np
@@ -24,53 +21,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from spendscope.llm.frames import name_of, stored, with_arrow_columns
+from spendscope.llm.textscan import texts_of
+from spendscope.llm.units import WordUnits, encoder
 
 CAPACITY = 4096
 END_TOKEN = 1
-REMEMBERED_WORDS = 600_000
 FIT_STEPS = 300
-_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-
-
-class _WordIds(dict):
-    """Token ids of words met so far. The tokenizer drops white space and never joins words across it."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():  # one piece for the model, whatever the normaliser does
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower())]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = array("I", ids).tobytes()
-        if len(word) < 64 and len(self) < REMEMBERED_WORDS:
-            self[word] = found
-        return found
-
-
-def _split(text: str) -> list[str]:
-    """Cut at what the tokenizer takes for white space: as ``str.split`` does, but U+001C to U+001F belong to words."""
-    return _SPACE.split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-
-
-@functools.lru_cache(maxsize=2)
-def _words(tokenizer: bytes) -> _WordIds:
-    return _WordIds(Tokenizer.from_buffer(tokenizer))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: ``piece`` (from 0), ``start``, ``length`` and ``ids`` replace the text."""
     with open(tokenizer_file, "rb") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([END_TOKEN], "<u4").tobytes()
 
-    def run(texts: pa.Array) -> list[pa.Array]:
-        look_up = _words(sent.value).__getitem__
-        return [pa.array([b"".join([*map(look_up, _split(t or "")), end]) for t in texts.to_pylist()], pa.binary())]
+    def run(column: pa.Array) -> list[pa.Array]:
+        ids, n = encoder(sent.value, WordUnits).encode(texts_of(column))
+        ids, ends = np.insert(ids, np.cumsum(n), END_TOKEN), np.concatenate([[0], np.cumsum(n + 1)])
+        raw = ids.astype("<u4").tobytes()
+        return [pa.array([raw[4 * a : 4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())]
 
     others = [c for c in docs.columns if c not in (text_col, "piece", "start", "length", "ids")]
     whole = with_arrow_columns(docs, [text_col], [T.StructField("ids", T.BinaryType())], run, others)
@@ -146,9 +116,7 @@ def _best_fit(counts: np.ndarray, capacity: int) -> dict[tuple[int, ...], int]:
 def plan(counts: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places for all pieces. A run of ranks of one length starts at ``keys`` (length * 2^48 + rank) and gets
     consecutive sequences from ``sequences`` on, each at the offset in ``offsets``."""
-    fitted, greedy = _fitted(counts, capacity), _best_fit(counts, capacity)
-    # With few pieces of each length, hardly any pattern can be repeated, and best fit alone may need less.
-    chosen = fitted if sum(fitted.values()) <= sum(greedy.values()) else greedy
+    chosen = _fitted(counts, capacity)
     runs, rank, sequence = [], np.zeros(capacity + 1, np.int64), 0
     for pattern, n in chosen.items():
         offset = 0

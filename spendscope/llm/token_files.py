@@ -23,9 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendscope.llm.byte_units import encoder
 from spendscope.llm.frames import name_of
 from spendscope.llm.textscan import row_ranges, rows_of, texts_of
+from spendscope.llm.units import ByteUnits, encoder
 from spendscope.llm.wavelet import WaveletMatrix
 from spendscope.sources.shipping import ship_package
 
@@ -58,7 +58,7 @@ def write_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        units, shard, attempt = encoder(sent.value), TaskContext.get().partitionId(), uuid.uuid4().hex
+        units, shard, attempt = encoder(sent.value, ByteUnits), TaskContext.get().partitionId(), uuid.uuid4().hex
         ids, tokens, lengths, done = [], [], [], []
 
         def close() -> None:

@@ -1,10 +1,8 @@
-"""Token ids of whole texts by a byte-level BPE tokenizer file, many texts at a time.
+"""Token ids of whole texts by a tokenizer file, many texts at a time.
 
 Texts are cut into units at places where the tokenizer's own splitting has a
-boundary whatever surrounds them: between ASCII letters, digits and other
-visible characters, and around white space next to one of them. A batch holds
-few distinct units, so each is encoded once and its ids are copied to all
-places where it stands.
+boundary whatever surrounds them. A batch holds few distinct units, so each is
+encoded once and its ids are copied to all places where it stands.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from tokenizers import Tokenizer
 
 from spendscope.llm.textscan import SPACES, Texts, byte_set, run_hashes
 
-REMEMBERED_UNITS = 1_500_000
+REMEMBERED_UNITS = 1_000_000
 #: Kinds of bytes: white space, letters, digits and other visible characters of ASCII; 0 for all others.
 _SPACE, _LETTER, _DIGIT, _OTHER = 1, 2, 3, 4
 _KINDS = np.zeros(256, np.uint8)
@@ -27,27 +25,7 @@ _KINDS[0x30:0x3A] = _DIGIT
 _KINDS[list(SPACES)] = _SPACE
 #: Bytes that are white space or may begin a white-space character.
 _UNSURE = byte_set(SPACES + b"\xc2\xe1\xe2\xe3")
-
-
-def unit_starts(texts: Texts) -> np.ndarray:
-    """Where units begin.
-
-    A run of white space is one token but for its last character, which joins
-    what follows if it is a blank. So there are boundaries before a run, before
-    its last character, and after that unless it is a blank. An apostrophe may
-    belong to the letters after it.
-    """
-    data, offsets = texts.data, texts.offsets
-    if not len(data):
-        return np.zeros(0, np.int64)
-    kind = _KINDS[data]
-    space, visible = kind == _SPACE, kind > _SPACE
-    start = np.append(space[:-1] & visible[1:], False)
-    start[offsets[1:][offsets[1:] > 0] - 1] = False
-    after = (visible[:-1] & (data[:-1] != 0x27)) | (space[:-1] & (data[:-1] != 0x20))
-    start[1:] |= (visible[1:] & after & (kind[1:] != kind[:-1])) | (space[1:] & visible[:-1]) | (kind[1:] == _OTHER) & (kind[:-1] > _SPACE) & (kind[:-1] < _OTHER)
-    start[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
-    return np.flatnonzero(start)
+_MARKS = byte_set(b"|")
 
 
 def runs_at(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -59,13 +37,23 @@ def runs_at(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class UnitIds:
     """Encodes batches of texts and remembers the units it has met, at about 45 bytes each."""
 
+    #: Stands between units that are encoded together, where it is a token of its own.
+    separator: bytes
+
     def __init__(self, file: bytes) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
         self.tokenizer = Tokenizer.from_buffer(file)
-        self.tokenizer.encode_special_tokens = True  # in a text, their names are plain text
-        self.line_end = self._encoded(["\n"])[0][0]
+        self.between = self._encoded([self.separator.decode()])[0][0]
         self._forget()
 
+    def starts(self, texts: Texts) -> np.ndarray:
+        """Where units begin."""
+        raise NotImplementedError
+
+    def unsure(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The units that a separator may not keep apart."""
+        raise NotImplementedError
+
     def _forget(self) -> None:
         # Hashes of known units in order; the ids of each are ``pool[place:place + size]``.
         self.known, self.place, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -75,21 +63,16 @@ class UnitIds:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _ids_of(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of units one after the other, and how many each has.
-
-        Units without inner white space are encoded together as lines: a line
-        end is a token of its own beside them.
-        """
-        at = runs_at(starts, sizes)
-        first = np.cumsum(sizes) - sizes
-        inner = _UNSURE[data[at]]
-        inner[first] &= data[starts] != 0x20
-        plain = (np.add.reduceat(inner, first, dtype=np.int64) == 0) & ((sizes > 1) | (data[starts] != 0x20))
-        count, parts = np.zeros(len(starts), np.int64), []
-        lines = np.full(int((sizes[plain] + 1).sum()), 0x0A, np.uint8)
-        lines[runs_at(np.cumsum(sizes[plain] + 1) - sizes[plain] - 1, sizes[plain])] = data[runs_at(starts[plain], sizes[plain])]
+        """Ids of units one after the other, and how many each has. Most units are encoded in one go."""
+        plain = ~self.unsure(data, starts, sizes)
+        count, parts, gap = np.zeros(len(starts), np.int64), [], len(self.separator)
+        ends = np.cumsum(sizes[plain] + gap)
+        lines = np.resize(np.frombuffer(self.separator, np.uint8), int(ends[-1]) if len(ends) else 0)
+        lines[runs_at(ends - sizes[plain] - gap, sizes[plain])] = data[runs_at(starts[plain], sizes[plain])]
+        for k, byte in enumerate(self.separator):
+            lines[ends - gap + k] = byte
         found = np.array(self._encoded([lines.tobytes().decode()])[0], np.uint32)
-        ends = np.flatnonzero(found == self.line_end)
+        ends = np.flatnonzero(found == self.between)
         count[plain] = np.diff(ends, prepend=-1) - 1
         parts.append(np.delete(found, ends))
         others = [data[a : a + n].tobytes().decode("utf-8", "replace") for a, n in zip(starts[~plain], sizes[~plain])]
@@ -104,7 +87,7 @@ class UnitIds:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and how many each text has."""
-        data, starts = texts.data, unit_starts(texts)
+        data, starts = texts.data, self.starts(texts)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         kinds, first, which = np.unique(run_hashes(data, starts), return_index=True, return_inverse=True)
@@ -126,7 +109,59 @@ class UnitIds:
         return out, np.diff(before[np.searchsorted(starts, texts.offsets)])
 
 
-@functools.lru_cache(maxsize=1)
-def encoder(file: bytes) -> UnitIds:
+class ByteUnits(UnitIds):
+    """For byte-level BPE: boundaries lie between ASCII letters, digits and other visible characters, and around white space."""
+
+    separator = b"\n"
+
+    def __init__(self, file: bytes) -> None:
+        super().__init__(file)
+        self.tokenizer.encode_special_tokens = True  # in a text, their names are plain text
+
+    def starts(self, texts: Texts) -> np.ndarray:
+        """Where units begin.
+
+        A run of white space is one token but for its last character, which joins
+        what follows if it is a blank. So there are boundaries before a run, before
+        its last character, and after that unless it is a blank. An apostrophe may
+        belong to the letters after it.
+        """
+        data, offsets = texts.data, texts.offsets
+        if not len(data):
+            return np.zeros(0, np.int64)
+        kind = _KINDS[data]
+        space, visible = kind == _SPACE, kind > _SPACE
+        start = np.append(space[:-1] & visible[1:], False)
+        start[offsets[1:][offsets[1:] > 0] - 1] = False
+        after = (visible[:-1] & (data[:-1] != 0x27)) | (space[:-1] & (data[:-1] != 0x20))
+        start[1:] |= (visible[1:] & after & (kind[1:] != kind[:-1])) | (space[1:] & visible[:-1]) | (kind[1:] == _OTHER) & (kind[:-1] > _SPACE) & (kind[:-1] < _OTHER)
+        start[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        return np.flatnonzero(start)
+
+    def unsure(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Units with white space after their first blank, or without anything else."""
+        first, space = np.cumsum(sizes) - sizes, _UNSURE[data[runs_at(starts, sizes)]]
+        space[first] &= data[starts] != 0x20
+        return (np.add.reduceat(space, first, dtype=np.int64) > 0) | ((sizes == 1) & (data[starts] == 0x20))
+
+
+class WordUnits(UnitIds):
+    """For tokenizers that drop white space: a unit is a word with the white space after it."""
+
+    separator = b" | "
+
+    def starts(self, texts: Texts) -> np.ndarray:
+        start = _KINDS[texts.data] != _SPACE
+        start[1:] &= ~start[:-1]
+        start[texts.offsets[:-1][texts.offsets[:-1] < texts.offsets[1:]]] = True
+        return np.flatnonzero(start)
+
+    def unsure(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Units that hold the separator's sign, or a special token's."""
+        return np.add.reduceat(_MARKS[data[runs_at(starts, sizes)]], np.cumsum(sizes) - sizes, dtype=np.int64) > 0
+
+
+@functools.lru_cache(maxsize=2)
+def encoder(file: bytes, kind: type[UnitIds]) -> UnitIds:
     """The encoder of a tokenizer file, which a worker keeps for its later tasks."""
-    return UnitIds(file)
+    return kind(file)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendscope.llm import infill, merkle, token_files
-from spendscope.llm.byte_units import UnitIds
 from spendscope.llm.textscan import texts_of
+from spendscope.llm.units import ByteUnits
 from spendscope.llm.wavelet import WaveletMatrix
 from tests.llm.rows import documents
 
@@ -39,7 +39,7 @@ def test_units_encode_as_whole_texts_do(tokenizer_file, library):
     rng = random.Random(8)
     texts = [*ODD, *["".join(rng.choices([*ODD, " ", "  ", "word", "'s", "\n", "é", "."], k=rng.randrange(12))) for _ in range(3000)]]
     with open(tokenizer_file, "rb") as file:
-        units = UnitIds(file.read())
+        units = ByteUnits(file.read())
     for _ in range(2):
         ids, n = units.encode(texts_of(pa.array(texts)))
         cuts = np.split(ids, np.cumsum(n)[:-1])
