@@ -28,6 +28,11 @@ def confusion_metrics(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
         F.count_if(~flag & ~lab).alias("tn"),
         F.count_if(~flag & lab).alias("fn"),
     )
+    return _with_rates(counts, group)
+
+
+def _with_rates(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Precision, recall, F1 and error rates beside the four counts."""
     tp, fp, tn, fn = (F.col(c).cast("double") for c in ("tp", "fp", "tn", "fn"))
     precision = F.coalesce(F.try_divide(tp, tp + fp), F.lit(0.0))
     recall = F.coalesce(F.try_divide(tp, tp + fn), F.lit(0.0))
@@ -102,3 +107,46 @@ def detection_metrics(pairs: DataFrame, group_col: str = "provider") -> DataFram
     conf = confusion_metrics(both, [group_col])
     auc = roc_auc(both, [group_col]).select(group_col, round_half_up("auc", 4).alias("auc"))
     return conf.join(auc, group_col, "left").withColumn("auc", F.coalesce("auc", F.lit(0.0)))
+
+
+# Settings of the ensemble that are compared: weights in tenths, thresholds in twentieths.
+WEIGHT_STEPS = 10
+THRESHOLD_STEPS = 20
+
+
+def ensemble_grid(pairs: DataFrame) -> DataFrame:
+    """Detection quality of every weight and threshold of the blended score, with the best setting marked.
+
+    ``pairs`` has a boolean ``label``, ``if_score`` and ``arima_score``. A pair
+    is flagged at every threshold up to its score, so one pass that counts
+    pairs by weight and highest threshold reached is enough for all settings.
+    Scores round to 6 places first. The best setting has the highest F1, then
+    the highest precision, the highest threshold and the lowest weight.
+    """
+    own, other = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("if_score", "arima_score"))
+    millionths = 1_000_000 // THRESHOLD_STEPS
+    reached = [
+        F.floor(F.floor((i / WEIGHT_STEPS * own + (1 - i / WEIGHT_STEPS) * other) * 1e6 + 0.5) / millionths) for i in range(WEIGHT_STEPS + 1)
+    ]
+    steps = F.array(*[F.struct(F.lit(i).alias("w"), F.least(r, F.lit(THRESHOLD_STEPS - 1)).alias("reached")) for i, r in enumerate(reached)])
+    counts = pairs.select(F.coalesce("label", F.lit(False)).alias("label"), F.explode(steps).alias("s")).groupBy("s.w", "s.reached").agg(
+        F.count_if("label").alias("pos"), F.count_if(~F.col("label")).alias("neg")
+    )
+    thresholds = F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))).alias("t")
+    flagged = F.col("reached") >= F.col("t")
+
+    def total(column: str, condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
+
+    settings = counts.select("*", thresholds).groupBy("w", "t").agg(
+        total("pos", flagged).alias("tp"), total("neg", flagged).alias("fp"), total("neg", ~flagged).alias("tn"), total("pos", ~flagged).alias("fn")
+    )
+    # Without any pair, every setting still has its row.
+    every = pairs.sparkSession.range(WEIGHT_STEPS + 1).select(F.col("id").cast("int").alias("w"), thresholds)
+    settings = every.join(settings, ["w", "t"], "left").fillna(0, ["tp", "fp", "tn", "fn"])
+    best = F.row_number().over(Window.orderBy(F.desc("f1"), F.desc("precision"), F.desc("t"), "w")) == 1
+    return _with_rates(settings, ["w", "t"]).select(
+        (F.col("w") / WEIGHT_STEPS).cast("decimal(3,2)").alias("if_weight"),
+        (F.col("t") / THRESHOLD_STEPS).cast("decimal(3,2)").alias("threshold"),
+        "tp", "fp", "tn", "fn", "precision", "recall", "f1", best.alias("best"),
+    )

@@ -38,6 +38,24 @@ CORRELATION_FEATURES = [
     "rolling_std_7d",
 ]
 
+# The fourteen features of a service-day, in vector order.
+SERVICE_FEATURES = [
+    "cost",
+    "deviation_7d",
+    "deviation_30d",
+    "growth_1d",
+    "growth_7d",
+    "cost_percentile",
+    "service_share",
+    "day_of_week",
+    "is_weekend",
+    "day_of_month",
+    "month",
+    "rolling_mean_7d",
+    "rolling_std_7d",
+    "rolling_mean_30d",
+]
+
 
 def calendar_features(df: DataFrame) -> DataFrame:
     """Weekday (Monday 0), day of month, month, quarter, weekend flag and ISO week."""
@@ -122,6 +140,27 @@ def daily_feature_vectors(bands: DataFrame) -> DataFrame:
     )
 
 
+def service_feature_vectors(days: DataFrame, names: Sequence[str] = SERVICE_FEATURES) -> DataFrame:
+    """The features of each clean service-day as one array (NULL as 0) and a 0/1 label.
+
+    Where all costs of a rolling frame are equal, its deviation and the
+    scores that divide by it are exactly 0, whatever rounding leaves of them.
+    """
+    rows = service_share(cost_percentile(lag_growth(service_rolling_stats(calendar_features(days)))))
+    by_date = Window.partitionBy(*SERIES).orderBy("date")
+    level = {}
+    for k, columns in ((7, ["rolling_std_7d", "deviation_7d"]), (30, ["deviation_30d"])):
+        frame = by_date.rowsBetween(1 - k, 0)
+        equal = F.min("cost").over(frame) == F.max("cost").over(frame)
+        level |= {c: F.when(equal, F.lit(0.0)).otherwise(F.col(c)) for c in columns}
+    return rows.withColumns(level).select(
+        *SERIES,
+        "date",
+        F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in names]).alias("features"),
+        F.when(F.col("is_anomaly"), 1).otherwise(0).alias("label"),
+    )
+
+
 def fit_scaler(vectors: DataFrame, width: int = len(DAILY_FEATURES)) -> tuple[list[float], list[float]]:
     """Means and population deviations of each vector position (0 becomes 1).
 

@@ -89,10 +89,11 @@ def overlay_surge(
     d = F.datediff(F.col("date"), F.lit(str(surge_date)).cast("date"))
     hit = F.col("service").isin(list(services)) & (d >= 0) & (d < len(profile))
     factor = F.element_at(F.array(*[F.lit(float(x)) for x in profile]), (d + 1).cast("int"))
-    return days.select(
-        *SERVICE_DAY,
-        F.when(hit, F.col("cost") * factor).otherwise(F.col("cost")).alias("cost"),
-        F.when(hit, F.lit(True)).otherwise(F.col("is_anomaly")).alias("is_anomaly"),
-        F.when(hit, F.lit(SURGE_TYPE)).otherwise(F.col("anomaly_type")).alias("anomaly_type"),
-        F.when(hit, F.lit("critical")).otherwise(F.col("anomaly_severity")).alias("anomaly_severity"),
+    return days.withColumns(
+        {
+            "cost": F.when(hit, F.col("cost") * factor).otherwise(F.col("cost")),
+            "is_anomaly": F.when(hit, F.lit(True)).otherwise(F.col("is_anomaly")),
+            "anomaly_type": F.when(hit, F.lit(SURGE_TYPE)).otherwise(F.col("anomaly_type")),
+            "anomaly_severity": F.when(hit, F.lit("critical")).otherwise(F.col("anomaly_severity")),
+        }
     )

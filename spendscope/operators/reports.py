@@ -78,11 +78,11 @@ def exact_quantiles(
     """Exact linearly interpolated quantiles per group, without one task per group.
 
     Position ``p (n - 1)`` (from 0) interpolates between two order statistics.
-    An approximate sketch (rank error at most n/accuracy) brackets each one;
-    an exact count of the values below the bracket, plus a sort of only the
-    values inside it (about 6n/accuracy of them), yields the exact value. A
-    bracket that misses is widened to the whole group, so the result is
-    always exact. Returns ``group..., n, q0, q1, ...``.
+    A sketch, whose rank error is at most n/accuracy, brackets each one. The
+    values below the bracket are only counted, and those inside it (about
+    6n/accuracy) are counted by value, so however many rows share a value,
+    they are one row when the values are put in order. Returns
+    ``group..., n, q0, q1, ...``.
     """
     g = list(group)
     base = df.where(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("_v"))
@@ -94,6 +94,8 @@ def exact_quantiles(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", fracs, accuracy).alias("_b"),
     )
+    # With so few rows, a bracket would not reach the neighbouring ranks; all of them are counted.
+    few = F.col("n") <= accuracy
     targets = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("n") - 1)
@@ -103,39 +105,23 @@ def exact_quantiles(
                 F.lit(i).alias("qi"),
                 pos.alias("pos"),
                 lo_rank.alias("r"),
-                F.col("_b")[2 * i].alias("lo"),
-                F.col("_b")[2 * i + 1].alias("hi"),
+                F.when(few, F.lit(float("-inf"))).otherwise(F.col("_b")[2 * i]).alias("lo"),
+                F.when(few, F.lit(float("inf"))).otherwise(F.col("_b")[2 * i + 1]).alias("hi"),
             )
         )
     brackets = sketch.select(*g, "n", F.explode(F.array(*targets)).alias("t")).select(*g, "n", "t.*")
 
     # The bracket table has one row per group and quantile; the join lets
-    # adaptive execution broadcast it when it is small.
-    counts = base.join(brackets, g).groupBy(*g, "qi").agg(
-        F.count_if(F.col("_v") < F.col("lo")).alias("below"),
-        F.count_if((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))).alias("inside"),
-    )
-    checked = brackets.join(counts, [*g, "qi"]).withColumn(
-        "ok",
-        (F.col("below") < F.col("r"))
-        & (F.col("below") + F.col("inside") >= F.least(F.col("r") + 1, F.col("n"))),
-    )
-    checked = checked.withColumns(
-        {
-            "lo": F.when(F.col("ok"), F.col("lo")).otherwise(F.lit(float("-inf"))),
-            "hi": F.when(F.col("ok"), F.col("hi")).otherwise(F.lit(float("inf"))),
-            "below": F.when(F.col("ok"), F.col("below")).otherwise(F.lit(0)),
-        }
-    ).select(*g, "n", "qi", "pos", "r", "lo", "hi", "below")
-    inside = base.join(checked, g).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    w = Window.partitionBy(*g, "qi").orderBy("_v")
-    ranked = inside.withColumn("_k", F.row_number().over(w) + F.col("below")).where(
-        (F.col("_k") == F.col("r")) | (F.col("_k") == F.col("r") + 1)
-    )
-    picked = ranked.groupBy(*g, "qi", "n", "pos", "r").agg(
-        F.max(F.when(F.col("_k") == F.col("r"), F.col("_v"))).alias("x_lo"),
-        F.max(F.when(F.col("_k") == F.col("r") + 1, F.col("_v"))).alias("x_hi"),
-    )
+    # adaptive execution broadcast it when it is small. Values below all share one row.
+    inside = F.when(F.col("_v") >= F.col("lo"), F.col("_v"))
+    counts = base.join(brackets, g).where(F.col("_v") <= F.col("hi")).groupBy(*g, "qi", "n", "pos", "r", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+    w = Window.partitionBy(*g, "qi").orderBy(F.col("_v").asc_nulls_first())
+    ranked = counts.withColumn("_upto", F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def at(rank: F.Column) -> F.Column:
+        return F.max(F.when((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_rows") < rank), F.col("_v")))
+
+    picked = ranked.groupBy(*g, "qi", "n", "pos", "r").agg(at(F.col("r")).alias("x_lo"), at(F.col("r") + 1).alias("x_hi"))
     frac = F.col("pos") - (F.col("r") - 1)
     value_at = F.when(F.col("x_hi").isNull(), F.col("x_lo")).otherwise(
         F.col("x_lo") + frac * (F.col("x_hi") - F.col("x_lo"))

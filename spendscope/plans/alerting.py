@@ -266,13 +266,23 @@ def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per detector (forest, forecast, ensemble) with quality metrics against labels."""
+def scored_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both detectors' scores of each account-day's latest prediction, with the label from its billing."""
     preds = predictions_of(spark, base_dir)
     latest = scoring.latest_prediction(preds).select("prediction_id")
     blended = blended_rows(preds).join(latest, "prediction_id", "left_semi")
     labels = billing.daily_of(spark, base_dir).select(*ACCOUNT_DAY, F.col("has_anomaly").alias("label"))
-    pairs = blended.join(labels, ACCOUNT_DAY, "inner")
+    return blended.join(labels, ACCOUNT_DAY, "inner")
+
+
+def tune_ensemble(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detection quality of the blended score for every weight and threshold, with the best setting marked."""
+    return evaluation.ensemble_grid(scored_pairs(spark, base_dir))
+
+
+def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per detector (forest, forecast, ensemble) with quality metrics against labels."""
+    pairs = scored_pairs(spark, base_dir)
     models = F.explode(
         F.array(
             F.struct(F.lit("forest").alias("model"), F.col("if_prediction").alias("flag"), F.col("if_score").alias("score")),

@@ -175,6 +175,28 @@ pairs AS (
   UNION ALL SELECT 'ensemble', label, coalesce(flagged, 0), coalesce(blended_score, 0.0) FROM joined),
 {_metrics('pairs', 'model')}"""
 
+TUNE_ENSEMBLE_SQL = f"""WITH {DAILY}, {LATEST}, {RESIDUALS},
+pairs AS (
+  SELECT d.has_anomaly AS label, coalesce(b.if_score, 0) AS i, coalesce(b.arima_score, 0) AS a FROM blend b
+  JOIN latest l USING (prediction_id) JOIN daily d ON d.account_id = b.account_id AND d.provider = b.provider
+    AND d.date = b.date),
+weighted AS (
+  SELECT w, label, floor((CAST(w AS DOUBLE) / 10 * i + (1 - CAST(w AS DOUBLE) / 10) * a) * 1e6 + 0.5) AS score
+  FROM pairs, range(11) s(w)),
+conf AS (
+  SELECT w, t, count(*) FILTER (WHERE score >= 50000 * t AND label) AS tp, count(*) FILTER (WHERE score >= 50000 * t AND NOT label) AS fp,
+    count(*) FILTER (WHERE score < 50000 * t AND NOT label) AS tn, count(*) FILTER (WHERE score < 50000 * t AND label) AS fn
+  FROM weighted, range(1, 20) s(t) GROUP BY w, t),
+rates AS (
+  SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS p, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS r
+  FROM conf),
+rounded AS (
+  SELECT *, {_r('p', 4)} AS precision, {_r('r', 4)} AS recall, {_r('CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END', 4)} AS f1
+  FROM rates)
+SELECT CAST(w / 10.0 AS DECIMAL(3,2)) AS if_weight, CAST(t / 20.0 AS DECIMAL(3,2)) AS threshold, tp, fp, tn, fn, precision, recall, f1,
+  row_number() OVER (ORDER BY f1 DESC, precision DESC, t DESC, w) = 1 AS best
+FROM rounded"""
+
 ACTUAL_VS_FORECAST_SQL = f"""WITH {DAILY}, {LATEST}
 SELECT d.account_id, d.provider, d.date, d.total_cost, l.arima_forecast AS forecast,
   CASE WHEN l.arima_forecast IS NOT NULL THEN greatest(0.0, 0.85 * l.arima_forecast) END AS lower_band, 1.15 * l.arima_forecast AS upper_band,

@@ -225,6 +225,11 @@ def daily_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.daily_feature_vectors(bands_of(spark, base_dir))
 
 
+def service_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fourteen features of each service-day as one vector, with a label."""
+    return features.service_feature_vectors(clean_days_of(spark, base_dir))
+
+
 def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily feature vectors standardised with statistics of the training days only."""
     days = shared_service_days(spark, base_dir)

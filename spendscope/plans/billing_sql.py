@@ -271,6 +271,51 @@ SELECT account_id, provider, date,
   CASE WHEN has_anomaly THEN 1 ELSE 0 END AS label
 FROM bands"""
 
+_SERIES = "PARTITION BY account_id, provider, service"
+
+
+def _level(expr: str, k: int) -> str:
+    frame = f"OVER ({_SERIES} ORDER BY date ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN min(cost) {frame} = max(cost) {frame} THEN 0.0 ELSE {expr} END"
+
+
+SERVICE_FEATURE_VECTORS_SQL = f"""WITH {CLEAN_DAYS},
+r AS (
+  SELECT *, {_rolling('cost', 'account_id, provider, service', 7)}, {_rolling('cost', 'account_id, provider, service', 30)},
+    lag(cost, 1) OVER ({_SERIES} ORDER BY date) AS lag1, lag(cost, 7) OVER ({_SERIES} ORDER BY date) AS lag7,
+    CASE WHEN cost IS NOT NULL THEN
+      (rank() OVER ({_SERIES} ORDER BY cost NULLS LAST) - 1 + (count(cost) OVER ({_SERIES}, cost) + 1) / 2.0) / count(cost) OVER ({_SERIES}) END AS pct,
+    cost / (sum(cost) OVER (PARTITION BY account_id, provider, date) + 1e-9) AS share
+  FROM clean_days)
+SELECT account_id, provider, service, date,
+  list_transform([cost, {_level('(cost - rolling_mean_7d) / (rolling_std_7d + 1e-9)', 7)},
+    {_level('(cost - rolling_mean_30d) / (rolling_std_30d + 1e-9)', 30)}, (cost - lag1) / (lag1 + 1e-9), (cost - lag7) / (lag7 + 1e-9),
+    pct, share, isodow(date) - 1, CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END, day(date), month(date), rolling_mean_7d,
+    {_level('rolling_std_7d', 7)}, rolling_mean_30d], lambda x: coalesce(CAST(x AS DOUBLE), 0.0)) AS features,
+  CASE WHEN is_anomaly THEN 1 ELSE 0 END AS label
+FROM r"""
+
+PROVIDER_COST_DRIVERS_SQL = f"""WITH {CLEAN_DAYS},
+monthly AS (SELECT provider, service, date_trunc('month', date) AS m, coalesce(sum(cost), 0) AS cost FROM clean_days GROUP BY ALL),
+months AS (SELECT DISTINCT provider, m FROM monthly),
+services AS (SELECT DISTINCT provider, service FROM monthly),
+pairs AS (
+  SELECT a.provider, a.m, s.service, coalesce(n.cost, 0) AS cost, coalesce(p.cost, 0) AS previous_cost
+  FROM months a JOIN months b ON b.provider = a.provider AND b.m = a.m - INTERVAL 1 MONTH JOIN services s ON s.provider = a.provider
+  LEFT JOIN monthly n ON n.provider = a.provider AND n.service = s.service AND n.m = a.m
+  LEFT JOIN monthly p ON p.provider = a.provider AND p.service = s.service AND p.m = b.m),
+grown AS (
+  SELECT *, {_r('cost - previous_cost', 2)} AS growth_usd,
+    {_r('sum(cost) OVER (PARTITION BY provider, m) - sum(previous_cost) OVER (PARTITION BY provider, m)', 2)} AS provider_change_usd
+  FROM pairs),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY provider, m ORDER BY growth_usd DESC, service) AS rnk,
+    100 * growth_usd / sum(growth_usd) OVER (PARTITION BY provider, m) AS share_of_growth_pct
+  FROM grown WHERE growth_usd > 0)
+SELECT provider, strftime(m, '%Y-%m') AS month, CAST(rnk AS INTEGER) AS rank, service, previous_cost, cost, growth_usd,
+  share_of_growth_pct, provider_change_usd
+FROM ranked WHERE rnk <= 3"""
+
 _FEATURES = ["cost", "deviation_7d", "deviation_30d", "growth_1d", "growth_7d", "cost_percentile",
              "rolling_mean_7d", "rolling_std_7d"]
 

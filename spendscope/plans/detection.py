@@ -15,6 +15,7 @@ from spendscope.functions.columns import EPS, round_half_up
 from spendscope.operators import alerts as al
 from spendscope.operators import attribution, daily, evaluation, features, forest, reports, scoring, servicedays, splits, timeseries
 from spendscope.plans import billing
+from spendscope.plans.routine import stored_models
 from spendscope.sources import files, storage
 from spendscope.sources.tables import job_folder, read_table
 
@@ -22,7 +23,7 @@ SERIES = ["account_id", "provider"]
 ACCOUNT_DAY = ["account_id", "provider", "date"]
 
 
-def _prepared(spark: SparkSession, base_dir: str, train_cut: float = 0.70, val_cut: float = 0.85):
+def prepared(spark: SparkSession, base_dir: str, train_cut: float = 0.70, val_cut: float = 0.85):
     days = billing.shared_service_days(spark, base_dir)
     clean = servicedays.impute_and_floor_cost(days)
     bands = daily.sigma_bands(daily.daily_aggregates(clean))
@@ -42,7 +43,7 @@ def _train_series(bands: DataFrame) -> DataFrame:
 
 
 def forest_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, _, bands = _prepared(spark, base_dir)
+    _, _, bands = prepared(spark, base_dir)
     return forest.fit_forests(_train_vectors(bands))
 
 
@@ -70,21 +71,20 @@ def forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forest_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every account-day's feature vector with its account's forest."""
-    _, _, bands = _prepared(spark, base_dir)
-    models = forest.fit_forests(_train_vectors(bands))
-    return forest.score_forests(features.daily_feature_vectors(bands), models)
+    """Score every account-day's feature vector with its account's stored forest."""
+    models = stored_models(spark, base_dir, "forest_models")
+    return forest.score_forests(features.daily_feature_vectors(billing.bands_of(spark, base_dir)), models)
 
 
 def stationarity_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """ADF test of each account's densified training series; decides the differencing."""
-    _, _, bands = _prepared(spark, base_dir)
+    _, _, bands = prepared(spark, base_dir)
     return timeseries.stationarity(_train_series(bands))
 
 
 def sarima_models(spark: SparkSession, base_dir: str, bands: DataFrame | None = None) -> DataFrame:
     if bands is None:
-        _, _, bands = _prepared(spark, base_dir)
+        _, _, bands = prepared(spark, base_dir)
     return timeseries.fit_models(_train_series(bands))
 
 
@@ -104,7 +104,7 @@ def _forecast_rows(bands: DataFrame, warm_up: str | None, scored: str) -> DataFr
 
 def rolling_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-step forecasts for the test days, the validation days only advancing the state."""
-    _, _, bands = _prepared(spark, base_dir)
+    _, _, bands = prepared(spark, base_dir)
     models = sarima_models(spark, base_dir, bands)
     return timeseries.rolling_forecast(_forecast_rows(bands, "val", "test"), models)
 
@@ -130,7 +130,11 @@ def _combine(forecasts: DataFrame, forest_scores: DataFrame, labels: DataFrame |
     return blended
 
 
-def _detect(bands: DataFrame, train: str, warm_up: str | None, scored: str) -> DataFrame:
+def detect(bands: DataFrame, train: str, warm_up: str | None, scored: str) -> DataFrame:
+    """Fit both detectors on the days of one part of ``split``, and score and blend those of another.
+
+    The days of ``warm_up`` only advance the forecasts.
+    """
     train_bands = bands.withColumn("split", F.when(F.col("split") == train, "train").otherwise(F.col("split")))
     forests = forest.fit_forests(_train_vectors(train_bands))
     scored_vectors = features.daily_feature_vectors(bands.where(F.col("split") == scored))
@@ -142,8 +146,8 @@ def _detect(bands: DataFrame, train: str, warm_up: str | None, scored: str) -> D
 
 
 def backtest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, _, bands = _prepared(spark, base_dir)
-    return _detect(bands, "train", "val", "test")
+    _, _, bands = prepared(spark, base_dir)
+    return detect(bands, "train", "val", "test")
 
 
 def backtest_detection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,7 +194,7 @@ def analyze_billing(spark: SparkSession, base_dir: str) -> DataFrame:
     days = billing.shared_service_days(spark, base_dir)
     clean = servicedays.impute_and_floor_cost(days)
     bands = daily.sigma_bands(daily.daily_aggregates(clean)).join(splits.recent_window_split(days), "date", "left")
-    preds = _detect(bands, "train", None, "detect")
+    preds = detect(bands, "train", None, "detect")
     flagged = preds.where(F.col("ensemble_prediction") == 1)
     excess = F.col("total_cost") - F.col("arima_forecast")
     rows = flagged.select(
@@ -215,7 +219,7 @@ def prepare_billing(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns the daily table with its split; the service features and the
     daily table are stored under the job's folder.
     """
-    _, clean, bands = _prepared(spark, base_dir, 0.70, 0.80)
+    _, clean, bands = prepared(spark, base_dir, 0.70, 0.80)
     service = features.cost_percentile(
         features.month_to_date_cost(
             features.lag_growth(features.service_rolling_stats(features.service_share(features.calendar_features(clean))))
@@ -265,14 +269,14 @@ def spend_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def findings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row summary of the label-free analysis of the recent window.
 
-    Days analysed and trained on, the window length, the providers, the
-    flagged account-days, their total positive excess over forecast and the
+    Days analysed and trained on, the window's length, first and last day, the
+    providers, the flagged account-days, their total positive excess over forecast and the
     spend of the window.
     """
     days = billing.shared_service_days(spark, base_dir)
     split = splits.recent_window_split(days)
     bands = daily.sigma_bands(daily.daily_aggregates(servicedays.impute_and_floor_cost(days))).join(split, "date", "left")
-    preds = _detect(bands, "train", None, "detect")
+    preds = detect(bands, "train", None, "detect")
     # Several one-row aggregates read the predictions; write them once.
     path = storage.write_snapshot(preds, job_folder(spark, "recent_window_predictions", base_dir))
     preds = spark.read.parquet(path)
@@ -284,6 +288,8 @@ def findings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     window = bands.where(F.col("split") == "detect").agg(
         F.count_distinct("date").alias("days_analyzed"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
         F.sort_array(F.collect_set("provider")).alias("providers"),
         F.sum("total_cost").alias("window_cost"),
     )
@@ -294,6 +300,8 @@ def findings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         "days_analyzed",
         F.lit(sizes["training_days"]).cast("bigint").alias("training_days"),
         F.col("days_analyzed").alias("window_days"),
+        "first_date",
+        "last_date",
         "providers",
         F.lit(f["flagged_account_days"]).cast("bigint").alias("flagged_account_days"),
         F.lit(f["total_excess_usd"]).cast("double").alias("total_excess_usd"),

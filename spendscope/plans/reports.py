@@ -142,4 +142,6 @@ def overlay_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def overlay_surge(spark: SparkSession, base_dir: str, surge_date=None) -> DataFrame:
     """Clean service-days with a three-day traffic surge planted on chosen services."""
-    return overlays.overlay_surge(overlay_input(spark, base_dir), surge_date)
+    return overlays.overlay_surge(overlay_input(spark, base_dir), surge_date).select(
+        *SERVICE_DAY, "cost", "is_anomaly", "anomaly_type", "anomaly_severity"
+    )

@@ -138,12 +138,13 @@ def parse_money(text: Column) -> Column:
     return strip_ws(text).try_cast("decimal(38,10)")
 
 
-def normalize_export(df: DataFrame, source: str, mapping: ExportMapping | None = None) -> DataFrame:
+def normalize_export(df: DataFrame, source: str, mapping: ExportMapping | None = None, default_provider: str = DEFAULT_GENERIC_PROVIDER) -> DataFrame:
     """Coerce every row of one export to ``source, date, provider, service, region, cost``.
 
     Nothing is rejected here: a bad date or cost becomes NULL, and a missing
     dimension becomes ``unknown`` (or ``All services`` when the layout has no
-    service column at all). Case and inner spaces of dimensions are kept.
+    service column at all). An export without a provider column takes
+    ``default_provider``. Case and inner spaces of dimensions are kept.
     """
     m = mapping or detect_layout(df.columns)
     h = m.headers
@@ -156,7 +157,7 @@ def normalize_export(df: DataFrame, source: str, mapping: ExportMapping | None =
     elif col("provider") is not None:
         provider = dimension(col("provider"))
     else:
-        provider = F.lit(DEFAULT_GENERIC_PROVIDER)
+        provider = F.lit(default_provider)
     service = dimension(col("service")) if col("service") is not None else F.lit(ALL_SERVICES)
     region = dimension(col("region")) if col("region") is not None else F.lit("unknown")
     date = parse_day(col("date")) if col("date") is not None else F.lit(None).cast("date")

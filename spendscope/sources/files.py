@@ -1,38 +1,43 @@
 """CSV and JSON sources and sinks for billing files, exports and saved results.
 
-Billing data often arrives as CSV files. Readers declare their schema (no
-inference pass over the data), raw exports are read with every column as
-text, and files with different headers are read separately, because a CSV
-read applies one schema by position to every file it reads.
+Billing data often arrives as CSV files. Readers declare their types (no
+inference pass over the data) and match columns by name, so that neither the
+order of a file's columns nor the number of files matters. A CSV read applies
+one header to all its files, so files are first grouped by theirs; the
+executors read the header lines, and the driver only learns which files go
+together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import csv
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendscope.sources.exports import ExportMapping, detect_layout
 
-# The canonical billing table and its optional label columns.
-CANONICAL_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("provider", T.StringType()),
-        T.StructField("service", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("cost", T.DecimalType(28, 10)),
-    ]
+#: Under these options text survives a round trip: a null (nothing) differs from an empty text (two quotes), and
+#: blanks, quotes and line breaks stay as they are.
+EXACT_CSV = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+#: What the reader puts for two quotes, as it would take an empty text for a null. A private character, so no text has it.
+_EMPTY = "\ue000"
+
+#: Prepared billing: labelled service-days.
+BILLING_SCHEMA = (
+    "account_id bigint, provider string, service string, date date, cost decimal(38,10), region string, "
+    "is_anomaly boolean, anomaly_severity string"
 )
-LABEL_FIELDS = [
-    T.StructField("currency", T.StringType()),
-    T.StructField("is_anomaly", T.BooleanType()),
-    T.StructField("anomaly_type", T.StringType()),
-    T.StructField("anomaly_severity", T.StringType()),
-]
-LABELLED_SCHEMA = T.StructType(CANONICAL_SCHEMA.fields + LABEL_FIELDS)
 
 # Column names of the export layouts that canonical billing can be written in.
 EXPORT_LAYOUTS = {
@@ -47,45 +52,58 @@ EXPORT_LAYOUTS = {
 }
 
 
-def read_billing_csv(spark: SparkSession, path: str, labelled: bool = False) -> DataFrame:
-    """Canonical (or labelled) billing from CSV files with a header, typed by a declared schema."""
-    schema = LABELLED_SCHEMA if labelled else CANONICAL_SCHEMA
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-
-
-def _headers(spark: SparkSession, paths: Iterable[str]) -> dict[str, list[str]]:
-    """The header line of each file, read from the file's first line only."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out: dict[str, list[str]] = {}
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        for status in fs.globStatus(path) or []:
-            if status.isDirectory():
-                continue
-            stream = fs.open(status.getPath())
-            try:
-                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                line = reader.readLine() or ""
-            finally:
-                stream.close()
-            out.setdefault(line.lstrip("﻿"), []).append(status.getPath().toString())
-    return out
-
-
-def read_export_csv(spark: SparkSession, paths: Iterable[str]) -> list[tuple[ExportMapping, DataFrame]]:
+def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """The header lines of all files under ``paths``, each with the files that have it."""
+    lines = spark.read.text(list(paths)).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at")
+    )
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    groups = first.groupBy(F.ltrim("header", F.lit("\ufeff")).alias("header")).agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return {row["header"]: row["files"] for row in groups.orderBy("header").collect()}
+
+
+def _text_columns(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in next(csv.reader([header]))])
+    raw = spark.read.schema(schema).options(**EXACT_CSV, mode="FAILFAST", emptyValue=_EMPTY).csv(files)
+    return raw.replace(_EMPTY, "")
+
+
+def _typed(raw: DataFrame, field: T.StructField) -> Column:
+    if field.name not in raw.columns:
+        return F.lit(None).cast(field.dataType)
+    text = F.col(f"`{field.name}`")
+    return text if isinstance(field.dataType, T.StringType) else F.nullif(text, F.lit("")).cast(field.dataType)
+
+
+def read_csv_by_name(spark: SparkSession, paths: Sequence[str], schema: str | T.StructType) -> DataFrame:
+    """All CSV files under ``paths`` as one typed table.
+
+    Columns are found by name in each file's header. One that a file lacks is
+    null there; others than those of ``schema`` are left out. A value that does
+    not fit its type is an error.
+    """
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    out = None
+    for header, files in files_by_header(spark, paths).items():
+        raw = _text_columns(spark, header, files)
+        rows = raw.select(*[_typed(raw, f).alias(f.name) for f in fields])
+        out = rows if out is None else out.unionByName(rows)
+    return spark.createDataFrame([], T.StructType(fields)) if out is None else out
+
+
+def read_billing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Prepared billing from CSV files, any number of them for each provider."""
+    return read_csv_by_name(spark, paths, BILLING_SCHEMA)
+
+
+def read_export_csv(spark: SparkSession, paths: Sequence[str]) -> list[tuple[ExportMapping, DataFrame]]:
     """Raw export files grouped by header, each group read with every column as text.
 
     Returns the recognised layout and the all-text DataFrame of each group.
     A file that Spark cannot parse fails the read, as an unreadable upload should.
     """
-    groups = []
-    for header, files in _headers(spark, paths).items():
-        df = spark.read.option("header", True).option("mode", "FAILFAST").csv(files)
-        df = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-        groups.append((detect_layout(df.columns), df))
-    return groups
+    groups = (_text_columns(spark, header, files) for header, files in files_by_header(spark, paths).items())
+    return [(detect_layout(df.columns), df) for df in groups]
 
 
 def to_export_layout(canonical: DataFrame, layout: str) -> DataFrame:
@@ -102,19 +120,9 @@ def to_export_layout(canonical: DataFrame, layout: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files with a header (a new folder; nothing is replaced)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**EXACT_CSV).csv(path)
 
 
 def write_json(df: DataFrame, path: str, append: bool = False) -> None:
     """Write a table as JSON lines; with ``append`` new files join the folder."""
-    df.write.mode("append" if append else "errorifexists").json(path)
-
-
-def read_results(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
-    """Saved results (predictions, metrics, alerts) read back with their declared schema."""
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    if fmt == "json":
-        return reader.option("multiLine", False).json(path)
-    return reader.parquet(path)
+    df.write.mode("append" if append else "errorifexists").option("timestampNTZFormat", EXACT_CSV["timestampNTZFormat"]).json(path)

@@ -1,164 +1,113 @@
-"""Score each newly closed account-day against its series' one-step forecast, as days arrive.
-
-Two queries with a table between them (a stateful map cannot follow a
-streaming aggregation in append mode): the first closes account-days with a
-watermarked one-day window over billed line items; the second joins each
-closed day to its series' fitted model and walks the series forward with
-the forecast state kept per series in the checkpoint.
+"""Score account-days against one-step forecasts as their line items arrive, and correct them when lines come late.
+
+Every micro-batch is merged by ``foreachBatch``. Its lines are stored by usage
+month, so the service-days of the days it touches are computed anew from the
+latest version of each line, and no other month is read. Where that changes an
+account's daily total, the account is forecast again from that day on: the
+state after every scored day is kept beside its forecast, so a late line costs
+no more than the days after it. Models are loaded, never fitted.
+
+Lines, service-days and forecasts of a batch lie in partitions of its own, which
+a single commit record makes visible. A batch that is replayed after a failure finds its
+record and is skipped, or is redone as a whole. A line keeps its account,
+service and usage day when it is restated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+import uuid
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from spendscope.functions.columns import EPS
-from spendscope.operators.timeseries import SIGMA_THRESHOLD, SeriesState
-from spendscope.sources.shipping import ship_package
+from spendscope.operators import servicedays, timeseries
+from spendscope.sources import storage
 
 SERIES = ["account_id", "provider"]
-
-
-def closed_days(lines: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Billed spend per account and usage day, emitted once the day is closed by the watermark.
-
-    Exact re-deliveries are dropped; lines later than ``lateness`` after their
-    day closed are not counted here (the daily spend stream keeps them).
-    """
-    rows = lines.withColumn("_usage", F.col("usage_start").cast("timestamp"))
-    rows = rows.withWatermark("_usage", lateness).dropDuplicatesWithinWatermark(["line_id", "ingested_at"])
-    billed = rows.where(F.col("cost").isNotNull() & (F.col("cost") >= 0))
-    agg = billed.groupBy(F.window("_usage", "1 day"), *SERIES).agg(F.sum("cost").cast("double").alias("total_cost"))
-    return agg.select(*SERIES, F.to_date(F.col("window.start")).alias("date"), "total_cost")
-
-
-def start_closing(lines: DataFrame, sink_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    return (
-        closed_days(lines)
-        .writeStream.format("parquet")
-        .option("path", sink_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-OUTPUT = T.StructType(
-    [
-        T.StructField("account_id", T.LongType()),
-        T.StructField("provider", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("total_cost", T.DoubleType()),
-        T.StructField("arima_forecast", T.DoubleType()),
-        T.StructField("arima_lower_ci", T.DoubleType()),
-        T.StructField("arima_upper_ci", T.DoubleType()),
-        T.StructField("arima_residual", T.DoubleType()),
-        T.StructField("arima_prediction", T.IntegerType()),
-        T.StructField("arima_score", T.DoubleType()),
-    ]
-)
-STATE = T.StructType(
-    [
-        T.StructField("params", T.ArrayType(T.DoubleType())),
-        T.StructField("seasonal", T.BooleanType()),
-        T.StructField("d", T.IntegerType()),
-        T.StructField("mu", T.DoubleType()),
-        T.StructField("sigma_innov", T.DoubleType()),
-        T.StructField("resid_std", T.DoubleType()),
-        T.StructField("y_state", T.ArrayType(T.DoubleType())),
-        T.StructField("e_state", T.ArrayType(T.DoubleType())),
-        T.StructField("last_date", T.DateType()),
-    ]
-)
-
-
-def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("date")
-    if state.exists:
-        params, seasonal, d, mu, sigma, resid_std, y, e, last = state.get
+ACCOUNT_DAY = [*SERIES, "date"]
+FILES_PER_MONTH = 4
+LINE_COLUMNS = ["line_id", "ingested_at", *SERIES, "service", "cost"]
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of each key's latest batch."""
+    last = rows.groupBy(*keys).agg(F.max("batch").alias("_last"))
+    return rows.join(last, keys).where(F.col("batch") == F.col("_last")).drop("_last", "batch")
+
+
+def _runs(spark: SparkSession, store_dir: str) -> list[str]:
+    return [c["path"] for c in storage.read_commits(spark, store_dir) if c["kind"] == "batch"]
+
+
+def _stored(spark: SparkSession, store_dir: str, part: str, runs: list[str]) -> DataFrame:
+    return spark.read.parquet(f"{store_dir}/{part}").where(F.col("run").isin(runs)).drop("run")
+
+
+def merge_batch(batch: DataFrame, batch_id: int, models: DataFrame, store_dir: str, query_tag: str = "") -> None:
+    """Merge one micro-batch of delivered lines and bring the forecasts up to date."""
+    spark = batch.sparkSession
+    key, earlier = f"{query_tag}:{batch_id}", _runs(spark, store_dir)
+    if batch.isEmpty() or any(c["high"] == key for c in storage.read_commits(spark, store_dir)):
+        return
+    number, run = len(earlier), f"batch-{batch_id}-{uuid.uuid4().hex}"
+    runs = [*earlier, run]
+
+    new = servicedays.with_usage_date(batch).select(*LINE_COLUMNS, "date")
+    new = new.withColumn("month", F.date_format("date", "yyyy-MM"))
+    new.repartition("month", F.pmod(F.hash("line_id"), F.lit(FILES_PER_MONTH))).write.partitionBy("month").parquet(f"{store_dir}/lines/run={run}")
+    # At most one row for each calendar day; the filters leave all other months' folders unread.
+    touched = _stored(spark, store_dir, "lines", [run]).select("month", "date").distinct().collect()
+    months, dates = ({r[c] for r in touched} for c in ("month", "date"))
+    lines = _stored(spark, store_dir, "lines", runs).where(F.col("month").isin(months) & F.col("date").isin(dates))
+    current = servicedays.current_lines(lines, [*LINE_COLUMNS[2:], "date"])
+    days = current.groupBy(*SERIES, "service", "date").agg(F.sum("cost").cast("decimal(38,10)").alias("cost"))
+    days.withColumn("batch", F.lit(number)).write.parquet(f"{store_dir}/days/run={run}")
+
+    clean = servicedays.impute_and_floor_cost(_latest(_stored(spark, store_dir, "days", runs), ["date"]))
+    totals = clean.groupBy(*ACCOUNT_DAY).agg(F.sum("cost").alias("total_cost"))
+    last_training_day = models.agg(F.max("last_date")).first()[0]
+    if last_training_day is not None:
+        totals = totals.where(F.col("date") > F.lit(last_training_day))
+    scored = _latest(_stored(spark, store_dir, "forecasts", earlier), ACCOUNT_DAY) if earlier else None
+    if scored is None:
+        out = timeseries.rolling_forecast(totals.withColumn("scored", F.lit(True)), models, with_state=True)
     else:
-        first = pdf.iloc[0]
-        if first["status"] not in ("sarima", "arima"):
-            return
-        params, seasonal, d, mu = list(first["params"]), first["status"] == "sarima", int(first["d"]), float(first["mu"])
-        sigma, resid_std = float(first["sigma_innov"]), float(first["train_resid_std"])
-        y, e, last = list(first["y_state"]), list(first["e_state"]), first["last_date"]
-    series = SeriesState(params, seasonal, d, mu, y, e, sigma)
-    s = resid_std + EPS
-    day = pd.Timestamp(last)
-    out = []
-    for r in pdf.itertuples(index=False):
-        current = pd.Timestamp(r.date)
-        if current <= day:
-            continue
-        while day + pd.Timedelta(days=1) < current:
-            series.update(None)
-            day += pd.Timedelta(days=1)
-        pred, half = series.forecast()
-        resid = float(r.total_cost) - pred
-        flag = int(r.total_cost > pred + half or abs(resid) > SIGMA_THRESHOLD * s)
-        out.append(
-            {
-                "account_id": key[0],
-                "provider": key[1],
-                "date": r.date,
-                "total_cost": float(r.total_cost),
-                "arima_forecast": pred,
-                "arima_lower_ci": max(0.0, pred - half),
-                "arima_upper_ci": pred + half,
-                "arima_residual": resid,
-                "arima_prediction": flag,
-                "arima_score": float(min(1.0, abs(resid) / (4 * s))),
-            }
-        )
-        series.update(float(r.total_cost))
-        day = current
-    state.update(
-        (
-            [float(v) for v in params],
-            bool(seasonal),
-            int(d),
-            float(mu),
-            float(sigma),
-            float(resid_std),
-            [float(v) for v in series.y],
-            [float(v) for v in series.e],
-            day.date(),
-        )
-    )
-    if out:
-        yield pd.DataFrame(out, columns=OUTPUT.fieldNames()).astype({"arima_prediction": np.int32})
-
-
-def scored_days(days: DataFrame, models: DataFrame) -> DataFrame:
-    """Forecast, interval and residual flag of each closed day, advancing the series state.
-
-    Each day carries its series' model (a stream-static join on the series
-    key); a series' state is initialised from the model on its first day.
-    """
-    ship_package(days.sparkSession)
-    model_cols = models.select(
-        *SERIES, "status", "params", "d", "mu", "sigma_innov", "train_resid_std", "y_state", "e_state", "last_date"
+        before = scored.select(*ACCOUNT_DAY, F.col("total_cost").alias("_before"), F.lit(True).alias("_known"))
+        changed = totals.join(before, ACCOUNT_DAY, "left").where(F.col("_known").isNull() | ~F.col("total_cost").eqNullSafe(F.col("_before")))
+        since = changed.groupBy(*SERIES).agg(F.min("date").alias("_since"))
+        rows = totals.join(since, SERIES).where(F.col("date") >= F.col("_since")).withColumn("scored", F.lit(True))
+        kept = scored.join(since, SERIES).where(F.col("date") < F.col("_since"))
+        out = timeseries.rolling_forecast(rows, timeseries.resumed(models, kept), with_state=True)
+    out.withColumn("batch", F.lit(number)).write.parquet(f"{store_dir}/forecasts/run={run}")
+    storage.commit(spark, store_dir, run, "batch", high=key)
+
+
+def current_forecasts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Spend, forecast, interval, residual flag and score of every account-day so far, one row each."""
+    runs = _runs(spark, store_dir)
+    if not runs:
+        schema = "account_id bigint, provider string, date date, total_cost double, forecast double, lower double, upper double, residual double, arima_prediction int, arima_score double"
+        return spark.createDataFrame([], schema)
+    return _latest(_stored(spark, store_dir, "forecasts", runs), ACCOUNT_DAY).select(
+        *ACCOUNT_DAY,
+        "total_cost",
+        F.col("arima_forecast").alias("forecast"),
+        F.col("arima_lower_ci").alias("lower"),
+        F.col("arima_upper_ci").alias("upper"),
+        F.col("arima_residual").alias("residual"),
+        "arima_prediction",
+        "arima_score",
     )
-    rows = days.join(model_cols, SERIES, "inner")
-    return rows.groupBy(*SERIES).applyInPandasWithState(_step, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def start_scoring(days: DataFrame, models: DataFrame, sink_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def start(lines: DataFrame, models: DataFrame, store_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Merge every micro-batch of arriving lines, with the stored forecast ``models``."""
+    tag = hashlib.sha1(checkpoint_dir.rstrip("/").encode()).hexdigest()[:12]
     return (
-        scored_days(days, models)
-        .writeStream.format("parquet")
-        .option("path", sink_dir)
+        lines.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, models, store_dir, tag))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )

@@ -17,6 +17,7 @@ CASES = [
     ("route_alerts", alerting.route_alerts, alerting_sql.ROUTE_ALERTS_SQL),
     ("detection_metrics", alerting.detection_metrics, alerting_sql.DETECTION_METRICS_SQL),
     ("approx_roc_auc", alerting.approx_roc_auc, alerting_sql.APPROX_ROC_AUC_SQL),
+    ("tune_ensemble", alerting.tune_ensemble, alerting_sql.TUNE_ENSEMBLE_SQL),
     ("compare_models", alerting.compare_models, alerting_sql.COMPARE_MODELS_SQL),
     ("actual_vs_forecast", alerting.actual_vs_forecast, alerting_sql.ACTUAL_VS_FORECAST_SQL),
     ("incident_review", alerting.incident_review, alerting_sql.INCIDENT_REVIEW_SQL),

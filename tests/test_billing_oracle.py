@@ -2,7 +2,7 @@
 
 import pytest
 
-from spendscope.plans import billing, billing_sql
+from spendscope.plans import billing, billing_sql, report_drivers
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
@@ -30,6 +30,8 @@ CASES = [
     ("labelled_anomaly_spend", billing.labelled_anomaly_spend, billing_sql.LABELLED_ANOMALY_SPEND_SQL),
     ("daily_feature_vectors", billing.daily_feature_vectors, billing_sql.DAILY_FEATURE_VECTORS_SQL),
     ("feature_correlation", billing.feature_correlation, billing_sql.FEATURE_CORRELATION_SQL),
+    ("service_feature_vectors", billing.service_feature_vectors, billing_sql.SERVICE_FEATURE_VECTORS_SQL),
+    ("provider_cost_drivers", report_drivers.provider_cost_drivers, billing_sql.PROVIDER_COST_DRIVERS_SQL),
 ]
 
 
