@@ -177,19 +177,20 @@ def _prefixes(docs: DataFrame, frequent, shared=None) -> DataFrame:
 
 
 def _of_classes(docs: DataFrame, wanted, column: str, pick: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """What ``pick`` takes from the sets of the classes whose bit is set in ``wanted``, and the sets' sizes."""
+    """What ``pick`` takes from the sets of documents whose two bits are set in ``wanted``, with their classes and the sets' sizes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS_AT_ONCE):
-                grams, first = ngram_sets(batch.column(1).slice(low, ROWS_AT_ONCE))
+                part = batch.slice(low, ROWS_AT_ONCE)
+                bits = [_has(wanted.value, np.asarray(part.column(i))) for i in (2, 3)]
+                grams, first = ngram_sets(part.column(1).filter(pa.array(bits[0] & bits[1])))
                 classes, once = np.unique(_classes(grams, first), return_index=True)
-                kept = _has(wanted.value, classes) & (first[once + 1] > first[once])
-                found = [pick(grams[first[i] : first[i + 1]]).tobytes() for i in once[kept]]
-                size = np.diff(first)[once[kept]]
-                yield pa.RecordBatch.from_arrays([pa.array(classes[kept]), pa.array(size), pa.array(found, pa.binary())], names=["class", "n", column])
+                size = np.diff(first)[once]
+                found = [pick(grams[first[i] : first[i + 1]]).tobytes() for i in once[size > 0]]
+                yield pa.RecordBatch.from_arrays([pa.array(classes[size > 0]), pa.array(size[size > 0]), pa.array(found, pa.binary())], names=["class", "n", column])
 
-    return docs.mapInArrow(run, f"class long, n long, {column} binary").dropDuplicates(["class"])
+    return docs.mapInArrow(run, f"class long, n long, {column} binary")
 
 
 def _beginnings(grams: np.ndarray) -> np.ndarray:
@@ -226,9 +227,11 @@ def _linked(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= SIMILARITY * (len(a) + len(b) - both)
 
 
-def _tested(docs: DataFrame, pairs: DataFrame, column: str, pick: Callable, kind: type, test: Callable[..., bool]) -> DataFrame:
+def _tested(docs: DataFrame, owners: DataFrame, pairs: DataFrame, column: str, pick: Callable, kind: type, test: Callable[..., bool]) -> DataFrame:
     """The pairs (``a``, ``b``) of classes that pass a test of their sizes and of what ``pick`` takes from their sets."""
-    wanted = docs.sparkSession.sparkContext.broadcast(_bit_map(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class"))
+    classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    hashes = classes.join(owners, "class").select(F.explode(F.array("owner", F.xxhash64("owner"))).alias("hash"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_bit_map(hashes, "hash"))
     sets = stored(_of_classes(docs, wanted, column, pick), column)
     of_a, of_b = (sets.select(F.col("class").alias(c), F.struct("n", F.col(column).alias("grams")).alias(f"of_{c}")) for c in PAIR)
 
@@ -238,13 +241,14 @@ def _tested(docs: DataFrame, pairs: DataFrame, column: str, pick: Callable, kind
 
     fields = [T.StructField("passed", T.BooleanType())]
     tested = with_arrow_columns(pairs.join(of_a, "a").join(of_b, "b"), ["of_a", "of_b"], fields, run, PAIR)
-    return stored(tested.where("passed").select(*PAIR), "pairs")
+    # A copy whose bits are set by chance repeats its class.
+    return stored(tested.where("passed").select(*PAIR).distinct(), "pairs")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(docs: DataFrame, owners: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of classes that link. Whole sets are fetched only for those that pass the further orders."""
-    near = _tested(docs, pairs, "beginnings", _beginnings, np.uint32, _may_link)
-    return _tested(docs, near, "sets", lambda grams: grams, np.uint64, lambda _, a, __, b: _linked(a, b))
+    near = _tested(docs, owners, pairs, "beginnings", _beginnings, np.uint32, _may_link)
+    return _tested(docs, owners, near, "sets", lambda grams: grams, np.uint64, lambda _, a, __, b: _linked(a, b))
 
 
 def _enough(common: F.Column, total: F.Column) -> F.Column:
@@ -292,7 +296,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Per row of ``docs``: its id, ``n_shingles`` (the size of its set) and ``component_id``, the smallest id it is linked with."""
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col(name_of(id_col)).cast("long").alias("id"), F.col(name_of(text_col)).alias("text"))
+    own = F.xxhash64(F.col(name_of(id_col)).cast("long"))
+    docs = docs.select(F.col(name_of(id_col)).cast("long").alias("id"), F.col(name_of(text_col)).alias("text"), own.alias("owner"), F.xxhash64(own).alias("second"))
     scanned = stored(_scan(docs), "ngram-classes")
     often = scanned.where("gram").groupBy("class").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "class").limit(FREQUENT).toArrow()
     hashes, n = (np.asarray(often[c].combine_chunks()) if often.num_rows else np.zeros(0, np.int64) for c in ("class", "n"))
@@ -303,13 +308,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = spark.sparkContext.broadcast(_bit_map(several, "gram"))
     rows = stored(_prefixes(docs, frequent, shared).distinct(), "shared-prefixes")
     tried = stored(_likely_pairs(rows), "candidates")
-    links = _verified(docs, tried)
+    # One document of each class stands for it, so copies are not read again.
+    owners = stored(scanned.where("gram is null and n > 0").groupBy("class").agg(F.min(F.xxhash64("id")).alias("owner")), "class-owners")
+    links = _verified(docs, owners, tried)
     group = components(links).select(F.col("node").alias("class"), "component")
     placed = rows.join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
     several = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = stored(placed.join(several.select("gram"), "gram", "left_semi"), "open-prefixes")
     rest = stored(_possible_pairs(apart).join(tried, PAIR, "left_anti"), "candidates")
-    linked = components(links.unionByName(_verified(docs, rest)))
+    linked = components(links.unionByName(_verified(docs, owners, rest)))
 
     classes = scanned.where("gram is null")
     members = classes.where("n > 0").join(linked.select(F.col("node").alias("class"), "component"), "class", "left")
