@@ -39,6 +39,26 @@ BILLING_SCHEMA = (
     "is_anomaly boolean, anomaly_severity string"
 )
 
+# The canonical billing table and its optional label columns.
+CANONICAL_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("provider", T.StringType()),
+        T.StructField("service", T.StringType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("cost", T.DecimalType(28, 10)),
+    ]
+)
+LABELLED_SCHEMA = T.StructType(
+    [
+        *CANONICAL_SCHEMA.fields,
+        T.StructField("currency", T.StringType()),
+        T.StructField("is_anomaly", T.BooleanType()),
+        T.StructField("anomaly_type", T.StringType()),
+        T.StructField("anomaly_severity", T.StringType()),
+    ]
+)
+
 # Column names of the export layouts that canonical billing can be written in.
 EXPORT_LAYOUTS = {
     "azure": {"date": "UsageDateTime", "service": "MeterCategory", "cost": "PreTaxCost", "region": "ResourceLocation"},
@@ -96,6 +116,11 @@ def read_billing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return read_csv_by_name(spark, paths, BILLING_SCHEMA)
 
 
+def read_billing_csv(spark: SparkSession, path: str, labelled: bool = False) -> DataFrame:
+    """Canonical (or labelled) billing from CSV files with a header."""
+    return read_csv_by_name(spark, [path], LABELLED_SCHEMA if labelled else CANONICAL_SCHEMA)
+
+
 def read_export_csv(spark: SparkSession, paths: Sequence[str]) -> list[tuple[ExportMapping, DataFrame]]:
     """Raw export files grouped by header, each group read with every column as text.
 
@@ -123,6 +148,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**EXACT_CSV).csv(path)
 
 
+def read_results(spark: SparkSession, path: str, schema: str | T.StructType, fmt: str = "json") -> DataFrame:
+    """One saved table read back with its declared schema."""
+    return read_csv_by_name(spark, [path], schema) if fmt == "csv" else spark.read.schema(schema).format(fmt).load(path)
+
+
 def write_json(df: DataFrame, path: str, append: bool = False) -> None:
     """Write a table as JSON lines; with ``append`` new files join the folder."""
     df.write.mode("append" if append else "errorifexists").option("timestampNTZFormat", EXACT_CSV["timestampNTZFormat"]).json(path)

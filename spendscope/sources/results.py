@@ -59,7 +59,7 @@ def load_results(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame]
     for name, (kind, schema) in RESULTS.items():
         path = f"{folder}/{name}"
         try:
-            found[name] = files.read_csv_by_name(spark, [path], schema) if kind == "csv" else spark.read.schema(schema).json(path)
+            found[name] = files.read_results(spark, path, schema, kind)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
