@@ -23,6 +23,17 @@ def name_of(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow``, after which a worker that waits for its next task keeps no freed memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fn(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return df.mapInArrow(run, schema)
+
+
 def with_arrow_columns(
     df: DataFrame,
     inputs: Sequence[str],
@@ -52,7 +63,7 @@ def with_arrow_columns(
                 yield pa.RecordBatch.from_arrays([*columns[:n], *fn(*[columns[i] for i in place])], names=names)
 
     ship_package(df.sparkSession)
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendscope.llm.components import components
-from spendscope.llm.frames import ROWS_AT_ONCE, name_of, stored, with_arrow_columns
+from spendscope.llm.frames import ROWS_AT_ONCE, map_batches, name_of, stored, with_arrow_columns
 from spendscope.llm.textscan import mix, texts_of, windows_of, words_of
 from spendscope.sources.shipping import ship_package
 
@@ -51,6 +51,8 @@ PAIR = ["a", "b"]
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x2545F4914F6CDD1D)
 #: Size of the bit maps that tell which hashes are worth sending; a wrong bit only costs a row.
 MAP_BITS = 27
+#: About how many hashes a task holds while it looks for those that several documents have.
+BLOCK = 1 << 22
 
 
 def ngram_sets(column: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -109,9 +111,12 @@ def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _bit_map(df: DataFrame, column: str) -> np.ndarray:
     """A bit map of fixed size in which the top bits of each hash are set."""
     bit = F.shiftrightunsigned(column, 64 - MAP_BITS)
-    rows = df.select(F.floor(bit / 32).alias("at"), F.pow(F.lit(2.0), bit % 32).cast("long").alias("bit"))
-    rows = rows.groupBy("at").agg(F.bit_or("bit").alias("bits"))
-    table = rows.toArrow()
+    return _joined_map(df.select(F.floor(bit / 32).alias("at"), F.pow(F.lit(2.0), bit % 32).cast("long").alias("bits")))
+
+
+def _joined_map(words: DataFrame) -> np.ndarray:
+    """One bit map of all 32-bit words ``bits`` and their places ``at``."""
+    table = words.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(1 << (MAP_BITS - 5), "<u4")
     if table.num_rows:
         out[np.asarray(table["at"].combine_chunks())] = np.asarray(table["bits"].combine_chunks()).astype(np.uint32)
@@ -141,39 +146,90 @@ def _scan(docs: DataFrame) -> DataFrame:
             [pa.nulls(len(often), pa.int64()), pa.array(often), pa.array(counts[often].astype(np.int64)), pa.array(np.ones(len(often), bool))], names=names
         )
 
-    return docs.mapInArrow(run, "id long, class long, n long, gram boolean")
+    return map_batches(docs, run, "id long, class long, n long, gram boolean")
+
+
+def _chosen_sets(batch: pa.RecordBatch, chosen) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-gram sets of a batch's documents whose two bits are set in ``chosen``, some rows at a time."""
+    for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+        part = batch.slice(low, ROWS_AT_ONCE)
+        bits = [_has(chosen.value, np.asarray(part.column(i))) for i in (2, 3)]
+        yield ngram_sets(part.column(1).filter(pa.array(bits[0] & bits[1])))
+
+
+def _prefix_places(grams: np.ndarray, first: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Where the prefix n-grams of each set stand in ``grams``, set by set in the first order."""
+    ranks = _ranks(grams, 0, frequent)
+    places = [np.zeros(0, np.int64)]
+    for a, b, k in zip(first[:-1].tolist(), first[1:].tolist(), prefix_length(np.diff(first)).tolist()):
+        if k:
+            found = np.argpartition(ranks[a:b], k - 1)[:k] + a
+            places.append(found[np.argsort(ranks[found])])
+    return np.concatenate(places)
+
+
+def _shared_map(docs: DataFrame, chosen, frequent, n_grams: int) -> np.ndarray:
+    """A bit map of the prefix n-grams that several of the chosen documents have.
+
+    Hashes travel in blocks, without the bits that tell their block. The number
+    of blocks follows from ``n_grams``, the size of all sets together, so that
+    each fits into a task. A task sends a hash at most twice for each ``BLOCK``
+    it has seen, however frequent it is.
+    """
+    bits = max(4, (n_grams * (100 - SIMILARITY) // 100 // BLOCK).bit_length())
+
+    def blocks(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(held)) >> np.uint64(32 - bits)
+        new = np.ones(len(keys), bool)
+        new[2:] = keys[2:] != keys[:-2]
+        keys = keys[new]
+        block, start = np.unique(keys >> np.uint64(32), return_index=True)
+        parts = [x.tobytes() for x in np.split(keys.astype(np.uint32), start[1:])] if len(block) else []
+        return pa.RecordBatch.from_arrays([pa.array(block.astype(np.int64)), pa.array(parts, pa.binary())], names=["block", "hashes"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [np.zeros(0, np.uint64)], 0
+        for batch in batches:
+            for grams, first in _chosen_sets(batch, chosen):
+                held.append(grams[_prefix_places(grams, first, frequent.value)])
+                n += len(held[-1])
+                if n >= BLOCK:
+                    yield blocks(held)
+                    held, n = [np.zeros(0, np.uint64)], 0
+        yield blocks(held)
 
+    def repeated(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        found = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["hashes"]]))
+        found = np.unique(found[1:][found[1:] == found[:-1]]).astype(np.uint64)
+        bit = _bit(np.uint64(key[0].as_py() << (64 - bits)) | found << np.uint64(32 - bits))
+        at, start = np.unique(bit >> np.uint64(5), return_index=True)
+        words = np.bitwise_or.reduceat(np.uint64(1) << (bit & np.uint64(31)), start) if len(at) else at
+        return pa.table({"at": at.astype(np.int64), "bits": words.astype(np.int64)})
 
-def _prefixes(docs: DataFrame, frequent, shared=None) -> DataFrame:
-    """The prefix n-grams of each class under the first order, or only those whose bit is set in ``shared``.
+    sent = map_batches(docs, send, "block long, hashes binary")
+    return _joined_map(sent.groupBy("block").applyInArrow(repeated, "at long, bits long"))
+
+
+def _prefixes(docs: DataFrame, chosen, frequent, shared) -> DataFrame:
+    """The prefix n-grams of the chosen documents' classes under the first order whose bit is set in ``shared``.
 
     ``left`` is how many n-grams of the set stand from this one on.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
-                grams, first = ngram_sets(batch.column(1).slice(low, ROWS_AT_ONCE))
-                classes, once = np.unique(_classes(grams, first), return_index=True)
-                size = np.diff(first)
-                ranks = _ranks(grams, 0, frequent.value)
-                places = [np.zeros(0, np.int64)]
-                lengths = prefix_length(size[once])
-                for a, b, k in zip(first[once].tolist(), first[once + 1].tolist(), lengths.tolist()):
-                    if k:
-                        found = np.argpartition(ranks[a:b], k - 1)[:k] + a
-                        places.append(found[np.argsort(ranks[found])])
-                grams = grams[np.concatenate(places)].view(np.int64)
-                text = np.repeat(once, lengths)
+            for grams, first in _chosen_sets(batch, chosen):
+                classes, size = _classes(grams, first), np.diff(first)
+                lengths = prefix_length(size)
+                grams = grams[_prefix_places(grams, first, frequent.value)]
+                text = np.repeat(np.arange(len(size)), lengths)
                 left = size[text] - np.arange(len(text)) + np.repeat(np.cumsum(lengths) - lengths, lengths)
-                if shared is not None:
-                    known = _has(shared.value, grams)
-                    grams, text, left = grams[known], text[known], left[known]
-                of = np.empty(len(size), np.int64)
-                of[once] = classes
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(of[text]), pa.array(size[text]), pa.array(left)], names=["gram", "class", "n", "left"])
+                known = _has(shared.value, grams)
+                text = text[known]
+                columns = [grams[known].view(np.int64), classes[text], size[text], left[known]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "class", "n", "left"])
 
-    return docs.mapInArrow(run, "gram long, class long, n long, left long")
+    return map_batches(docs, run, "gram long, class long, n long, left long")
 
 
 def _of_classes(docs: DataFrame, wanted, column: str, pick: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -181,16 +237,13 @@ def _of_classes(docs: DataFrame, wanted, column: str, pick: Callable[[np.ndarray
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(low, ROWS_AT_ONCE)
-                bits = [_has(wanted.value, np.asarray(part.column(i))) for i in (2, 3)]
-                grams, first = ngram_sets(part.column(1).filter(pa.array(bits[0] & bits[1])))
+            for grams, first in _chosen_sets(batch, wanted):
                 classes, once = np.unique(_classes(grams, first), return_index=True)
                 size = np.diff(first)[once]
                 found = [pick(grams[first[i] : first[i + 1]]).tobytes() for i in once[size > 0]]
                 yield pa.RecordBatch.from_arrays([pa.array(classes[size > 0]), pa.array(size[size > 0]), pa.array(found, pa.binary())], names=["class", "n", column])
 
-    return docs.mapInArrow(run, f"class long, n long, {column} binary")
+    return map_batches(docs, run, f"class long, n long, {column} binary")
 
 
 def _beginnings(grams: np.ndarray) -> np.ndarray:
@@ -227,17 +280,22 @@ def _linked(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= SIMILARITY * (len(a) + len(b) - both)
 
 
+def _marked(owners: DataFrame) -> np.ndarray:
+    """A bit map with the two bits of each document that stands for its class."""
+    return _bit_map(owners.select(F.explode(F.array("owner", F.xxhash64("owner"))).alias("hash")), "hash")
+
+
 def _tested(docs: DataFrame, owners: DataFrame, pairs: DataFrame, column: str, pick: Callable, kind: type, test: Callable[..., bool]) -> DataFrame:
     """The pairs (``a``, ``b``) of classes that pass a test of their sizes and of what ``pick`` takes from their sets."""
     classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    hashes = classes.join(owners, "class").select(F.explode(F.array("owner", F.xxhash64("owner"))).alias("hash"))
-    wanted = docs.sparkSession.sparkContext.broadcast(_bit_map(hashes, "hash"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_marked(classes.join(owners, "class")))
     sets = stored(_of_classes(docs, wanted, column, pick), column)
     of_a, of_b = (sets.select(F.col("class").alias(c), F.struct("n", F.col(column).alias("grams")).alias(f"of_{c}")) for c in PAIR)
 
     def run(a: pa.Array, b: pa.Array) -> list[pa.Array]:
-        sides = [zip(x.field("n").to_pylist(), x.field("grams").to_pylist()) for x in (a, b)]
-        return [pa.array([test(n, np.frombuffer(x, kind), m, np.frombuffer(y, kind)) for (n, x), (m, y) in zip(*sides)], pa.bool_())]
+        # Whole sets can be long, so they are read where they lie.
+        sides = [zip(x.field("n").to_pylist(), (np.frombuffer(v.as_buffer(), kind) for v in x.field("grams"))) for x in (a, b)]
+        return [pa.array([test(n, x, m, y) for (n, x), (m, y) in zip(*sides)], pa.bool_())]
 
     fields = [T.StructField("passed", T.BooleanType())]
     tested = with_arrow_columns(pairs.join(of_a, "a").join(of_b, "b"), ["of_a", "of_b"], fields, run, PAIR)
@@ -304,12 +362,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     order = np.argsort(hashes)
     frequent = spark.sparkContext.broadcast((hashes[order], np.log2(n[order] + 1.0).astype(np.uint64)))
 
-    several = _prefixes(docs, frequent).groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    shared = spark.sparkContext.broadcast(_bit_map(several, "gram"))
-    rows = stored(_prefixes(docs, frequent, shared).distinct(), "shared-prefixes")
-    tried = stored(_likely_pairs(rows), "candidates")
     # One document of each class stands for it, so copies are not read again.
-    owners = stored(scanned.where("gram is null and n > 0").groupBy("class").agg(F.min(F.xxhash64("id")).alias("owner")), "class-owners")
+    sets = scanned.where("gram is null and n > 0").groupBy("class").agg(F.min(F.xxhash64("id")).alias("owner"), F.first("n").alias("n"))
+    owners = stored(sets, "class-owners")
+    chosen = spark.sparkContext.broadcast(_marked(owners))
+    n_grams = owners.agg(F.sum("n")).first()[0] or 0
+    shared = spark.sparkContext.broadcast(_shared_map(docs, chosen, frequent, n_grams))
+    rows = stored(_prefixes(docs, chosen, frequent, shared).distinct(), "shared-prefixes")
+    tried = stored(_likely_pairs(rows), "candidates")
     links = _verified(docs, owners, tried)
     group = components(links).select(F.col("node").alias("class"), "component")
     placed = rows.join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
