@@ -16,6 +16,9 @@ from spendscope.sources.tables import storage_root
 
 #: Rows of an Arrow batch that are worked on at a time, so that a worker holds few results.
 ROWS_AT_ONCE = 300
+#: Rows that Spark sends to a worker at once. Its own default suits short rows; as many texts would fill the executors' memory outside the heap.
+ROWS_SENT = 1000
+ROWS_SENT_SETTING, SPARK_DEFAULT = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
 
 
 def name_of(column: str) -> str:
@@ -24,7 +27,12 @@ def name_of(column: str) -> str:
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
-    """``df.mapInArrow``, after which a worker that waits for its next task keeps no freed memory."""
+    """``df.mapInArrow`` for long rows: small batches, and no freed memory kept by a worker that waits for its next task.
+
+    The session's batch size is lowered to ``ROWS_SENT`` unless it was chosen by the user.
+    """
+    if df.sparkSession.conf.get(ROWS_SENT_SETTING) == SPARK_DEFAULT:
+        df.sparkSession.conf.set(ROWS_SENT_SETTING, ROWS_SENT)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from fn(batches)

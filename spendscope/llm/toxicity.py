@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscope.llm.frames import ROWS_AT_ONCE, name_of, with_arrow_columns
+from spendscope.llm.frames import ROWS_AT_ONCE, map_batches, name_of, with_arrow_columns
 from spendscope.llm.textscan import LETTER_BYTES, texts_of, words_of
 from spendscope.sources.shipping import ship_package
 
@@ -171,4 +171,4 @@ def filter_documents(docs: DataFrame, model: Model, threshold: float = 0.5, text
                 part = batch.slice(low, ROWS_AT_ONCE)
                 yield part.filter(pa.array(_scores(part.column(at), sent.value) < threshold))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
