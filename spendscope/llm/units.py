@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 from spendscope.llm.textscan import SPACES, Texts, byte_set, run_hashes
 
 REMEMBERED_UNITS = 1_000_000
+#: Words that are given to a tokenizer at once: it holds far more about each than its ids.
+WORDS_AT_ONCE = 5000
 #: Kinds of bytes: white space, letters, digits and other visible characters of ASCII; 0 for all others.
 _SPACE, _LETTER, _DIGIT, _OTHER = 1, 2, 3, 4
 _KINDS = np.zeros(256, np.uint8)
@@ -150,6 +152,11 @@ class WordUnits(UnitIds):
 
     separator = b" | "
 
+    def _ids_of(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lows = range(0, len(starts), WORDS_AT_ONCE)
+        ids, counts = zip(*(super(WordUnits, self)._ids_of(data, starts[i : i + WORDS_AT_ONCE], sizes[i : i + WORDS_AT_ONCE]) for i in lows))
+        return np.concatenate(ids), np.concatenate(counts)
+
     def starts(self, texts: Texts) -> np.ndarray:
         start = _KINDS[texts.data] != _SPACE
         start[1:] &= ~start[:-1]
