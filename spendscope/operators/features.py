@@ -56,6 +56,9 @@ SERVICE_FEATURES = [
     "rolling_mean_30d",
 ]
 
+# Those of them that no later day can change, fit for detection.
+PAST_SERVICE_FEATURES = [name for name in SERVICE_FEATURES if name != "cost_percentile"]
+
 
 def calendar_features(df: DataFrame) -> DataFrame:
     """Weekday (Monday 0), day of month, month, quarter, weekend flag and ISO week."""
@@ -140,8 +143,8 @@ def daily_feature_vectors(bands: DataFrame) -> DataFrame:
     )
 
 
-def service_feature_vectors(days: DataFrame, names: Sequence[str] = SERVICE_FEATURES) -> DataFrame:
-    """The features of each clean service-day as one array (NULL as 0) and a 0/1 label.
+def service_feature_vectors(days: DataFrame, names: Sequence[str] = SERVICE_FEATURES, keep: Sequence[str] = ()) -> DataFrame:
+    """The features of each clean service-day as one array (NULL as 0) and a 0/1 label, and the columns of ``keep``.
 
     Where all costs of a rolling frame are equal, its deviation and the
     scores that divide by it are exactly 0, whatever rounding leaves of them.
@@ -158,6 +161,7 @@ def service_feature_vectors(days: DataFrame, names: Sequence[str] = SERVICE_FEAT
         "date",
         F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in names]).alias("features"),
         F.when(F.col("is_anomaly"), 1).otherwise(0).alias("label"),
+        *keep,
     )
 
 

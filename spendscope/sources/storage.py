@@ -96,9 +96,14 @@ def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return append_batch(df, table_dir, kind="snapshot", partition_by=partition_by)
 
 
+def snapshots(spark: SparkSession, table_dir: str) -> list[str]:
+    """The folders of all versions of a table, oldest first; older ones stay readable."""
+    return [c["path"] for c in read_commits(spark, table_dir) if c["kind"] == "snapshot"]
+
+
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    snaps = [c["path"] for c in read_commits(spark, table_dir) if c["kind"] == "snapshot"]
-    return snaps[-1] if snaps else None
+    found = snapshots(spark, table_dir)
+    return found[-1] if found else None
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:

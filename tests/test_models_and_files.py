@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.operators import timeseries
-from spendscope.plans import detection, export_analysis, routine, surge
-from spendscope.sources import files, results
+from spendscope.operators import features, timeseries
+from spendscope.plans import billing, detection, export_analysis, routine, surge
+from spendscope.sources import files, results, storage
+from spendscope.sources.tables import job_folder
 
 DAY = ["account_id", "provider", "date"]
 
@@ -50,6 +51,63 @@ def test_forecasts_of_stored_models_equal_the_back_test(spark, small_dir, tmp_pa
         assert found.arima_prediction == r.arima_prediction and found.arima_score == pytest.approx(r.arima_score, abs=1e-9)
 
 
+def test_refreshed_models_forecast_better_or_stay(spark, small_dir, tmp_path):
+    os.symlink(small_dir, tmp_path / "base")
+    base = str(tmp_path / "base")
+    detection.forest_fit(spark, base)
+    fitted = rows_of(detection.sarima_fit(spark, base).select("account_id", "provider", "last_date", "params"))
+    first = routine.refresh_forecast_models(spark, base).collect()
+    assert len({(r.account_id, r.provider) for r in first}) == len(first) and any(r.replaced for r in first)
+    for r in first:
+        assert r.scored_days > 0
+        assert r.replaced == (r.new_error is not None and (r.old_error is None or r.new_error < r.old_error))
+    versions = storage.snapshots(spark, job_folder(spark, "sarima_models", base))
+    old, kept = (rows_of(spark.read.parquet(v).select("account_id", "provider", "last_date", "params")) for v in versions)
+    replaced = {(r.account_id, r.provider) for r in first if r.replaced}
+    assert old == fitted and {r[:2] for r in set(map(str_key, kept)) - set(map(str_key, old))} == replaced
+    again = {(r.account_id, r.provider): r for r in routine.refresh_forecast_models(spark, base).collect()}
+    assert not any(r.replaced for r in again.values())
+    for r in first:
+        assert again[r.account_id, r.provider].old_error == pytest.approx(r.new_error if r.replaced else r.old_error)
+    # Days that the refreshed models have learned from are scored by the older ones; later days by the newest.
+    last = max(r[2] for r in rows_of(detection.forest_score(spark, base).select("account_id", "provider", "date")))
+    assert routine.forecast_models_at(spark, base, max(r[2] for r in fitted))[0] == versions[0]
+    assert routine.forecast_models_at(spark, base, last)[0] not in versions
+    middle = max(r[2] for r in kept) + dt.timedelta(days=3)
+    routine.detect_new_days(spark, base, until=middle)
+    found = routine.detect_new_days(spark, base).where(F.col("date") > F.lit(middle))
+    model = {(r.account_id, r.provider): r for r in routine.forecast_models_at(spark, base, last)[1].collect()}
+    days = {(r.account_id, r.provider, r.date): r.total_cost for r in billing.daily_of(spark, base).collect()}
+    for r in found.where(F.col("forecast").isNotNull()).orderBy("date").limit(5).collect():
+        m = model[r.account_id, r.provider]
+        state = timeseries.state_of(m)
+        day = m.last_date + dt.timedelta(days=1)
+        while day < r.date:
+            state.update(days.get((r.account_id, r.provider, day)))
+            day += dt.timedelta(days=1)
+        assert r.forecast == pytest.approx(state.forecast()[0])
+
+
+def str_key(row):
+    return (*row[:2], str(row[2:]))
+
+
+def test_services_are_scored_by_their_own_history(spark, small_dir, tmp_path):
+    os.symlink(small_dir, tmp_path / "base")
+    base = str(tmp_path / "base")
+    with pytest.raises(routine.NoStoredModels):
+        routine.detect_service_days(spark, base)
+    models = {tuple(r) for r in routine.fit_service_forests(spark, base).select(*features.SERIES).collect()}
+    rows = routine.detect_service_days(spark, base).collect()
+    split = {r.date: r.split for r in billing.temporal_split(spark, base).collect()}
+    clean = {(r.account_id, r.provider, r.service, r.date): r.cost for r in billing.clean_days_of(spark, base).collect()}
+    assert {(*r[:4],): r.cost for r in rows} == {k: v for k, v in clean.items() if split[k[3]] != "train"}
+    assert all(0 <= r.if_score <= 1 and ((*r[:3],) in models or (r.if_score, r.flagged) == (0, 0)) for r in rows)
+    labelled = {(r.account_id, r.provider, r.service, r.date) for r in billing.labelled_service_days(spark, base).where("is_anomaly").collect()}
+    share = [np.mean([r.flagged for r in rows if ((*r[:4],) in labelled) == known]) for known in (True, False)]
+    assert share[0] > share[1]
+
+
 def test_seasonal_terms_are_recovered():
     rng = np.random.default_rng(5)
     y = np.zeros(900)
