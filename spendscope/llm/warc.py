@@ -31,8 +31,12 @@ from spendscope.llm.frames import name_of
 from spendscope.sources.shipping import ship_package
 
 REVISIT_BYTES = 100
-SHARD_BYTES = 16 << 20
-FILE_BYTES = 1 << 30
+#: A shard is one task's work: this part of all payload within these sizes. The largest fill several files.
+SHARDS = 2000
+LEAST_SHARD_BYTES, MOST_SHARD_BYTES = 16 << 20, 4 << 30
+FILE_BYTES = 256 << 20
+#: Tasks that read archives at most; each then takes several files.
+MOST_READERS = 10_000
 BINS = 4096
 LAST_ID = (1 << 63) - 1
 DATE = "2000-01-01T00:00:00Z"
@@ -70,7 +74,7 @@ def record_bytes(record: int, url: str | None, payload: bytes, digest: str, firs
     return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def _shards(keyed: DataFrame, shard_bytes: int) -> DataFrame:
+def _shards(keyed: DataFrame, shard_bytes: int | None) -> DataFrame:
     """Add ``shard``: ranges of ids with about ``shard_bytes`` of payload; a crowded range is split by digest."""
     real = F.when(F.col("id") != LAST_ID, F.col("id"))
     low, high = keyed.agg(F.min(real), F.max(real)).first()
@@ -80,6 +84,7 @@ def _shards(keyed: DataFrame, shard_bytes: int) -> DataFrame:
     sizes = np.zeros(BINS, np.int64)
     for row in keyed.groupBy(place.alias("bin")).agg(F.sum(F.length("payload") + 500).alias("n")).collect():
         sizes[row.bin] = row.n
+    shard_bytes = shard_bytes or int(np.clip(sizes.sum() // SHARDS, LEAST_SHARD_BYTES, MOST_SHARD_BYTES))
     parts = np.maximum(1, -(-sizes // shard_bytes))
     first, shard, filled = [], 0, 0
     for size, split in zip(sizes, parts):
@@ -102,7 +107,7 @@ def write_archives(
     id_col: str = "page_id",
     url_col: str = "url",
     payload_col: str = "html",
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Write all rows to archives under ``folder`` (a new one) and return the manifest: name, records and bytes of each file."""
@@ -210,7 +215,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                         rows, size = [], 0
             yield _batch(rows, with_payload)
 
-    return files.select("name").repartition("name").mapInArrow(read, schema)
+    # With a number of partitions, Spark doesn't merge these few small rows into one task.
+    return files.select("name").repartition(min(max(files.count(), 1), MOST_READERS)).mapInArrow(read, schema)
 
 
 def _batch(rows: list[list], with_payload: bool) -> pa.RecordBatch:

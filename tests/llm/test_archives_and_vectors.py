@@ -26,6 +26,15 @@ def test_round_trip(spark, tmp_path):
     assert all(hashlib.sha256(r.payload).hexdigest() == r.payload_digest for r in back if r.record_type == "response")
 
 
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    pages = spark.range(400).selectExpr("id page_id", "'u' url", "repeat(sha2(string(id), 256), 20) html")
+    files = warc.write_archives(pages, f"file://{tmp_path}/many", shard_bytes=100_000, file_bytes=20_000)
+    names = [r.name for r in files.collect()]
+    assert len({n.split("-")[1] for n in names}) > 2 and any(n.endswith("-0001.warc.gz") for n in names)
+    back = warc.read_archives(spark, f"file://{tmp_path}/many", with_payload=False)
+    assert back.count() == 400 and back.selectExpr("spark_partition_id() p").distinct().count() > len(names) // 2
+
+
 def test_empty_archive(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(pages, f"file://{tmp_path}/none")
