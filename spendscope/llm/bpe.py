@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Long texts are encoded as overlapping chunks. Next to a single space that
-stands between two visible characters, every pre-tokenisation has a boundary,
-whatever came before; so neighbouring chunks are stitched at the first such
-place of their overlap, and the pieces between the stitches are encoded on
-their own, in parallel. An overlap without such a place leaves its two chunks
-joined. Inside a piece the same rule cuts units whose ids are remembered.
+Long texts are cut into overlapping chunks, which are pre-tokenised in parallel.
+A chunk may begin inside a pre-token, so its first boundaries can be wrong; but
+where both chunks of an overlap have a boundary, they agree from there on. They
+are stitched at the first such place, and the pieces between the stitches are
+encoded on their own, in parallel. An overlap without such a place, as inside a
+very long word, leaves its two chunks joined. Inside a piece, units that begin
+with a single space are remembered with their ids.
 
 Rows: a null text encodes as an empty one; repeated rows stay repeated.
 """
@@ -15,24 +16,24 @@ from __future__ import annotations
 import base64
 import functools
 import re
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscope.llm.frames import name_of, with_arrow_columns
+from spendscope.llm.frames import name_of, stored, with_arrow_columns
 
 #: The split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters that no Unicode version counts as white space, as ranges that Java and Python read alike.
-_VISIBLE = r"[!-~\u00A1-\u167F\u1681-\u1FFF\u2010-\u2027\u2030-\u205E\u2060-\u2FFF\u3001-\uD7FF]"
-#: All of an overlap up to its first stitch place. Its length counts code points; a match position would count UTF-16 units.
-_TO_STITCH = f"(?s)^(.*?{_VISIBLE}) {_VISIBLE}"
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
+#: No boundary is taken from the last characters of a chunk, where a contraction may be cut off.
+CUT_OFF = 8
 REMEMBERED_UNITS = 100_000
 _UNIT_START = re.compile(r"(?<=\S)(?= \S)")
 _LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{5000,}")
@@ -99,6 +100,46 @@ def _encoded(df: DataFrame, text_col: str, ranks, keep: list[str] | None = None)
     return with_arrow_columns(df, [text_col], [T.StructField("ids", T.BinaryType())], ids, keep)
 
 
+@functools.lru_cache(maxsize=1)
+def _splitter() -> regex.Pattern:
+    """The split pattern, with white space as the tokenizer library defines it."""
+    return regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+
+
+def _settled(text: str, at: int) -> bool:
+    """Whether the characters around a boundary have been in Unicode so long that all libraries class them alike."""
+    return all(unicodedata.ucd_3_2_0.category(c) != "Cn" for c in text[max(at - 3, 0) : at + 1])
+
+
+def _stitches(long: DataFrame, chunk_chars: int) -> DataFrame:
+    """For each ``__row``, the places at which its chunks are stitched, in code points."""
+    last = OVERLAP_CHARS - CUT_OFF
+
+    def boundaries(texts: pa.Array) -> list[pa.Array]:
+        heads, tails = [], []
+        for text in texts.to_pylist():
+            starts = [m.start() for m in _splitter().finditer(text)]
+            heads.append([at for at in starts if at < last])
+            tails.append([at - chunk_chars for at in starts if 0 <= at - chunk_chars < last and _settled(text, at)])
+        return [pa.array(x, pa.list_(pa.int32())) for x in (heads, tails)]
+
+    chunks = (
+        long.select("__row", "__text", F.explode(F.sequence(F.lit(0), F.floor((F.length("__text") - 1) / chunk_chars).cast("int"))).alias("__chunk"))
+        .select("__row", "__chunk", F.substring("__text", F.col("__chunk") * chunk_chars + 1, F.lit(chunk_chars + OVERLAP_CHARS)).alias("__text"))
+        .repartition("__row", "__chunk")
+    )
+    places = T.ArrayType(T.IntegerType())
+    found = with_arrow_columns(chunks, ["__text"], [T.StructField("__head", places), T.StructField("__tail", places)], boundaries, ["__row", "__chunk"])
+    none = F.lit(None).cast(places)
+    sides = F.array(
+        F.struct(F.col("__chunk").alias("seam"), F.col("__head").alias("head"), none.alias("tail")),
+        F.struct((F.col("__chunk") + 1).alias("seam"), none.alias("head"), F.col("__tail").alias("tail")),
+    )
+    seams = found.select("__row", F.inline(sides)).groupBy("__row", "seam").agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("head", "tail")])
+    stitch = F.col("seam") * chunk_chars + F.array_min(F.array_intersect("head", "tail"))
+    return seams.groupBy("__row").agg(F.sort_array(F.collect_list(stitch)).alias("__stitches"))
+
+
 def encode(docs: DataFrame, rank_file: str, text_col: str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Replace the text of each row by ``ids``: its token ids as little-endian unsigned 32-bit integers."""
     ranks = _ranks(docs.sparkSession, rank_file)
@@ -106,21 +147,15 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", chunk_chars:
     length = F.coalesce(F.length(text), F.lit(0))
     short = _encoded(docs.where(length <= chunk_chars), text_col, ranks, others)
 
-    chunks = F.transform(
-        F.sequence(F.lit(1), F.floor((F.length("__text") - 1) / chunk_chars).cast("int")),
-        lambda i: i * chunk_chars
-        + F.length(F.regexp_extract(F.substring("__text", i * chunk_chars + 1, F.lit(OVERLAP_CHARS)), _TO_STITCH, 1)),
+    long = docs.where(length > chunk_chars).select(
+        F.monotonically_increasing_id().alias("__row"),
+        F.struct(F.lit(1).alias("__one"), *[F.col(name_of(c)) for c in others]).alias("__others"),
+        text.alias("__text"),
     )
-    # A stitch lies after the visible character; where the overlap has none, the chunks stay joined.
-    stitches = F.filter(chunks, lambda at: at % chunk_chars != 0)
-    bounds = F.concat(F.array(F.lit(0)), stitches, F.array(F.length("__text")))
+    long = stored(long, "long-texts")
+    bounds = F.concat(F.array(F.lit(0)), F.col("__stitches"), F.array(F.length("__text")))
     pieces = (
-        docs.where(length > chunk_chars)
-        .select(
-            F.monotonically_increasing_id().alias("__row"),
-            F.struct(F.lit(1).alias("__one"), *[F.col(name_of(c)) for c in others]).alias("__others"),
-            text.alias("__text"),
-        )
+        long.join(_stitches(long, chunk_chars), "__row")
         .withColumn("__bounds", bounds)
         .select("*", F.posexplode(F.slice("__bounds", F.lit(2), F.size("__bounds") - 1)).alias("__piece", "__end"))
         .withColumn("__start", F.get("__bounds", F.col("__piece")))

@@ -46,6 +46,16 @@ def test_emoji_before_a_stitch(spark, rank_file, library):
     assert got == {np.array(library.encode_ordinary(t), "<u4").tobytes() for t in texts}
 
 
+def test_text_without_spaces_is_cut(spark, rank_file, library):
+    # Made up for the test: sentences without a single space, and one word that can't be cut.
+    text = "数据分析很重要，我们每天都做。It's所以'll！" * 300
+    long = spark.createDataFrame([(0, text), (1, "字" * 7000)], "__row long, __text string")
+    found = {r["__row"]: r["__stitches"] for r in bpe._stitches(long, 2000).collect()}
+    assert len(found[0]) == (len(text) - 1) // 2000 and found[1] == []
+    got = {bytes(r.ids) for r in bpe.encode(long.drop("__row").toDF("text"), rank_file, chunk_chars=2000).collect()}
+    assert got == {np.array(library.encode_ordinary(t), "<u4").tobytes() for t in (text, "字" * 7000)}
+
+
 def test_very_long_white_space(rank_file, library):
     with open(rank_file, "rb") as file:
         codec = bpe.Codec(file.read())
