@@ -29,6 +29,8 @@ from spendscope.llm.units import WordUnits, encoder
 CAPACITY = 4096
 END_TOKEN = 1
 FIT_STEPS = 300
+#: Texts that are encoded at a time; their arrays take many times the memory of the texts.
+TEXTS_AT_ONCE = 100
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -43,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text_col: str = "text", c
         return [pa.array([raw[4 * a : 4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())]
 
     others = [c for c in docs.columns if c not in (text_col, "piece", "start", "length", "ids")]
-    whole = with_arrow_columns(docs, [text_col], [T.StructField("ids", T.BinaryType())], run, others)
+    whole = with_arrow_columns(docs, [text_col], [T.StructField("ids", T.BinaryType())], run, others, TEXTS_AT_ONCE)
     last = F.floor((F.length("ids") / 4 - 1) / capacity).cast("int")
     pieces = whole.select(*[name_of(c) for c in others], "ids", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
     cut = pieces.withColumn("ids", F.substring("ids", F.col("piece") * capacity * 4 + 1, F.lit(capacity * 4)))

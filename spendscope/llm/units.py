@@ -15,7 +15,6 @@ from tokenizers import Tokenizer
 
 from spendscope.llm.textscan import SPACES, Texts, byte_set, run_hashes
 
-REMEMBERED_UNITS = 1_000_000
 #: Words that are given to a tokenizer at once: it holds far more about each than its ids.
 WORDS_AT_ONCE = 5000
 #: Kinds of bytes: white space, letters, digits and other visible characters of ASCII; 0 for all others.
@@ -41,6 +40,7 @@ class UnitIds:
 
     #: Stands between units that are encoded together, where it is a token of its own.
     separator: bytes
+    remembered = 1_000_000
 
     def __init__(self, file: bytes) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
@@ -93,7 +93,7 @@ class UnitIds:
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         kinds, first, which = np.unique(run_hashes(data, starts), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED_UNITS:
+        if len(self.known) > self.remembered:
             self._forget()
         slot = np.searchsorted(self.known, kinds)
         new = np.append(self.known, np.uint64(0))[slot] != kinds
@@ -151,6 +151,7 @@ class WordUnits(UnitIds):
     """For tokenizers that drop white space: a unit is a word with the white space after it."""
 
     separator = b" | "
+    remembered = 250_000
 
     def _ids_of(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lows = range(0, len(starts), WORDS_AT_ONCE)
