@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.columns import round_half_up
 from spendscope.operators import alerts as al
 from spendscope.operators import attribution, daily, evaluation, features, overlays, reports, scoring, servicedays, splits
-from spendscope.operators import forest, timeseries
+from spendscope.operators import forest, grouping, timeseries
 
 D0 = dt.date(2024, 1, 1)
 
@@ -264,6 +264,32 @@ def test_forest_ranks_planted_outlier_first_under_any_partitioning(spark):
     assert a.if_score.between(0, 1).all()
 
 
+def test_forests_grown_together_are_those_grown_alone():
+    rng = np.random.default_rng(5)
+    several = [rng.normal(100, 5, (n, 10)) for n in (300, 40, 2, 1)] + [np.ones((30, 10)), rng.integers(0, 2, (90, 10)).astype(float)]
+    together = forest.build_forests(several, range(6), n_trees=20)
+    for i, (x, found) in enumerate(zip(several, together)):
+        alone = forest.build_forest(x, i, n_trees=20)
+        assert all(np.array_equal(alone[name], found[name]) for name in alone)
+        inner = found["feature"] >= 0
+        # Every row ends in one leaf, and a node's children share its rows.
+        assert (np.where(inner, 0, found["size"]).sum(axis=1) == found["psi"]).all()
+        tree, node = np.nonzero(inner)
+        assert (found["size"][tree, 2 * node + 1] + found["size"][tree, 2 * node + 2] == found["size"][tree, node]).all()
+
+
+def test_series_are_spread_although_they_are_grouped_already(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism * grouping.SLOTS_PER_CORE)
+    try:
+        days = spark.range(2000).select((F.col("id") % 100).alias("account_id"), F.col("id").alias("date"))
+        grouped = days.groupBy("account_id").agg(F.max("date").alias("date"))
+        tasks = grouping.spread_by(grouped, ["account_id"]).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert tasks > 1
+
+
 def test_adf_tells_noise_from_random_walk():
     rng = np.random.default_rng(1)
     assert timeseries.adf_test(rng.normal(size=400))["stationary"]
