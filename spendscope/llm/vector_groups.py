@@ -3,7 +3,8 @@
 Spherical k-means divides the sphere into cells. Each vector lives in the cell
 of its nearest centre and visits every other cell whose border is closer than
 a linked vector can be, so all links of a vector are found in its own cell. A
-cell is compared in blocks by matrix products; a block reports how many links
+cell's own vectors are compared with its visitors, in blocks, by matrix
+products, but visitors not with one another. A block reports how many links
 each vector has and one link per vector to the smallest of its group, never
 all pairs.
 
@@ -24,12 +25,16 @@ from spendscope.llm.components import components
 from spendscope.llm.frames import name_of, stored, with_arrow_columns
 
 SIMILARITY = 0.98
-#: Vectors for each cell on average, up to the number of cells that a bounded sample can place.
-CELL_ROWS = 4000
+#: Vectors of the largest label for each cell on average, up to the number of cells that a bounded sample can place.
+#: With smaller cells, vectors that spread evenly would each visit very many of them.
+CELL_ROWS = 4096
 MOST_CELLS = 512
 SAMPLE = 20_000
 ROUNDS = 8
-BLOCK_ROWS = 1024
+#: About how many vectors of a cell are compared in one group, with how many times as many visitors, and visitors compared at a time.
+BLOCK_ROWS = 4096
+VISITING_BLOCKS = 4
+ROWS_AT_ONCE = 512
 
 
 def _unit(column: pa.Array) -> list[pa.Array]:
@@ -56,27 +61,37 @@ def _centres(sample: list[bytes], cells: int) -> np.ndarray:
 
 
 def _compare(table: pa.Table, threshold: float) -> pa.Table:
-    """Links between the rows of one or two blocks of a cell: counts for resident rows, and a spanning set of links."""
-    x = np.frombuffer(b"".join(table["unit"].to_pylist()), np.float64).reshape(table.num_rows, -1)
-    ids, n, block, home = (np.asarray(table[c].combine_chunks().to_numpy(zero_copy_only=False)) for c in ("vec", "n", "block", "home"))
-    first, second = table["left"][0].as_py(), table["right"][0].as_py()
-    near = x @ x.T >= threshold
-    np.fill_diagonal(near, False)
-    if first != second:
-        near &= block[:, None] != block[None, :]
-    links = (near * n[None, :]).sum(1) * home
-    some = np.flatnonzero(near.any(1))
-    near, node = near[np.ix_(some, some)], ids[some]
-    group = node.copy()
-    while len(group):
-        lowest = np.minimum(group, np.where(near, group[None, :], np.iinfo(np.int64).max).min(1))
-        if (lowest == group).all():
-            break
-        group = lowest
-    smallest = ids.copy()
-    smallest[some] = group
-    kept = (links > 0) | (smallest != ids)
-    return pa.table({"a": ids[kept], "b": smallest[kept], "links": links[kept].astype(np.int64)})
+    """Links of a cell's own vectors with visitors: counts for the former, and a spanning set of links."""
+    parts = []
+    for home in (True, False):
+        rows = table.filter(pa.array(np.asarray(table["home"]) == home))
+        x = np.frombuffer(b"".join(rows["unit"].to_pylist()), np.float64).reshape(rows.num_rows, -1 if rows.num_rows else 1)
+        parts.append((x, np.asarray(rows["vec"]), np.asarray(rows["n"])))
+    (x, own, _), (y, visitors, n) = parts
+    links, found = np.zeros(len(own), np.int64), []
+    for low in range(0, len(visitors) if len(own) else 0, ROWS_AT_ONCE):
+        part = slice(low, low + ROWS_AT_ONCE)
+        near = y[part] @ x.T >= threshold
+        near &= visitors[part, None] != own
+        rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+        if len(rows):
+            near = near[np.ix_(rows, columns)]
+            links[columns] += np.where(near, n[part][rows, None], 0).sum(0)
+            found.append((near, rows + low, columns))
+    of_own, of_visitors = own.copy(), visitors.copy()
+    moved = True
+    while moved:
+        moved = False
+        for near, rows, columns in found:
+            least = np.iinfo(np.int64).max
+            lowest = np.minimum(of_visitors[rows], np.where(near, of_own[columns], least).min(1))
+            back = np.minimum(of_own[columns], np.where(near, lowest[:, None], least).min(0))
+            moved |= bool((lowest < of_visitors[rows]).any() or (back < of_own[columns]).any())
+            of_visitors[rows], of_own[columns] = lowest, back
+    a, b = np.concatenate([own, visitors]), np.concatenate([of_own, of_visitors])
+    links = np.concatenate([links, np.zeros(len(visitors), np.int64)])
+    kept = (links > 0) | (a != b)
+    return pa.table({"a": a[kept], "b": b[kept], "links": links[kept]})
 
 
 def similar_groups(
@@ -90,7 +105,8 @@ def similar_groups(
     size = F.length("unit").alias("size")
     classes = stored(rows.where(valid).groupBy("label", "unit", size).agg(F.min("id").alias("vec"), F.count("*").alias("n")), "distinct-vectors")
     found = []
-    for row in classes.groupBy("size").agg(F.count("*").alias("n")).collect():
+    largest = classes.groupBy("size", "label").agg(F.count("*").alias("n")).groupBy("size").agg(F.max("n").alias("n"))
+    for row in largest.collect():
         found.append(_links(classes.where(F.col("size") == row.size), row.n, threshold))
     if found:
         links = stored(_union(found), "vector-links")
@@ -131,11 +147,25 @@ def _links(classes: DataFrame, n: int, threshold: float) -> DataFrame:
     fields = [T.StructField("own", T.LongType()), T.StructField("cells", T.ArrayType(T.LongType()))]
     placed = with_arrow_columns(classes, ["unit"], fields, assign)
     placed = stored(placed.select("label", "vec", "n", "unit", "own", F.explode("cells").alias("cell")), "vector-cells")
-    blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    split = placed.join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec"), F.col("blocks")).cast("int"))
-    paired = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "label", "cell", "vec", "n", "unit", "block", (F.col("own") == F.col("cell")).alias("home"), F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
+    own = F.col("own") == F.col("cell")
+
+    def blocks(rows: F.Column, most: int) -> F.Column:
+        return F.ceil(rows / most).cast("int")
+
+    sizes = placed.groupBy("label", "cell").agg(
+        blocks(F.count_if(own), BLOCK_ROWS).alias("homes"), blocks(F.count("*"), VISITING_BLOCKS * BLOCK_ROWS).alias("visits")
     )
+    split = placed.join(sizes.where("homes > 0"), ["label", "cell"])
+
+    def pair(left: F.Column, right: F.Column, home: bool) -> F.Column:
+        return F.struct(left.cast("int").alias("left"), right.cast("int").alias("right"), F.lit(home).alias("home"))
+
+    # Each block of a cell's own vectors meets each block of visitors; own vectors are visitors, too.
+    left, right = F.pmod(F.xxhash64("vec"), "homes"), F.pmod(F.xxhash64("vec"), "visits")
+    visiting = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda i: pair(i, right, False))
+    staying = F.transform(F.sequence(F.lit(0), F.col("visits") - 1), lambda i: pair(left, i, True))
+    meetings = F.explode(F.when(own, F.concat(visiting, staying)).otherwise(visiting)).alias("at")
+    paired = split.select("label", "cell", "vec", "n", "unit", meetings).select("label", "cell", "vec", "n", "unit", "at.*")
 
     def compare(table: pa.Table) -> pa.Table:
         return _compare(table, threshold)

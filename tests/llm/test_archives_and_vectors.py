@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from spendscope.llm import vector_groups, warc
 
@@ -59,3 +60,10 @@ def test_vector_groups(spark, monkeypatch):
     for i in range(len(x)):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (near[i].sum() - 1, group[i], group[i] == i)
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _, _ in odd)
+
+
+def test_visitors_of_a_cell_are_compared_with_its_own_vectors_only():
+    # Made-up vectors: two visitors are equal to one another, and one own vector is near a third visitor.
+    units = [np.array(v, np.float64).tobytes() for v in ([1, 0], [0, 1], [0, 1], [1, 0])]
+    table = pa.table({"vec": [5, 6, 7, 3], "n": [1, 1, 1, 4], "unit": units, "home": [True, False, False, False]})
+    assert sorted(vector_groups._compare(table, 0.98).to_pylist(), key=str) == [{"a": 5, "b": 3, "links": 4}]
