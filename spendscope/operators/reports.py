@@ -111,10 +111,10 @@ def exact_quantiles(
         )
     brackets = sketch.select(*g, "n", F.explode(F.array(*targets)).alias("t")).select(*g, "n", "t.*")
 
-    # The bracket table has one row per group and quantile; the join lets
-    # adaptive execution broadcast it when it is small. Values below all share one row.
+    # The bracket table has one row per group and quantile, so it is sent to the values;
+    # a shuffle by group would bring all values of a group to one task. Values below all share one row.
     inside = F.when(F.col("_v") >= F.col("lo"), F.col("_v"))
-    counts = base.join(brackets, g).where(F.col("_v") <= F.col("hi")).groupBy(*g, "qi", "n", "pos", "r", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = base.join(F.broadcast(brackets), g).where(F.col("_v") <= F.col("hi")).groupBy(*g, "qi", "n", "pos", "r", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
     w = Window.partitionBy(*g, "qi").orderBy(F.col("_v").asc_nulls_first())
     ranked = counts.withColumn("_upto", F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
@@ -138,14 +138,15 @@ def cost_distribution(days: DataFrame, group: str = "provider") -> DataFrame:
         group, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     vals = days.where(F.col("cost").isNotNull()).select(group, F.col("cost").cast("double").alias("_v"))
-    fenced = vals.join(quart.select(group, "q1", "q3", "iqr"), group)
+    # Quartiles and whiskers are one row per group; the values stay where they are.
+    fenced = vals.join(F.broadcast(quart.select(group, "q1", "q3", "iqr")), group)
     low_fence = F.col("q1") - 1.5 * F.col("iqr")
     high_fence = F.col("q3") + 1.5 * F.col("iqr")
     whiskers = fenced.groupBy(group).agg(
         F.min(F.when(F.col("_v") >= low_fence, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= high_fence, F.col("_v"))).alias("whisker_high"),
     )
-    out = fenced.join(whiskers, group).groupBy(group).agg(
+    out = fenced.join(F.broadcast(whiskers), group).groupBy(group).agg(
         F.count_if((F.col("_v") < F.col("whisker_low")) | (F.col("_v") > F.col("whisker_high"))).alias("outliers")
     )
     return quart.join(whiskers, group).join(out, group).select(

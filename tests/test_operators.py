@@ -247,6 +247,21 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
         assert np.allclose([got[name].q0, got[name].q1, got[name].q2], want, rtol=0, atol=1e-9)
 
 
+def test_cost_distribution_brings_no_group_to_one_task(spark):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        days = spark.range(1000).select(F.when(F.col("id") >= 0, "AWS").alias("provider"), F.col("id").cast("double").alias("cost"))
+        out = reports.cost_distribution(days)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        row = out.first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # Only the one-row tables of quartiles, whiskers and outliers may meet by a shuffle.
+    assert plan.count("BroadcastHashJoin") >= 3
+    assert (row.n, row.q1, row.median, row.outliers) == (1000, 249.75, 499.5, 0)
+
+
 def test_forest_ranks_planted_outlier_first_under_any_partitioning(spark):
     rng = np.random.default_rng(0)
     rows = []
