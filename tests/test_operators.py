@@ -293,6 +293,12 @@ def test_forests_grown_together_are_those_grown_alone():
         assert (found["size"][tree, 2 * node + 1] + found["size"][tree, 2 * node + 2] == found["size"][tree, node]).all()
 
 
+def test_a_row_scores_alike_alone_and_among_others():
+    x = np.random.default_rng(6).normal(100, 5, (300, 10))
+    grown = forest.build_forest(x, 1)
+    assert [forest.raw_scores(x[i : i + 1], grown)[0] for i in range(300)] == forest.raw_scores(x, grown).tolist()
+
+
 def test_series_are_spread_although_they_are_grouped_already(spark):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism * grouping.SLOTS_PER_CORE)
