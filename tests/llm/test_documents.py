@@ -26,7 +26,7 @@ def lower(text):
 
 
 def test_rule_counts_and_verdict(docs):
-    model = perplexity.fit(perplexity.count_trigrams(docs))
+    model = perplexity.fit(perplexity.count_runs(docs))
     measured = perplexity.measure(docs, model)
     got = perplexity.judge(measured, perplexity.language_bands(measured)).collect()
     assert len(got) == docs.count()
@@ -42,11 +42,11 @@ def test_rule_counts_and_verdict(docs):
 
 
 def test_trigram_probabilities_sum_to_one(docs):
-    model = perplexity.fit(perplexity.count_trigrams(docs))
-    for context in np.unique(model.codes >> 8)[:50]:
-        total = 2.0 ** (model.backoff[context] + model.bigram[(int(context) & 0xFF) << 8 : ((int(context) & 0xFF) << 8) + 256])
-        seen = model.codes >> 8 == context
-        total[model.codes[seen] & 0xFF] = 2.0 ** model.log_probability[seen]
+    model = perplexity.fit(perplexity.count_runs(docs))
+    contexts = model[0].codes >> 8
+    never_seen = [int.from_bytes(t, "big") for t in (b"q#zq", b"\x00\x01\x02\x03", b"##th")]
+    for context in [*np.unique(contexts)[::40][:50], *never_seen]:
+        total = 2.0 ** perplexity.log_probabilities((int(context) << 8) + np.arange(256), model)
         assert abs(total.sum() - 1) < 1e-4
 
 
@@ -174,7 +174,7 @@ def test_quality_classes(docs):
 
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
-    model = perplexity.fit(perplexity.count_trigrams(none))
+    model = perplexity.fit(perplexity.count_runs(none))
     assert perplexity.measure(none, model).isEmpty()
     assert jaccard_join.similar_groups(none).isEmpty()
     assert license_scan.find_spans(none).isEmpty()
@@ -190,10 +190,10 @@ def test_trigram_probabilities_equal_their_definition(spark):
     usual = documents(spark).where("doc_id < 60").select("text")
     texts = [r.text.encode() for r in usual.collect()]
     texts = [t for t in texts if not any(c in b"#*$%&|<>" for c in t)]
-    model = perplexity.fit(perplexity.count_trigrams(usual))
-    three = Counter(t[i : i + 3] for t in texts for i in range(len(t) - 2))
-    two = Counter(g[1:] for g in three)  # how many bytes each pair follows
-    one = Counter(g[1:] for g in two)
+    model = perplexity.fit(perplexity.count_runs(usual))
+    grams = {5: Counter(t[i : i + 5] for t in texts for i in range(len(t) - 4))}
+    for size in (4, 3, 2, 1):
+        grams[size] = Counter(g[1:] for g in grams[size + 1])  # how many bytes each one follows
 
     def discount(counts):
         n1, n2, n3, n4 = (sum(n == k for n in counts.values()) for k in (1, 2, 3, 4))
@@ -201,16 +201,30 @@ def test_trigram_probabilities_equal_their_definition(spark):
         cuts = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
         return lambda n: min(max(cuts[min(n, 3) - 1], 0.1), min(n, 3))
 
-    def chance(gram, counts, lower):
-        same = {g: n for g, n in counts.items() if g[:-1] == gram[:-1]}
-        cut, total = discount(counts), sum(same.values())
-        return (counts[gram] - cut(counts[gram])) / total + sum(map(cut, same.values())) / total * lower
-
-    every = sum(one.values()) + 256
-    for gram in [g for g, _ in three.most_common(40)] + sorted(three)[::200]:
-        expected = chance(gram, three, chance(gram[1:], two, (one[gram[2:]] + 1) / every))
-        code = int.from_bytes(gram, "big")
-        assert math.isclose(2.0 ** model.log_probability[np.searchsorted(model.codes, code)], expected, rel_tol=1e-4)
+    cuts = {size: discount(grams[size]) for size in (2, 3, 4, 5)}
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (grams[1][gram] + 1) / (sum(grams[1].values()) + 256)
+        counts, cut = grams[len(gram)], cuts[len(gram)]
+        same = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        if not same:
+            return chance(gram[1:])
+        own = counts[gram] - cut(counts[gram]) if gram in counts else 0
+        return (own + sum(map(cut, same)) * chance(gram[1:])) / sum(same)
+
+    seen = [g for g, _ in grams[5].most_common(40)] + sorted(grams[5])[::200]
+    for gram in seen + [g[:k] + b"#" + g[k + 1 :] for k, g in enumerate(seen[:5])]:
+        got = perplexity.log_probabilities(np.array([int.from_bytes(gram, "big")]), model)[0]
+        assert math.isclose(2.0**got, chance(gram), rel_tol=1e-4)
+
+
+def test_perplexity_sees_more_than_three_bytes(spark):
+    """A text may be made of usual trigrams only and still be unusual."""
+    usual = ["abcde " * 60, "xbcdy " * 60]
+    model = perplexity.fit(perplexity.count_runs(spark.createDataFrame([(" ".join(f"{a}{i}" for i, a in enumerate(t.split())),) for t in usual], "text string")))
+    right, wrong = (perplexity.log_probabilities(np.array([int.from_bytes(t, "big")]), model)[0] for t in (b"abcde", b"abcdy"))
+    assert right > wrong + 3
 
 
 def test_symbols_between_words_are_unusual(spark):
