@@ -420,3 +420,17 @@ def test_forecast_keeps_series_without_a_model_and_steps_through_gaps(spark):
     assert len(out) == len(scored)
     assert all(r.arima_forecast is None and r.arima_score == 0.0 and r.status == "none" for k, r in out.items() if k[0] == 2)
     assert out[(1, day(162))].arima_forecast is not None
+
+
+def test_service_days_deal_lines_out_twice_only(spark):
+    """Once by line for its latest version, once by service-day for all sums."""
+    lines = spark.range(3).selectExpr(
+        "id AS line_id", "timestamp_ntz'2024-01-01 05:00:00' AS usage_start", "timestamp_ntz'2024-01-02 00:00:00' AS ingested_at",
+        "1L AS account_id", "'AWS' AS provider", "'EC2' AS service", "if(id = 0, 'east', 'west') AS region",
+        "CAST(id + 1 AS decimal(28,10)) AS cost", "false AS is_anomaly", "CAST(NULL AS string) AS anomaly_type", "CAST(NULL AS string) AS anomaly_severity",
+    )
+    # As stored rows, so that no key is a constant in the plan.
+    days = servicedays.labelled_service_days(spark.createDataFrame(lines.collect(), lines.schema))
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    row = days.first()
+    assert (float(row.cost), row.region, row.lines) == (6.0, "west", 3)
