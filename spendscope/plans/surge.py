@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import attribution, daily, overlays
+from spendscope.operators import attribution, overlays
 from spendscope.plans import detection
 from spendscope.sources import storage
 from spendscope.sources.tables import job_folder
@@ -22,7 +22,7 @@ def surge_backtest(spark: SparkSession, base_dir: str, surge_date: datetime.date
     and the days up to the surge only advance the forecasts, so the surge
     changes no earlier score. By default it begins 14 days before the last day.
     """
-    _, clean, bands = detection.prepared(spark, base_dir)
+    clean, bands = detection.prepared(spark, base_dir)
     if surge_date is None:
         last = bands.agg(F.max("date")).first()[0]
         surge_date = last - datetime.timedelta(days=14) if last else datetime.date(1970, 1, 1)
@@ -35,7 +35,7 @@ def surge_backtest(spark: SparkSession, base_dir: str, surge_date: datetime.date
 
     split = bands.select("date", "split").distinct()
     part = F.when(F.col("split") == "train", "train").when(surge_day < 1, "before").when(surge_day <= len(overlays.SURGE_PROFILE), "surge")
-    new_bands = daily.sigma_bands(daily.daily_aggregates(surged)).join(split, "date").withColumn("split", F.coalesce(part, F.lit("after")))
+    new_bands = detection.shared_bands(spark, base_dir, surged, split).withColumn("split", F.coalesce(part, F.lit("after")))
     scored = detection.detect(new_bands, "train", "before", "surge")
     blamed = attribution.spike_drivers(attribution.trailing_baseline(surged)).where(F.col("rank") == 1)
     return (

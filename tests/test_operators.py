@@ -15,6 +15,7 @@ from spendscope.functions.columns import round_half_up
 from spendscope.operators import alerts as al
 from spendscope.operators import attribution, daily, evaluation, features, overlays, reports, scoring, servicedays, splits
 from spendscope.operators import forest, grouping, timeseries
+from spendscope.plans import detection
 
 D0 = dt.date(2024, 1, 1)
 
@@ -434,3 +435,13 @@ def test_service_days_deal_lines_out_twice_only(spark):
     assert days._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
     row = days.first()
     assert (float(row.cost), row.region, row.lines) == (6.0, "west", 3)
+
+
+def test_shared_bands_are_not_computed_again(spark, tmp_path):
+    clean = spark.range(20).selectExpr(
+        "1L AS account_id", "'AWS' AS provider", "'EC2' AS service", "date_add(date'2024-01-01', CAST(id AS int)) AS date",
+        "CAST(id AS double) AS cost", "false AS is_anomaly",
+    )
+    bands = detection.shared_bands(spark, str(tmp_path), clean, splits.temporal_split(clean))
+    assert "Window" not in bands._jdf.queryExecution().executedPlan().toString()
+    assert [r.total_cost for r in bands.orderBy("date").collect()] == [float(i) for i in range(20)]
