@@ -135,11 +135,14 @@ def rows_of(texts: Texts, low: int, high: int) -> Texts:
     return Texts(texts.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hash the bytes from each start up to the next one; the last run ends with the data."""
+def run_hashes(data: np.ndarray, starts: np.ndarray, unseen: bytes = b"") -> np.ndarray:
+    """Hash the bytes from each start up to the next one; the last run ends with the data.
+
+    ``unseen`` bytes at the end of a run do not change its hash.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    values, hashes, low = _byte_values(False), [], 0
+    values, hashes, low = np.where(byte_set(unseen), np.uint64(0), _byte_values(False)), [], 0
     bounds = np.append(starts, len(data))
     while low < len(starts):
         high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + BLOCK_BYTES, "right")) - 1)

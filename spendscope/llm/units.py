@@ -46,7 +46,9 @@ class UnitIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
         self.tokenizer = Tokenizer.from_buffer(file)
         self.between = self._encoded([self.separator.decode()])[0][0]
-        self._forget()
+        # Hashes of known units in order, and whether each was met again; their ids are ``pool[place:place + size]``.
+        self.known, self.place, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.again, self.pool = np.zeros(0, bool), np.zeros(0, np.uint32)
 
     def starts(self, texts: Texts) -> np.ndarray:
         """Where units begin."""
@@ -56,10 +58,16 @@ class UnitIds:
         """The units that a separator may not keep apart."""
         raise NotImplementedError
 
+    def hashes(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """What units are known by: those with equal ids may share a hash."""
+        return run_hashes(data, starts)
+
     def _forget(self) -> None:
-        # Hashes of known units in order; the ids of each are ``pool[place:place + size]``.
-        self.known, self.place, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.pool = np.zeros(0, np.uint32)
+        """Drop the units that were not met again since the last time."""
+        kept = np.flatnonzero(self.again)
+        self.known, self.size = self.known[kept], self.size[kept]
+        self.pool = self.pool[runs_at(self.place[kept], self.size)]
+        self.place, self.again = np.cumsum(self.size) - self.size, np.zeros(len(kept), bool)
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,7 +77,7 @@ class UnitIds:
         plain = ~self.unsure(data, starts, sizes)
         count, parts, gap = np.zeros(len(starts), np.int64), [], len(self.separator)
         ends = np.cumsum(sizes[plain] + gap)
-        lines = np.resize(np.frombuffer(self.separator, np.uint8), int(ends[-1]) if len(ends) else 0)
+        lines = np.empty(int(ends[-1]) if len(ends) else 0, np.uint8)
         lines[runs_at(ends - sizes[plain] - gap, sizes[plain])] = data[runs_at(starts[plain], sizes[plain])]
         for k, byte in enumerate(self.separator):
             lines[ends - gap + k] = byte
@@ -92,16 +100,18 @@ class UnitIds:
         data, starts = texts.data, self.starts(texts)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        kinds, first, which = np.unique(run_hashes(data, starts), return_index=True, return_inverse=True)
+        kinds, first, which = np.unique(self.hashes(data, starts), return_index=True, return_inverse=True)
         if len(self.known) > self.remembered:
             self._forget()
         slot = np.searchsorted(self.known, kinds)
-        new = np.append(self.known, np.uint64(0))[slot] != kinds
+        new = np.searchsorted(self.known, kinds, "right") == slot
+        self.again[slot[~new]] = True
         if new.any():
             sizes = np.diff(starts, append=len(data))
             ids, count = self._ids_of(data, starts[first[new]], sizes[first[new]])
             self.place = np.insert(self.place, slot[new], len(self.pool) + np.cumsum(count) - count)
             self.size = np.insert(self.size, slot[new], count)
+            self.again = np.insert(self.again, slot[new], False)
             self.known = np.insert(self.known, slot[new], kinds[new])
             self.pool = np.concatenate([self.pool, ids])
             slot = np.searchsorted(self.known, kinds)
@@ -148,7 +158,11 @@ class ByteUnits(UnitIds):
 
 
 class WordUnits(UnitIds):
-    """For tokenizers that drop white space: a unit is a word with the white space after it."""
+    """For tokenizers that drop white space and keep letters, digits and other visible characters apart.
+
+    A unit is a run of one of these kinds with the white space after it. An
+    apostrophe may belong to the letters after it, and a bar to a special token.
+    """
 
     separator = b" | "
     remembered = 250_000
@@ -158,9 +172,16 @@ class WordUnits(UnitIds):
         ids, counts = zip(*(super(WordUnits, self)._ids_of(data, starts[i : i + WORDS_AT_ONCE], sizes[i : i + WORDS_AT_ONCE]) for i in lows))
         return np.concatenate(ids), np.concatenate(counts)
 
+    def hashes(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return run_hashes(data, starts, SPACES)
+
     def starts(self, texts: Texts) -> np.ndarray:
-        start = _KINDS[texts.data] != _SPACE
-        start[1:] &= ~start[:-1]
+        data = texts.data
+        kind = _KINDS[data]
+        start = kind != _SPACE
+        inside = (kind[1:] == kind[:-1]) | (kind[1:] == 0) | (kind[:-1] == 0) | _MARKS[data[1:]] | _MARKS[data[:-1]]
+        inside |= (data[:-1] == 0x27) & (kind[1:] == _LETTER)
+        start[1:] &= ~inside | (kind[:-1] == _SPACE)
         start[texts.offsets[:-1][texts.offsets[:-1] < texts.offsets[1:]]] = True
         return np.flatnonzero(start)
 
