@@ -178,25 +178,31 @@ def _shared_map(docs: DataFrame, chosen, frequent, n_grams: int) -> np.ndarray:
     """
     bits = max(4, (n_grams * (100 - SIMILARITY) // 100 // BLOCK).bit_length())
 
-    def blocks(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.sort(np.concatenate(held)) >> np.uint64(32 - bits)
-        new = np.ones(len(keys), bool)
-        new[2:] = keys[2:] != keys[:-2]
-        keys = keys[new]
-        block, start = np.unique(keys >> np.uint64(32), return_index=True)
-        parts = [x.tobytes() for x in np.split(keys.astype(np.uint32), start[1:])] if len(block) else []
-        return pa.RecordBatch.from_arrays([pa.array(block.astype(np.int64)), pa.array(parts, pa.binary())], names=["block", "hashes"])
+    def blocks(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """One row for each block. Works in place, as several tasks of an executor do this at a time; empties ``held``."""
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
+        keys >>= np.uint64(32 - bits)
+        starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(32)).tolist()
+        for block, (a, b) in enumerate(zip(starts, [*starts[1:], len(keys)])):
+            part = keys[a:b].astype(np.uint32)
+            new = np.ones(len(part), bool)
+            new[2:] = part[2:] != part[:-2]
+            if len(part):
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([part[new].tobytes()], pa.binary())], names=["block", "hashes"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [np.zeros(0, np.uint64)], 0
+        held, n = [], 0
         for batch in batches:
             for grams, first in _chosen_sets(batch, chosen):
                 held.append(grams[_prefix_places(grams, first, frequent.value)])
                 n += len(held[-1])
                 if n >= BLOCK:
-                    yield blocks(held)
-                    held, n = [np.zeros(0, np.uint64)], 0
-        yield blocks(held)
+                    yield from blocks(held)
+                    n = 0
+        if held:
+            yield from blocks(held)
 
     def repeated(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         found = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["hashes"]]))

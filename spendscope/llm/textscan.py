@@ -18,6 +18,11 @@ import pyarrow as pa
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 BLOCK_BYTES = 1 << 20
+#: Bytes that are hashed at a time. Workers keep two 64-bit factors for each of twice as many places.
+HASHED_BITS = 18
+HASHED_BYTES = 1 << HASHED_BITS
+#: How far to look at once for the end of a word.
+WORD_END_BYTES = 1 << 10
 _STEP = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -80,13 +85,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(texts: Texts, word_bytes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut the buffer into ranges of about BLOCK_BYTES that split no word."""
+    """Cut the buffer into ranges of about HASHED_BYTES that split no word."""
     data, low = texts.data, 0
     while low < len(data):
-        high = min(len(data), low + BLOCK_BYTES)
+        high = min(len(data), low + HASHED_BYTES)
         while high < len(data):
-            gap = np.flatnonzero(~word_bytes[data[high : high + BLOCK_BYTES]])
-            high = high + int(gap[0]) if len(gap) else min(len(data), high + BLOCK_BYTES)
+            gap = np.flatnonzero(~word_bytes[data[high : high + WORD_END_BYTES]])
+            high = high + int(gap[0]) if len(gap) else min(len(data), high + WORD_END_BYTES)
             if len(gap):
                 break
         yield low, high
@@ -113,7 +118,7 @@ def words_of(texts: Texts, word_bytes: np.ndarray = WORD_BYTES, fold_case: bool
         start[edges] = inside[edges]
         at = np.flatnonzero(start)
         if len(at):
-            up, down = _powers(1 << max(21, (high - low - 1).bit_length()))
+            up, down = _powers(1 << max(HASHED_BITS + 1, (high - low - 1).bit_length()))
             sums = np.add.reduceat(values[part] * up[: len(part)], at)
             starts.append(at + low)
             hashes.append(mix(sums * down[at]))
@@ -145,9 +150,9 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, unseen: bytes = b"") -> np.
     values, hashes, low = np.where(byte_set(unseen), np.uint64(0), _byte_values(False)), [], 0
     bounds = np.append(starts, len(data))
     while low < len(starts):
-        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + BLOCK_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + HASHED_BYTES, "right")) - 1)
         a, b = bounds[low], bounds[high]
-        up, down = _powers(1 << max(21, int(b - a - 1).bit_length()))
+        up, down = _powers(1 << max(HASHED_BITS + 1, int(b - a - 1).bit_length()))
         at = bounds[low:high] - a
         hashes.append(mix(np.add.reduceat(values[data[a:b]] * up[: b - a], at) * down[at]))
         low = high

@@ -2,12 +2,14 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from spendscope.llm import textscan
 from spendscope.llm.textscan import texts_of
 from spendscope.llm.units import WordUnits
 
@@ -51,3 +53,14 @@ def test_words_met_again_are_not_forgotten(file):
         encoded(units, [text])
     encoded(units, ["rare"])
     assert len(units.known) == 2
+
+
+def test_hashing_a_batch_leaves_little_in_memory():
+    textscan._powers.cache_clear()
+    texts = texts_of(pa.array(["some words " * 100_000]))
+    tracemalloc.start()
+    textscan.words_of(texts)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    textscan._powers.cache_clear()
+    assert held < 12e6
