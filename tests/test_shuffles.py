@@ -2,7 +2,27 @@
 
 import datetime
 
-from spendscope.plans import detection
+from spendscope.operators import servicedays
+from spendscope.plans import billing, detection
+
+
+def test_latest_versions_are_sorted_once(spark):
+    lines = spark.createDataFrame([(1, datetime.datetime(2024, 1, 1), "a"), (1, datetime.datetime(2024, 1, 2), "b")], "line_id long, ingested_at timestamp_ntz, service string")
+    latest = servicedays.current_lines(lines)
+    assert latest._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert [r.service for r in latest.collect()] == ["b"]
+
+
+def test_billing_is_dealt_to_many_parts_unless_the_user_chose(spark, small_dir):
+    before = spark.conf.get(billing.SHUFFLE_PARTS_SETTING, None)
+    spark.conf.unset(billing.SHUFFLE_PARTS_SETTING)
+    billing.billing_lines(spark, small_dir)
+    assert int(spark.conf.get(billing.SHUFFLE_PARTS_SETTING)) >= billing.SHUFFLE_PARTS
+    spark.conf.set(billing.SHUFFLE_PARTS_SETTING, 7)
+    billing.billing_lines(spark, small_dir)
+    assert spark.conf.get(billing.SHUFFLE_PARTS_SETTING) == "7"
+    spark.conf.unset(billing.SHUFFLE_PARTS_SETTING) if before is None else spark.conf.set(billing.SHUFFLE_PARTS_SETTING, before)
 
 
 def test_service_features_take_more_tasks_for_more_days(spark, monkeypatch):
