@@ -445,3 +445,12 @@ def test_shared_bands_are_not_computed_again(spark, tmp_path):
     bands = detection.shared_bands(spark, str(tmp_path), clean, splits.temporal_split(clean))
     assert "Window" not in bands._jdf.queryExecution().executedPlan().toString()
     assert [r.total_cost for r in bands.orderBy("date").collect()] == [float(i) for i in range(20)]
+
+
+def test_drivers_of_some_days_keep_the_baselines_of_all(spark):
+    costs = [10.0 + i % 3 for i in range(40)]
+    days = series(spark, costs[:-2] + [90.0, 80.0]).unionByName(series(spark, costs[:-1] + [50.0], service="Storage")).withColumn("region", F.lit("east"))
+    every = attribution.spike_drivers(attribution.trailing_baseline(days))
+    some = attribution.spike_drivers_between(days, day(37), day(38))
+    expected = {tuple(r) for r in every.collect() if day(37) <= r.date <= day(38)}
+    assert expected and {tuple(r) for r in some.collect()} == expected
