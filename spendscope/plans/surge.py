@@ -37,7 +37,8 @@ def surge_backtest(spark: SparkSession, base_dir: str, surge_date: datetime.date
     part = F.when(F.col("split") == "train", "train").when(surge_day < 1, "before").when(surge_day <= len(overlays.SURGE_PROFILE), "surge")
     new_bands = detection.shared_bands(spark, base_dir, surged, split).withColumn("split", F.coalesce(part, F.lit("after")))
     scored = detection.detect(new_bands, "train", "before", "surge")
-    blamed = attribution.spike_drivers(attribution.trailing_baseline(surged)).where(F.col("rank") == 1)
+    last_surged = surge_date + datetime.timedelta(days=len(overlays.SURGE_PROFILE) - 1)
+    blamed = attribution.spike_drivers_between(surged, surge_date, last_surged).where(F.col("rank") == 1)
     return (
         hit.join(bands.select(*ACCOUNT_DAY, F.col("total_cost").alias("usual_cost")), ACCOUNT_DAY)
         .join(scored, ACCOUNT_DAY)
