@@ -454,3 +454,11 @@ def test_drivers_of_some_days_keep_the_baselines_of_all(spark):
     some = attribution.spike_drivers_between(days, day(37), day(38))
     expected = {tuple(r) for r in every.collect() if day(37) <= r.date <= day(38)}
     assert expected and {tuple(r) for r in some.collect()} == expected
+
+
+def test_forecast_models_fitted_together_equal_those_fitted_alone():
+    rng = np.random.default_rng(5)
+    many = [100 + rng.normal(size=n).cumsum() + 9 * np.sin(np.arange(n)) for n in [3, 20, 45, *range(100, 140)]] + [np.full(90, 5.0)]
+    together = timeseries.fit_many(many)
+    assert {m["status"] for m in together} == {"sarima", "arima", "none"}
+    assert [repr(m) for m in together] == [repr(timeseries.fit_one(y)) for y in many]
